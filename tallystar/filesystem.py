@@ -20,6 +20,15 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self._spark, f"{self.location.rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The location in full, with its scheme."""
+        return self._files.makeQualified(self._path).toString()
+
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

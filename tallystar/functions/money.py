@@ -33,7 +33,10 @@ def round_to_cents(amount: ColumnOrName) -> Column:
 
 
 def whole_units(value: ColumnOrName, per_one: int) -> Column:
-    """A double as an exact count of ``1 / per_one`` parts; null from 10**28 parts on."""
+    """A double as a whole count of ``1 / per_one`` parts.
+
+    Beyond the range of bigint it counts as its decimal text, and from 10**28 parts on as missing.
+    """
     parts = F.rint(column(value) * per_one)
     # Going through bigint spares nearly every value the slow conversion from double to decimal.
     return F.coalesce(parts.try_cast("bigint").cast(AMOUNT_TYPE), parts.try_cast(AMOUNT_TYPE))

@@ -12,13 +12,12 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.columns import present
 from tallystar.functions.measures import is_purchase
-from tallystar.models.features import feature_vector
+from tallystar.models.features import linear_score, training_set, with_features
 from tallystar.operators.cleaning import priced_sales
 from tallystar.sources.extracts import read_table
 from tallystar.workspace import materialize
@@ -82,15 +81,14 @@ def score_churn(sales: DataFrame, cutoff: date) -> DataFrame:
         # The purchases that the customer's own pace would have brought during its silence.
         F.log1p(recency * days / F.col("span_days")),
     ]
-    snapshots = materialize(_snapshots(sales, cutoff)).withColumns(
-        {"features": feature_vector(features), "label": F.col("churned").cast("double")}
-    )
+    snapshots = with_features(materialize(_snapshots(sales, cutoff)), features)
     training = snapshots.where(F.col("horizons_back") > 0)
     current = snapshots.where(F.col("horizons_back") == 0)
     examples, churners = training.agg(F.count("*"), F.count_if("churned")).first()
     if 0 < churners < examples:
-        current = LogisticRegression(regParam=0.001, tol=1e-4).fit(training).transform(current)
-        probability = vector_to_array(F.col("probability"))[1]
+        regression = LogisticRegression(regParam=0.001, tol=1e-4)
+        model = regression.fit(training_set(training, F.col("churned")))
+        probability = 1 / (1 + F.exp(-linear_score(model.coefficients, model.intercept)))
     else:
         probability = F.lit((churners + 1) / (examples + 2))
     return current.select("customer_id", recency, "churned", probability.alias("churn_probability"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.columns import present
 from tallystar.functions.money import total_money
-from tallystar.models.features import feature_vector
+from tallystar.models.features import best_of, linear_score, training_set, with_features
 from tallystar.operators.cleaning import sales_before
 from tallystar.session import run_together
 from tallystar.sources.extracts import EXTRACT_DAY, read_table
@@ -39,27 +39,32 @@ def buying_behaviour(sales: DataFrame, as_of: date) -> DataFrame:
 
 
 def _standardised(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
+    """The features at mean 0 and variance 1, without those that tell no two rows apart."""
     moments = rows.agg(*[F.array(F.avg(each), F.stddev_pop(each)) for each in features]).first()
     return [
-        (feature - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
+        (feature - mean) / spread
         for feature, (mean, spread) in zip(features, moments)
+        if spread and spread > _NO_SPREAD
     ]
 
 
 def cluster_customers(behaviour: DataFrame, clusters: int = 6, starts: int = 3) -> DataFrame:
     """Add a k-means ``cluster_id``, from the best of several starts against a poor local optimum."""
     behaviour = materialize(behaviour)
-    if behaviour.isEmpty():
+    sizes = map(F.log1p, ("recency_days", "purchase_days", "revenue"))
+    features = _standardised(behaviour, [*sizes, F.col("avg_discount")])
+    if not features:
         return behaviour.withColumn("cluster_id", F.lit(0))
-    features = [*map(F.log1p, ("recency_days", "purchase_days", "revenue")), F.col("avg_discount")]
-    points = behaviour.withColumn("features", feature_vector(_standardised(behaviour, features)))
+    points = with_features(behaviour, features)
     fits = [
-        partial(KMeans(k=clusters, seed=seed, maxIter=60, tol=0.01).fit, points)
+        partial(KMeans(k=clusters, seed=seed, maxIter=60, tol=0.01).fit, training_set(points))
         for seed in range(starts)
     ]
     models = run_together(behaviour.sparkSession, fits)
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.setPredictionCol("cluster_id").transform(points).drop("features")
+    centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+    # The nearest centre c to a point x is the one with the greatest x.c - c.c / 2.
+    closeness = [linear_score(centre, -centre @ centre / 2) for centre in centres]
+    return points.select(*behaviour.columns, best_of(closeness).alias("cluster_id"))
 
 
 def customer_behaviour_clusters(

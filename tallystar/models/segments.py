@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.columns import present
 from tallystar.functions.measures import is_purchase
-from tallystar.models.features import feature_vector, log_size
+from tallystar.models.features import best_of, linear_score, log_size, training_set, with_features
 from tallystar.sources.extracts import read_table
 from tallystar.workspace import materialize
 
@@ -49,17 +48,18 @@ def predict_segments(customers: DataFrame, sales: DataFrame) -> DataFrame:
     habits = [F.col(name) for name in ("log_quantity", "discount", "discounted_share")]
     # A habit says more the more lines it was seen on.
     features = [limit, limit > 0, lines, lines > 0, *habits, *[habit * lines for habit in habits]]
-    profiles = materialize(_profiles(customers, sales))
-    profiles = profiles.withColumn("features", feature_vector(features))
+    profiles = with_features(materialize(_profiles(customers, sales)), features)
     training = profiles.where(F.col("role") == "train")
 
-    indexer = StringIndexer(inputCol="known_segment", outputCol="label").fit(training)
-    if len(indexer.labels) > 1:
+    segments = sorted(name for (name,) in training.select("known_segment").distinct().collect())
+    if len(segments) > 1:
+        label = F.array_position(F.lit(segments), F.col("known_segment")) - 1
         regression = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=50, tol=1e-4)
-        profiles = regression.fit(indexer.transform(training)).transform(profiles)
-        predicted = F.get(F.lit(indexer.labels), F.col("prediction").cast("int"))
+        model = regression.fit(training_set(training, label))
+        scores = list(map(linear_score, model.coefficientMatrix.toArray(), model.interceptVector))
+        predicted = F.get(F.lit(segments), best_of(scores))
     else:
-        predicted = F.lit(next(iter(indexer.labels), None)).cast("string")
+        predicted = F.lit(next(iter(segments), None)).cast("string")
     return profiles.select(
         "customer_id", "known_segment", "role", predicted.alias("predicted_segment")
     )

@@ -8,8 +8,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.operators.cleaning import passes_active_filter
 from tallystar.operators.star import (
@@ -74,12 +73,9 @@ def dim_products(
 ) -> DataFrame:
     """The active product rows with their launch date parsed and their margin at list price."""
     products = read_table(spark, data_dir, "raw_products")
-    dropped = F.count_if(~passes_active_filter(products, options.drop_inactive_products))
-    counts = Observation()
-    dimension = build_dim_products(products.observe(counts, dropped.alias("dropped")), options)
-    stored = write_table(dimension, output_dir, "dim_products")
-    log.info("dim_products: %d rows dropped as inactive", counts.get["dropped"])
-    return stored
+    dropped = products.where(~passes_active_filter(products, options.drop_inactive_products))
+    log.info("dim_products: %d rows dropped as inactive", dropped.count())
+    return write_table(build_dim_products(products, options), output_dir, "dim_products")
 
 
 def _store_summary(

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,9 +22,6 @@ from tallystar.workspace import materialize
 
 DIMENSIONS = ("region", "segment", "category", "sales_rep", "customer_id")
 
-# Each fixed dimension scales a slice's score by this, so that detail has to earn its place.
-DETAIL_DISCOUNT = 0.9
-
 _QUARTER = "quarter_start"
 _AMOUNTS = ("previous_cents", "cents")
 
@@ -79,28 +75,22 @@ def _nameable_cells(fact: DataFrame, dimensions: Sequence[str], min_share: float
 
 def _best_slices(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """For each quarter, the slice that most outran the rest in the direction of the change."""
-    subsets = [
-        (_QUARTER, *subset)
-        for size in range(1, len(dimensions) + 1)
-        for subset in combinations(dimensions, size)
-    ]
-    fixed = len(dimensions) - F.bit_count(F.grouping_id())
-    slices = (
-        cells.groupingSets(subsets, _QUARTER, *dimensions)
-        .agg(fixed.alias("fixed"), *[F.sum(name).alias(name) for name in _AMOUNTS])
-        .where(F.size(F.array_compact(F.array(*dimensions))) == F.col("fixed"))
-    )
-    before, now = F.col("previous_cents"), F.col("cents")
-    trends = _summed(cells).select(
-        _QUARTER,
+    for name in dimensions:
+        cells = cells.withColumn(name, F.explode(F.array_distinct(F.array(F.lit(None), name))))
+    before, now, fixed = F.col("previous_cents"), F.col("cents"), F.col("fixed")
+    trend = F.struct(
         F.signum(now - before).alias("direction"),
         F.when(before > 0, ratio(now, before)).otherwise(1.0).alias("pace"),
     )
-    lead = F.col("direction") * (now - before * F.col("pace"))
-    score = lead * F.pow(F.lit(DETAIL_DISCOUNT), "fixed")
+    direction = F.col("overall.direction")
+    lead = direction * (now - before * F.col("overall.pace"))
+    # Of slices that lead by the same amount, the one with the shortest description wins.
+    score = F.struct(lead.alias("lead"), (-fixed).alias("brevity"))
     return (
-        slices.join(F.broadcast(trends), _QUARTER)
-        .where((lead >= 1) & (F.col("direction") * (now - before) > 0))
+        _summed(cells, *dimensions)
+        .withColumn("fixed", sum(present(name).cast("int") for name in dimensions))
+        .withColumn("overall", F.max(F.when(fixed == 0, trend)).over(Window.partitionBy(_QUARTER)))
+        .where((fixed > 0) & (lead >= 1) & (direction * (now - before) > 0))
         .groupBy(_QUARTER)
         .agg(F.max(F.struct(score.alias("score"), *dimensions, *_AMOUNTS)).alias("best"))
         .select(_QUARTER, "best.*")

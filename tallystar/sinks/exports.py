@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallystar.filesystem import StoragePath
+from tallystar.functions.columns import column
 from tallystar.sources.csv_files import CSV_DIALECT
 
 # The table names and column labels that existing dashboards are bound to.
@@ -30,9 +33,24 @@ def without_bi_labels(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({label: name for name, label in BI_COLUMN_LABELS.items()})
 
 
+def _plain_number(name: str) -> Column:
+    """A double's digits without the exponent that Spark would use from ten million on."""
+    number = column(name)
+    digits = F.regexp_replace(number.try_cast("decimal(25,9)").cast("string"), r"(?<!\.)0+$", "")
+    return F.when(F.abs(number).between(1e7, 1e15), digits).otherwise(number.cast("string"))
+
+
+def _plain_moment(name: str) -> Column:
+    """A timestamp's text, which for midnight is just the day."""
+    moment, day = column(name), column(name).cast("date")
+    return F.when(moment == day, day.cast("string")).otherwise(moment.cast("string"))
+
+
 def export_csv(rows: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a folder of CSV part files, each with its header."""
-    rows.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+    spellings = {"double": _plain_number, "timestamp_ntz": _plain_moment}
+    texts = {name: spellings[kind](name) for name, kind in rows.dtypes if kind in spellings}
+    rows.withColumns(texts).write.mode("overwrite").options(**CSV_DIALECT).csv(path, header=True)
 
 
 def write_csv(
@@ -57,13 +75,14 @@ def publish_bi_tables(
     """
     published = {}
     for name, rows in outputs.items():
-        table = BI_TABLE_NAMES[name]
+        # The catalog would resolve a relative path against its own warehouse folder.
+        table, uri = BI_TABLE_NAMES[name], StoragePath(rows.sparkSession, location).uri
         rows.sparkSession.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location",
-            args={"database": database, "location": location},
+            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :uri",
+            args={"database": database, "uri": uri},
         )
         published[name] = f"{database}.{table}"
         with_bi_labels(rows).write.saveAsTable(
-            published[name], format="parquet", mode="overwrite", path=f"{location}/{table}"
+            published[name], format="parquet", mode="overwrite", path=f"{uri}/{table}"
         )
     return published

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallystar.session import temporary_settings
 from tallystar.sinks.tables import BatchLog
+from tallystar.sources.schemas import SALES_FEED
 
 # The ids of changes already seen grow with the feed, so they are kept on disk, off the heap.
 STATE_SETTINGS = {
@@ -40,6 +41,8 @@ class StreamJob(ABC):
     A new job on the same folder resumes where the last one stopped.
     """
 
+    input_schema: StructType
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -81,6 +84,8 @@ class FeedJob(StreamJob):
     batch job on files of known size, with adaptive execution to split hot keys.
     """
 
+    input_schema = SALES_FEED
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.journal = BatchLog(spark, f"{folder}/journal")

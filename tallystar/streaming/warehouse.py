@@ -18,7 +18,7 @@ from tallystar.operators.summaries import Summary
 from tallystar.session import run_together
 from tallystar.sinks.tables import BatchLog
 from tallystar.sources.landing import BAD_NUMBER, MALFORMED, OK, rejected_lines
-from tallystar.sources.schemas import SALES
+from tallystar.sources.schemas import LANDING_FILES, SALES
 from tallystar.streaming.base import FeedJob, StreamJob, first_deliveries
 
 
@@ -92,6 +92,8 @@ class LandingIngest(StreamJob):
     The ledger is written last, so a file that it lists is wholly loaded.
     """
 
+    input_schema = LANDING_FILES
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.sales = BatchLog(spark, f"{folder}/delivered_sales")

@@ -69,3 +69,9 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> int:
             database.sql("FROM expected EXCEPT ALL FROM found").fetchall(),
         )
     return found.num_rows
+
+
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a statement over the folder's tables."""
+    with connect(data_dir) as database:
+        return database.sql(sql).fetchall()
