@@ -17,7 +17,7 @@ def _handed_in_bulk(lines: DataFrame, scores: DataFrame) -> DataFrame:
     """Each product pays into its bulk orders' pools, and receives every pool less its own part."""
     paid = lines.join(scores, "product_id").withColumn("paid", F.col("score") / F.col("companions"))
     pools = paid.groupBy("order_id").agg(F.sum("paid").alias("pool"))
-    received = paid.join(splittable(pools), "order_id")
+    received = paid.join(splittable(pools, "order_id"), "order_id")
     return received.select("product_id", F.col("pool") - F.col("paid"))
 
 
@@ -46,7 +46,7 @@ def rank_by_centrality(baskets: Baskets, iterations: int = 20, damping: float =
     scores = products.where(~is_alone).select("product_id", F.lit(floor).alias("score"))
     for iteration in range(1, iterations + 1):
         floor = (1 - damping + damping * alone_count * floor) * even_share
-        known = broadcast_if_small(scores, product_count)
+        known = broadcast_if_small(splittable(scores, "product_id"), product_count)
         handed = edges.join(known, "product_id").select(
             F.col("partner_id").alias("product_id"), (F.col("score") * F.col("part")).alias("amount")
         )

@@ -138,8 +138,8 @@ class Baskets:
         bulk = None
         if large_count := large.count():
             large = broadcast_if_small(large, large_count)
-            bulk = BulkOrders.of(lines.join(large, "order_id"))
-            lines = lines.join(large, "order_id", "left_anti")
+            bulk = BulkOrders.of(splittable(lines.join(large, "order_id"), "order_id"))
+            lines = splittable(lines.join(large, "order_id", "left_anti"), "order_id")
         ordinary = (
             lines.groupBy("order_id")
             .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
@@ -196,7 +196,7 @@ class Baskets:
         offers = self.bulk.profiles_sharing(min_orders).join(partners, "partner_profile")
         if best:
             order = [F.desc("pair_orders"), "partner_id"]
-            offers = splittable(top_per_group(offers, ["profile"], order, best + 1))
+            offers = splittable(top_per_group(offers, ["profile"], order, best + 1), "profile")
         return (
             self.bulk.profiles.join(offers, "profile")
             .where(F.col("product_id") != F.col("partner_id"))

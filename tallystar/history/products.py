@@ -136,18 +136,18 @@ def restate_profit(sales: DataFrame, extracts: DataFrame) -> DataFrame:
     )
     revenue = total_cents(F.when(present("unit_cost"), F.col("revenue")))
     cost = total_cents(F.col("quantity") * F.col("unit_cost"))
-    return (
+    costed = (
         priced_sales(sales)
         .where(present("product_id", "order_date", "revenue"))
-        .join(splittable(_cost_periods(extracts)), applies, "left")
-        .groupBy("product_id", F.year(day).alias("order_year"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(~present("unit_cost")).alias("uncosted_lines"),
-            from_cents(revenue).alias("costed_revenue"),
-            from_cents(cost).alias("historical_cost"),
-            from_cents(revenue - cost).alias("historical_profit"),
-        )
+        .join(splittable(_cost_periods(extracts), "costed_id"), applies, "left")
+        .transform(splittable, "product_id")
+    )
+    return costed.groupBy("product_id", F.year(day).alias("order_year")).agg(
+        F.count("*").alias("line_count"),
+        F.count_if(~present("unit_cost")).alias("uncosted_lines"),
+        from_cents(revenue).alias("costed_revenue"),
+        from_cents(cost).alias("historical_cost"),
+        from_cents(revenue - cost).alias("historical_profit"),
     )
 
 

@@ -11,7 +11,7 @@ from tallystar.operators.changes import is_delete, latest_changes
 from tallystar.operators.joins import splittable
 from tallystar.sinks.versioned import VersionedTable
 from tallystar.sources.extracts import read_sources, read_table
-from tallystar.workspace import materialize, output_folder
+from tallystar.workspace import output_folder
 
 REPAIRED, PENDING = "repaired", "pending"
 
@@ -22,7 +22,8 @@ _FILLED_IN = ("customer_name", "segment", "country")
 def orphaned_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """The sales that name a customer whom the extract does not know."""
     named = sales.where(present("customer_id")).withColumn("revenue", line_revenue())
-    return named.join(customers, "customer_id", "left_anti").select(*_SALE)
+    orphans = named.join(customers, "customer_id", "left_anti").select(*_SALE)
+    return splittable(orphans, "customer_id")
 
 
 def repair_orphans(orphans: DataFrame, customer_feed: DataFrame) -> DataFrame:
@@ -31,8 +32,9 @@ def repair_orphans(orphans: DataFrame, customer_feed: DataFrame) -> DataFrame:
         "customer_id", "change_id", "change_type", "changed_at", "received_at", *_FILLED_IN
     )
     arrived = latest_changes(changes, ["customer_id"], first_received_at=F.min("received_at"))
+    existing = splittable(arrived.where(~is_delete()), "customer_id")
     status = F.when(present("change_id"), REPAIRED).otherwise(PENDING)
-    return orphans.join(splittable(arrived.where(~is_delete())), "customer_id", "left").select(
+    return orphans.join(existing, "customer_id", "left").select(
         *_SALE, status.alias("status"), *_FILLED_IN, "first_received_at"
     )
 
@@ -49,9 +51,8 @@ def late_customer_repair(
     if table.has(0):
         version, waiting = table.version + 1, table.read([PENDING]).select(*_SALE)
     else:
-        # Stored, so that the two joins on customer_id do not share a shuffle and its hot key.
         sources = read_sources(spark, data_dir)
-        version, waiting = 0, materialize(orphaned_sales(sources["sales"], sources["customers"]))
+        version, waiting = 0, orphaned_sales(sources["sales"], sources["customers"])
     repairs = repair_orphans(waiting, read_table(spark, data_dir, "customer_feed"))
     table.commit(version, repairs, replacing=[PENDING])
     return table.read()

@@ -16,6 +16,7 @@ from tallystar.operators.changes import (
     latest_changes,
     split_by_receipt,
 )
+from tallystar.operators.joins import splittable
 from tallystar.operators.star import build_fact
 from tallystar.operators.summaries import BY_REGION, LINES, Summary
 from tallystar.sinks.tables import BatchLog
@@ -79,6 +80,7 @@ class LiveSummary:
             self._ledger.read(before=batch_no)
             .where(F.col("order_id").between(first, last))
             .join(changes.select(*LINE_KEY), list(LINE_KEY), "left_semi")
+            .transform(splittable, *LINE_KEY)
             .groupBy(*_LINE_VERSION, *self._summary.keys)
             .agg(*[F.sum(part).alias(part) for part in self._summary.part_names])
         )

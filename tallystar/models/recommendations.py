@@ -17,6 +17,7 @@ from tallystar.baskets.orders import Baskets
 from tallystar.functions.columns import present
 from tallystar.functions.measures import is_purchase
 from tallystar.operators.cleaning import filter_active, sales_before
+from tallystar.operators.joins import splittable
 from tallystar.operators.ordering import group_sum, over_slices, rank, top_per_group
 from tallystar.sources.extracts import read_table
 from tallystar.workspace import materialize
@@ -76,6 +77,7 @@ def recommend(sales: DataFrame, products: DataFrame, cutoff: date, count: int =
         .join(owned, ["customer_id", "standing"], "left_anti")
         .join(candidates, "standing")
         .join(customers, "customer_id")
+        .transform(splittable, "customer_id")
         .withColumn("score", score)
     )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "standing"], count)

@@ -19,7 +19,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("number"), F.col(name).alias("holder"))
 
     lowest = F.min(F.least(draw("node"), draw("neighbour")))
-    return splittable(links.groupBy("node").agg(lowest["holder"].alias("leader")))
+    return splittable(links.groupBy("node").agg(lowest["holder"].alias("leader")), "node")
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:

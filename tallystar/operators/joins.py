@@ -66,15 +66,16 @@ def join_products(
     return left_join(sales, products, [*within, "product_id"], match_null_keys)
 
 
-def splittable(aggregate: DataFrame) -> DataFrame:
-    """Prepare an aggregate to be joined, on its own grouping key, to rows with hot keys.
+def splittable(rows: DataFrame, *keys: str) -> DataFrame:
+    """The same rows, cut loose from their partitioning by ``keys``.
 
-    Spark would join straight on top of the aggregate's shuffle, and then cannot split a skewed
-    partition. Rebalancing the aggregate, which is the small side, gives the join its own shuffle.
+    A join shares its shuffle with a neighbouring step on the same keys, and Spark then leaves a
+    hot key in one task. Put this between the two: on an aggregate that is about to be joined, or
+    on a join that is about to be grouped. Restating the keys makes them new columns to the planner.
     """
-    return aggregate.hint("rebalance")
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast a narrow table that has been counted and found small; else leave it to a shuffle."""
-    return F.broadcast(table) if row_count <= BROADCAST_ROWS else splittable(table)
+    """Broadcast a narrow table that has been counted and found small; else leave it to Spark."""
+    return F.broadcast(table) if row_count <= BROADCAST_ROWS else table

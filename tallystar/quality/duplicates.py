@@ -112,7 +112,8 @@ def _contact_links(customers: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first_id"), F.max("customer_id").alias("last_id"))
         .where(F.col("first_id") != F.col("last_id"))
     )
-    return contacts.join(splittable(shared), "contact").select("customer_id", "first_id")
+    linked = contacts.join(splittable(shared, "contact"), "contact")
+    return linked.select("customer_id", "first_id")
 
 
 def merge_into_firms(customers: DataFrame, sales: DataFrame) -> DataFrame:
@@ -135,7 +136,8 @@ def merge_into_firms(customers: DataFrame, sales: DataFrame) -> DataFrame:
         F.count("*").alias("member_count"),
         from_cents(total("cents")).alias("firm_revenue"),
     )
-    return members.select("firm", "customer_id").join(splittable(totals), "firm").drop("firm")
+    ids = members.select("firm", "customer_id")
+    return ids.join(splittable(totals, "firm"), "firm").drop("firm")
 
 
 def customer_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,8 +51,8 @@ def validate_sales(sales: DataFrame, customers: DataFrame, products: DataFrame)
     )
     return (
         null_non_finite(sales)
-        .join(splittable(known_customers), "customer_id", "left")
-        .join(splittable(known_products), "product_id", "left")
+        .join(splittable(known_customers, "customer_id"), "customer_id", "left")
+        .join(splittable(known_products, "product_id"), "product_id", "left")
         .select(*sales.columns, F.nullif(broken, F.lit("")).alias("reasons"))
     )
 

@@ -11,6 +11,7 @@ from tallystar.functions.columns import present
 from tallystar.functions.dates import valid_date
 from tallystar.functions.money import cents, from_cents, ratio, total, total_cents, total_money
 from tallystar.operators.cleaning import filter_active
+from tallystar.operators.joins import splittable
 from tallystar.operators.ordering import group_sum, over_slices, rank, running_sum, top_per_group
 from tallystar.operators.summaries import BY_PRODUCT
 from tallystar.plans.star_schema import read_fact
@@ -26,6 +27,7 @@ def best_sellers(fact: DataFrame, count: int = 10) -> DataFrame:
     market = ["region", "order_year", "order_quarter"]
     products = materialize(
         fact.where(present("region", "order_date", "product_name"))
+        .transform(splittable, "product_id")
         .groupBy(*market, "product_id")
         .agg(
             F.min("product_name").alias("product_name"),
@@ -115,6 +117,7 @@ def ramp_by_age(fact: DataFrame, period_days: int = 30) -> DataFrame:
     age = F.floor(F.datediff("order_date", "launch_date") / period_days)
     periods = (
         fact.where(present("category", "launch_date", "order_date"))
+        .transform(splittable, "product_id")
         .withColumn("launch_year", F.year("launch_date"))
         .groupBy(*cohort, F.greatest(age, F.lit(-1)).cast("int").alias("age_period"))
         .agg(

@@ -47,6 +47,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def set_up(self) -> None:
+        """Store what must be there before the first batch. Most jobs start from nothing."""
+        return
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan, ahead of :meth:`process`."""
         return stream
@@ -59,10 +63,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What is stored so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` so often, such as ``"1 minute"``; by default, stop once caught up."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch ``every`` so often, say ``"1 minute"``; by default, stop once caught up.
+
+        The first start fixes the number of ``state_partitions`` for good. By default it is the
+        session's number of shuffle partitions.
+        """
+        self.set_up()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with temporary_settings(self.spark, STATE_SETTINGS):
+        sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        with temporary_settings(self.spark, STATE_SETTINGS | sizing):
             return (
                 self.prepare(stream)
                 .writeStream.foreachBatch(self.process)
@@ -71,9 +83,9 @@ class StreamJob(ABC):
                 .start()
             )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Take in everything that has arrived, stop, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, state_partitions=state_partitions).awaitTermination()
         return self.result()
 
 

@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.deliveries.ingest import accepted_sales, parse_sales_files
 from tallystar.functions.money import total_money
@@ -60,9 +59,8 @@ class SummaryStream(FeedJob):
         self._sales = sales
         self._summary = LiveSummary(f"{folder}/{summary.name}", summary, customers, products)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def set_up(self) -> None:
         self._summary.load(self._sales)
-        return super().start(stream, every)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         self._summary.apply(batch_id + 1, changes)

@@ -13,7 +13,7 @@ from tallystar.operators.star import build_fact
 from tallystar.operators.summaries import BY_REP
 from tallystar.plans.star_schema import read_fact
 from tallystar.quality.validation import validate_sales
-from tallystar.reports.products import stock_cover
+from tallystar.reports.products import ramp_by_age, stock_cover
 from tallystar.session import temporary_settings
 from tallystar.sources.extracts import read_sources
 from tests.comparison import assert_same_rows
@@ -70,7 +70,12 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert sorted(members.values(), key=min) == [set(chain), set(range(200, 300)), {400, 401, 402}]
 
 
-@pytest.mark.parametrize("job", [build_fact, validate_sales])
+def ramp_of(**tables: DataFrame) -> DataFrame:
+    """A report that groups by the key of the last join."""
+    return ramp_by_age(build_fact(**tables))
+
+
+@pytest.mark.parametrize("job", [build_fact, validate_sales, ramp_of])
 def test_shuffled_dimension_joins_split_their_hot_keys(spread_spark, sample_dir, job):
     tables = read_sources(spread_spark, sample_dir)
     hot = {

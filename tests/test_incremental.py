@@ -39,6 +39,8 @@ def test_a_commit_replaces_partitions_in_one_step_or_not_at_all(spark, tmp_path,
     assert table().partitions() == ["a/b", "kept"]
     assert_same_rows(values(table().read()), [("a/b", 4), ("kept", 2), ("kept", 5)])
     assert_same_rows(values(table().read(version=0)), first)
+    unused = spark.read.parquet(*table().unused_folders())
+    assert_same_rows(values(unused), [("a/b", 1), ("gone", 3)])
 
 
 def test_late_and_replayed_changes_undo_nothing(spark, tmp_path):

@@ -41,14 +41,17 @@ def test_successive_runs_on_one_destination(spark, tmp_path, caplog):
     raw, out = tmp_path / "raw", tmp_path / "out put"
     files = {"fact_orders": "orders.csv", "dim_products": "items.csv", "no_such_output": "x.csv"}
     settings = RefreshSettings(str(out), folder=str(raw), files=files, bi_database="successive")
-    write_source(raw, "sales", [sale(order_id="stale"), sale()])
+    write_source(raw, "sales", [sale(order_id="stale", sales_rep="Gone")] * 3)
     write_source(raw, "customers", [customer()])
     write_source(raw, "products", [product(), product(is_active="FALSE")])
     caplog.set_level(logging.INFO, "tallystar")
 
+    assert run_scheduled_refresh(spark, lambda: settings)
+    write_source(raw, "sales", [sale(order_id="stale"), sale()])
     with pytest.raises(KeyboardInterrupt):
         run_scheduled_refresh(spark, lambda: settings, on_output=stop)
-    assert {path.name for path in out.iterdir()} == {"bi", "orders.csv"}
+    assert spark.table("successive.Fact_Orders").count() == 2
+    assert len(read_export(out / "orders.csv")) == 3
 
     write_source(raw, "sales", [sale()])
     result = run_refresh(spark, settings)
