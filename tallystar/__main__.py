@@ -1,4 +1,4 @@
-"""Entry point for ``python -m tallystar`` and for ``spark-submit``."""
+"""Entry point for ``python -m tallystar``."""
 
 import sys
 

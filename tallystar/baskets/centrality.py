@@ -13,16 +13,25 @@ from tallystar.workspace import materialize
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
-def _handed_in_bulk(lines: DataFrame, scores: DataFrame) -> DataFrame:
-    """Each product pays into its bulk orders' pools, and receives every pool less its own part."""
-    paid = lines.join(scores, "product_id").withColumn("paid", F.col("score") / F.col("companions"))
-    pools = paid.groupBy("order_id").agg(F.sum("paid").alias("pool"))
-    received = paid.join(splittable(pools, "order_id"), "order_id")
-    return received.select("product_id", F.col("pool") - F.col("paid"))
+def _handed_on(scores: DataFrame, edges: DataFrame, bulk_lines: DataFrame | None) -> DataFrame:
+    """(product_id, amount) rows: what the products receive in one iteration.
+
+    Bulk orders have no edges. Their products pay into one pool per order, and each receives the
+    pool less its own payment.
+    """
+    handed = edges.join(scores, "product_id").select("partner_id", F.col("score") * F.col("part"))
+    if bulk_lines is not None:
+        payment = F.col("score") / F.col("companions")
+        payments = bulk_lines.join(scores, "product_id")
+        pools = payments.groupBy("order_id").agg(F.sum(payment).alias("pool"))
+        received = bulk_lines.join(splittable(pools, "order_id"), "order_id")
+        handed = handed.union(received.select("product_id", "pool"))
+        handed = handed.union(payments.select("product_id", -payment))
+    return handed.toDF("product_id", "amount")
 
 
 def rank_by_centrality(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each product's number of partners and its PageRank, an edge weighing the orders it stands for.
+    """Each product's number of partners, and its PageRank with shared orders as weights.
 
     A product that is only ever ordered alone spreads its score over all products. All such
     products have the same score, so one number follows them and they stay out of the joins.
@@ -31,12 +40,12 @@ def rank_by_centrality(baskets: Baskets, iterations: int = 20, damping: float =
     is_alone = F.col("companions") == 0
     product_count, alone_count = products.agg(F.count("*"), F.count_if(is_alone)).first()
     companions = broadcast_if_small(products, product_count)
+    part = (F.col("ordinary_orders") / F.col("companions")).alias("part")
     edges = materialize(
-        baskets.ordinary_pairs()
-        .join(companions, "product_id")
-        .select(*PAIR, "bulk_orders", (F.col("ordinary_orders") / F.col("companions")).alias("part"))
+        baskets.ordinary_pairs().join(companions, "product_id").select(*PAIR, "bulk_orders", part)
     )
-    partners = edges.where(F.col("bulk_orders") == 0).select("product_id", F.lit(1).alias("partners"))
+    partners = edges.where(F.col("bulk_orders") == 0).groupBy("product_id").count()
+    bulk_lines = None
     if baskets.bulk:
         bulk_lines = materialize(baskets.bulk.lines.join(companions, "product_id"))
         partners = partners.union(baskets.bulk.partner_counts())
@@ -47,17 +56,13 @@ def rank_by_centrality(baskets: Baskets, iterations: int = 20, damping: float =
     for iteration in range(1, iterations + 1):
         floor = (1 - damping + damping * alone_count * floor) * even_share
         known = broadcast_if_small(splittable(scores, "product_id"), product_count)
-        handed = edges.join(known, "product_id").select(
-            F.col("partner_id").alias("product_id"), (F.col("score") * F.col("part")).alias("amount")
-        )
-        if baskets.bulk:
-            handed = handed.union(_handed_in_bulk(bulk_lines, known))
-        scores = handed.groupBy("product_id").agg((floor + damping * F.sum("amount")).alias("score"))
-        # With bulk orders a step reads the scores three times, and the plan would triple with each.
+        received = _handed_on(known, edges, bulk_lines).groupBy("product_id")
+        scores = received.agg((floor + damping * F.sum("amount")).alias("score"))
+        # With bulk orders each step reads the scores three times, which would triple the plan.
         if baskets.bulk or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
 
-    counts = partners.groupBy("product_id").agg(F.sum("partners").alias("partner_count"))
+    counts = partners.groupBy("product_id").agg(F.sum("count").alias("partner_count"))
     return (
         products.select("product_id")
         .join(counts, "product_id", "left")

@@ -45,7 +45,7 @@ class BulkOrders:
     Attributes:
         lines: (order_id, product_id, order_size), without repeats.
         profiles: (product_id, profile); ``profile.anchor`` is (order_size, order_id).
-        overlaps: (profile, partner_profile, beyond_anchor), both ways round: how many bulk orders
+        overlaps: (profile, partner_profile, beyond_anchor), symmetric: how many bulk orders
             two profiles share apart from a common anchor, where that is at least one.
     """
 
@@ -151,7 +151,8 @@ class Baskets:
     def order_count(self) -> int:
         """The number of orders."""
         ordinary = self.ordinary.agg(F.sum("orders")).first()[0] or 0
-        return ordinary + (self.bulk.lines.select("order_id").distinct().count() if self.bulk else 0)
+        bulk = self.bulk.lines.select("order_id").distinct().count() if self.bulk else 0
+        return ordinary + bulk
 
     def products(self) -> DataFrame:
         """(product_id, orders, companions): its orders, and the other products summed over them."""
@@ -166,7 +167,7 @@ class Baskets:
         )
 
     def ordinary_pairs(self) -> DataFrame:
-        """Products that meet in an ordinary order, both ways round, with all orders they share.
+        """Products that meet in an ordinary order, in both directions, with all orders they share.
 
         The columns are (product_id, partner_id, ordinary_orders, bulk_orders).
         """
@@ -177,16 +178,19 @@ class Baskets:
             .groupBy(*PAIR)
             .agg(F.sum("orders").alias("ordinary_orders"))
         )
-        return self.bulk.count_for(pairs) if self.bulk else pairs.withColumn("bulk_orders", F.lit(0))
+        if self.bulk:
+            return self.bulk.count_for(pairs)
+        return pairs.withColumn("bulk_orders", F.lit(0))
 
     def frequent_pairs(self, min_orders: int, best: int | None = None) -> DataFrame:
-        """(product_id, partner_id, pair_orders), both ways round, for pairs in ``min_orders`` orders.
+        """(product_id, partner_id, pair_orders), in both directions, from ``min_orders`` on.
 
         A caller that keeps only each product's ``best`` partners (by orders, then id) says so, and
         is spared pairs from bulk orders that provably cannot be among them.
         """
         shared = (F.col("ordinary_orders") + F.col("bulk_orders")).alias("pair_orders")
-        pairs = self.ordinary_pairs().select(*PAIR, shared).where(F.col("pair_orders") >= min_orders)
+        pairs = self.ordinary_pairs().select(*PAIR, shared)
+        pairs = pairs.where(F.col("pair_orders") >= min_orders)
         if not self.bulk:
             return pairs
         partners = self.bulk.partner_profiles

@@ -5,9 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.jobs import JOBS
 from tallystar.operators.summaries import SUMMARIES
@@ -43,12 +44,36 @@ def _refresh(arguments: argparse.Namespace) -> int:
     return 0 if result else 1
 
 
+def _parsed_like(default: object, text: str) -> object:
+    """The text as the kind of value that an argument's default is."""
+    if isinstance(default, tuple):
+        return tuple(_parsed_like(default[0], item) for item in text.split(","))
+    if isinstance(default, date):
+        return type(default).fromisoformat(text)
+    return text
+
+
+def _job_arguments(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
+    """Keyword arguments from ``name=value`` texts, for the job's dates and lists."""
+    defaults = {
+        name: parameter.default
+        for name, parameter in inspect.signature(job).parameters.items()
+        if isinstance(parameter.default, date | tuple)
+    }
+    texts = dict(assignment.partition("=")[::2] for assignment in assignments)
+    if not texts.keys() <= defaults.keys():
+        raise SystemExit(f"{job.__name__} lets you set: {', '.join(defaults) or 'nothing'}")
+    return {name: _parsed_like(defaults[name], text) for name, text in texts.items()}
+
+
 def _run(arguments: argparse.Namespace) -> int:
-    job, spark = JOBS[arguments.job], build_session()
+    job = JOBS[arguments.job]
+    settings = _job_arguments(job, arguments.set)
+    spark = build_session()
     if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, arguments.data, output_dir=arguments.output)
+        result = job(spark, arguments.data, output_dir=arguments.output, **settings)
     else:
-        result = write_table(job(spark, arguments.data), arguments.output, arguments.job)
+        result = write_table(job(spark, arguments.data, **settings), arguments.output, job.__name__)
     result.show(arguments.show)
     return 0
 
@@ -74,7 +99,7 @@ def _stream(arguments: argparse.Namespace) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallystar", description="Sales warehouse jobs on Spark.")
-    parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+    parser.add_argument("--log-level", default="INFO", choices=["INFO", "WARNING", "ERROR"])
     parser.add_argument("--log-file", help="append the log to this file as well")
     commands = parser.add_subparsers(required=True)
 
@@ -89,6 +114,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB", help="see the list command")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", required=True, help="folder for the job's tables")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="such as as_of=2026-07-01"
+    )
     run.add_argument("--show", type=int, default=10, help="result rows to print")
     run.set_defaults(command=_run)
 
@@ -109,6 +137,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     handlers: list[logging.Handler] = [logging.StreamHandler()]
     if arguments.log_file:
         handlers.append(logging.FileHandler(arguments.log_file, encoding="utf-8"))
-    logging.basicConfig(format="{asctime} {levelname} {name}: {message}", style="{", handlers=handlers)
+    line = "{asctime} {levelname} {name}: {message}"
+    logging.basicConfig(format=line, style="{", handlers=handlers)
     logging.getLogger("tallystar").setLevel(arguments.log_level)
     return arguments.command(arguments)

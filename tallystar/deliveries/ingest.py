@@ -22,7 +22,9 @@ def accepted_sales(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("status") == OK).select("file_path", "line_no", *SALES.names)
 
 
-def csv_sales_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_sales_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load all delivered sales into one table, quarantining the lines that cannot be read.
 
     Returns every record with the status that decided where it went.

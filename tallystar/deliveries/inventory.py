@@ -10,8 +10,9 @@ from tallystar.sources.landing import (
     OK,
     TYPE_PATTERNS,
     delivered_tables,
-    field_named,
+    field_at,
     folder_name,
+    header_position,
     numbered_lines,
 )
 from tallystar.sources.schemas import REQUIRED_COLUMNS
@@ -37,10 +38,14 @@ def infer_column_types(landing_files: DataFrame) -> DataFrame:
     A file's column takes the narrowest type that fits every one of its values. A column that
     comes out with several types is one on which the branches disagree.
     """
+    columns = F.transform(
+        F.array_distinct("header"),
+        lambda name: F.struct(name.alias("column_name"), header_position(name).alias("position")),
+    )
     cells = (
-        numbered_lines(delivered_tables(landing_files))
-        .withColumn("column_name", F.explode(F.array_distinct("header")))
-        .withColumn("value", field_named(F.col("column_name")))
+        numbered_lines(delivered_tables(landing_files).withColumn("columns", columns))
+        .select("folder", "table_name", "fields", F.inline("columns"))
+        .withColumn("value", field_at(F.col("position")))
     )
     inferred = F.when(F.count("value") == 0, "empty")
     for type_name, pattern in TYPE_PATTERNS.items():

@@ -14,7 +14,7 @@ from tallystar.history import products as product_history
 from tallystar.incremental import backfill, late_customers, live_summary, merge
 from tallystar.models import churn, clusters, demand, discounts, recommendations, segments
 from tallystar.plans import audit, star_schema, surrogate_keys
-from tallystar.quality import duplicates, profile, reconciliation, validation
+from tallystar.quality import duplicates, feeds, labels, profile, reconciliation, validation
 from tallystar.reports import (
     change_drivers,
     cube,
@@ -22,6 +22,7 @@ from tallystar.reports import (
     pricing,
     products,
     representatives,
+    returns,
     revenue,
 )
 
@@ -51,6 +52,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         profile.parse_dates_by_format,
         duplicates.customer_duplicate_pairs,
         duplicates.customer_identity_clusters,
+        labels.summary_label_variants,
+        feeds.feed_completeness,
         merge.fact_orders_upsert,
         merge.dim_customers_upsert,
         live_summary.summary_region_incremental,
@@ -79,6 +82,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         customers.customer_revenue_movement,
         customers.credit_limit_breaches,
         customers.reorder_intervals,
+        returns.return_coverage,
         affinity.product_affinity,
         centrality.product_anchor_rank,
         bundles.frequent_product_bundles,

@@ -1,7 +1,7 @@
 """Which recent buyers will buy nothing in the coming half year.
 
 The model learns from the same question asked half a year and a year before the cut-off, whose
-answers were known by then. Sales from the cut-off on serve only to judge it.
+answers were known by then. Sales from the cut-off on serve only to test it.
 """
 
 from __future__ import annotations
@@ -48,6 +48,7 @@ def _snapshots(sales: DataFrame, cutoff: date) -> DataFrame:
     def within(months_back: int) -> Column:
         return (day >= F.add_months(seen_at, -months_back)) & (day < seen_at)
 
+    months_earlier = F.col("horizons_back") * HORIZON_MONTHS
     age = F.when(within(LOOKBACK_MONTHS), F.datediff(seen_at, day))
     return (
         priced_sales(sales)
@@ -55,7 +56,7 @@ def _snapshots(sales: DataFrame, cutoff: date) -> DataFrame:
         .select("customer_id", day)
         .distinct()
         .withColumn("horizons_back", F.explode(F.lit(list(range(TRAINING_CUTOFFS + 1)))))
-        .withColumn("seen_at", F.add_months(F.lit(cutoff), F.col("horizons_back") * -HORIZON_MONTHS))
+        .withColumn("seen_at", F.add_months(F.lit(cutoff), -months_earlier))
         .where(day < F.add_months(seen_at, HORIZON_MONTHS))
         .groupBy("customer_id", "horizons_back")
         .agg(
@@ -95,10 +96,11 @@ def score_churn(sales: DataFrame, cutoff: date) -> DataFrame:
 
 
 def churn_quality(scores: DataFrame) -> ChurnQuality | None:
-    """Judge scores on what really happened; there is nothing to judge without both outcomes."""
+    """Test scores against what really happened, which takes both outcomes to have occurred."""
     labelled = scores.withColumn("label", F.col("churned").cast("double"))
     error = (F.col("churn_probability") - F.col("label")) ** 2
-    customers, rate, squared_error = labelled.agg(F.count("*"), F.avg("label"), F.avg(error)).first()
+    overall = labelled.agg(F.count("*"), F.avg("label"), F.avg(error))
+    customers, rate, squared_error = overall.first()
     if not customers or rate in (0, 1):
         return None
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
@@ -112,5 +114,5 @@ def churn_quality(scores: DataFrame) -> ChurnQuality | None:
 def churn_scores(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:
     """Churn probabilities as of the cut-off; their quality on the half year after it is logged."""
     scores = score_churn(read_table(spark, data_dir, "raw_sales"), cutoff)
-    log.info("churn from %s on: %s", cutoff, churn_quality(scores) or "too few outcomes to judge")
+    log.info("churn from %s on: %s", cutoff, churn_quality(scores) or "too few outcomes to test on")
     return scores

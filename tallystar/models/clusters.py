@@ -49,7 +49,7 @@ def _standardised(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
 
 
 def cluster_customers(behaviour: DataFrame, clusters: int = 6, starts: int = 3) -> DataFrame:
-    """Add a k-means ``cluster_id``, from the best of several starts against a poor local optimum."""
+    """Add a k-means ``cluster_id``. Taking the best of several starts avoids a poor optimum."""
     behaviour = materialize(behaviour)
     sizes = map(F.log1p, ("recency_days", "purchase_days", "revenue"))
     features = _standardised(behaviour, [*sizes, F.col("avg_discount")])

@@ -27,7 +27,7 @@ def with_features(rows: DataFrame, features: Iterable[Column]) -> DataFrame:
 
 
 def training_set(rows: DataFrame, label: Column | None = None) -> DataFrame:
-    """The ``features`` vector, and the ``label`` if there is one, as MLlib's estimators take them."""
+    """The ``features`` vector and the ``label``, if any, as MLlib's estimators take them."""
     labels = [] if label is None else [label.cast("double").alias("label")]
     return rows.select(array_to_vector(F.col(_FEATURES)).alias("features"), *labels)
 
@@ -41,5 +41,5 @@ def linear_score(weights: Iterable[float], intercept: float) -> Column:
 
 def best_of(scores: Sequence[Column]) -> Column:
     """The position, from 0, of the greatest score."""
-    ranked = [F.struct(score.alias("score"), F.lit(at).alias("at")) for at, score in enumerate(scores)]
-    return F.array_max(F.array(*ranked))["at"]
+    ranked = [F.struct(each.alias("score"), F.lit(n).alias("n")) for n, each in enumerate(scores)]
+    return F.array_max(F.array(*ranked))["n"]

@@ -51,7 +51,7 @@ def _popular_standings(owned: DataFrame, customers: DataFrame, count: int) -> Da
 
 
 def recommend(sales: DataFrame, products: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
-    """For each buyer before the cut-off, ``count`` active products that it had not bought by then."""
+    """For each buyer before the cut-off, ``count`` active products it had not bought by then."""
     purchases = materialize(
         sales_before(sales, cutoff)
         .where(present("customer_id") & is_purchase())

@@ -43,7 +43,7 @@ def _profiles(customers: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def predict_segments(customers: DataFrame, sales: DataFrame) -> DataFrame:
-    """Every id with the segment that a multinomial regression on the ``train`` customers gives it."""
+    """Every id with its segment by a multinomial regression on the ``train`` customers."""
     limit, lines = log_size("credit_limit"), log_size("lines")
     habits = [F.col(name) for name in ("log_quantity", "discount", "discounted_share")]
     # A habit says more the more lines it was seen on.

@@ -50,7 +50,7 @@ def filter_active(products: DataFrame, enabled: bool = True) -> DataFrame:
 
 
 def priced_sales(sales: DataFrame) -> DataFrame:
-    """Sales for reports that need no dimension: a real ``order_date`` and the line's ``revenue``."""
+    """Sales for reports that need no dimension, with a real ``order_date`` and ``revenue``."""
     return sales.withColumns(
         {
             "order_date": valid_date("order_date"),

@@ -8,7 +8,7 @@ lines to stored totals and subtract withdrawn ones.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from tallystar.functions.money import (
     total,
     whole_units,
 )
+from tallystar.workspace import materialize
 
 LINES = "lines"
 
@@ -82,11 +83,6 @@ class Summary:
     keys: tuple[str, ...]
     measures: tuple[Measure, ...]
 
-    @property
-    def inputs(self) -> list[str]:
-        """The fact columns that the summary reads."""
-        return [*self.keys, *(measure.source for measure in self.measures)]
-
     @property
     def part_names(self) -> list[str]:
         """The additive columns of :meth:`line_parts` and :meth:`add_up`."""
@@ -94,7 +90,7 @@ class Summary:
 
     def within(self, columns: Sequence[str]) -> Summary:
         """The same summary, taken separately for each value of ``columns``."""
-        return Summary(self.name, (*columns, *self.keys), self.measures)
+        return replace(self, keys=(*columns, *self.keys))
 
     def line_parts(self, fact: DataFrame, *carried: Column | str) -> DataFrame:
         """What each fact row adds to its group."""
@@ -141,12 +137,19 @@ BY_REP = Summary(
 SUMMARIES = {summary.name: summary for summary in (BY_REGION, BY_PRODUCT, BY_REP)}
 
 
-def summary_inputs(fact: DataFrame) -> DataFrame:
-    """The fact narrowed to the columns that some summary reads."""
-    needed = {name for summary in SUMMARIES.values() for name in summary.inputs}
-    return fact.select(*sorted(needed))
-
-
 def build_summaries(fact: DataFrame, within: Sequence[str] = ()) -> dict[str, DataFrame]:
     """All three summaries by name. Pass a stored fact, or its joins run three times."""
     return {name: summary.within(within).of(fact) for name, summary in SUMMARIES.items()}
+
+
+def summarise_in_one_pass(fact: DataFrame, *measures: Measure) -> dict[str, DataFrame]:
+    """The groups of all three summaries with the given measures, reading the fact only once."""
+    key_sets = [summary.keys for summary in SUMMARIES.values()]
+    finest = Summary("finest", tuple(sorted(set().union(*key_sets))), measures)
+    sums = [total(part).alias(part) for part in finest.part_names]
+    groups = materialize(finest.line_parts(fact).groupingSets(key_sets, *finest.keys).agg(*sums))
+    # No summary's keys are all among another's, so its groups are those in which they are filled.
+    return {
+        name: replace(summary, measures=measures).finish(groups.where(present(*summary.keys)))
+        for name, summary in SUMMARIES.items()
+    }

@@ -24,11 +24,11 @@ def _plain_name(name: str) -> Column:
 
 
 def _edit_signatures(spellings: DataFrame) -> DataFrame:
-    """Two (position, rest) signatures per letter, of which names one edit apart share one.
+    """Two signatures per letter, of which names that are one edit apart share one.
 
-    ``rest`` hashes the name without the letter at ``position``, or else the whole name, which is
-    what a longer one leaves when it loses a letter there. A name's hash is the XOR over its
-    letters and their positions, so running XORs give all signatures in time linear in its length.
+    A signature hashes a position with the name less the letter there, or else with the whole name,
+    which is what a longer one leaves when it loses a letter there. A name's hash is the XOR over
+    its letters and their positions, so running XORs give all of them in time linear in its length.
     """
     # The closing space provides the position at which a longer name appends a letter.
     letters = F.posexplode(F.split(F.concat("name", F.lit(" ")), "")).alias("position", "letter")
@@ -47,7 +47,8 @@ def _edit_signatures(spellings: DataFrame) -> DataFrame:
         spellings.select("spelling", F.xxhash64("town").alias("town"), "name")
         .select("spelling", "town", letters)
         .withColumn("rests", F.array(without_letter, F.bit_xor(in_place).over(whole)))
-        .select("spelling", "position", F.explode("rests").alias("rest"))
+        .withColumn("rest", F.explode_outer("rests"))
+        .select("spelling", "position", F.xxhash64("position", "rest").alias("signature"))
     )
 
 
@@ -73,9 +74,8 @@ def similar_name_pairs(customers: DataFrame) -> DataFrame:
     partitions = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spellings = holders.select("spelling", "town", "name").distinct()
     signatures = _edit_signatures(spellings.repartition(partitions, "spelling")).hint("merge")
-    one_edit = signatures.join(
-        signatures.withColumnRenamed("spelling", "other_spelling"), ["position", "rest"]
-    ).where(F.col("spelling") < F.col("other_spelling"))
+    others = signatures.withColumnRenamed("spelling", "other_spelling")
+    one_edit = signatures.join(others, ["signature", "position"]).where("spelling < other_spelling")
     same = spellings.select("spelling", F.col("spelling").alias("other_spelling"))
 
     def without_edit(name: str, other: str) -> Column:

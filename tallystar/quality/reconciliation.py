@@ -13,7 +13,7 @@ from tallystar.functions.measures import is_active, line_revenue
 from tallystar.functions.money import cents, from_cents, total, total_cents, total_money
 from tallystar.functions.text import ascii_upper
 from tallystar.operators.star import build_fact
-from tallystar.operators.summaries import SUMMARIES, build_summaries, summary_inputs
+from tallystar.operators.summaries import SUMMARIES, TOTAL_REVENUE, summarise_in_one_pass
 from tallystar.sources.extracts import read_sources
 from tallystar.workspace import materialize
 
@@ -68,17 +68,18 @@ def audit_join_keys(sales: DataFrame, customers: DataFrame, products: DataFrame)
     )
 
 
-def _tally(rows: DataFrame, step: str, counted: Mapping[str, Column]) -> DataFrame:
-    """In one pass, for each summary, the rows and revenue for which its condition holds."""
-    tallies = [
-        F.struct(
-            F.lit(name).alias("summary_name"),
-            F.count_if(condition).alias(f"{step}_rows"),
-            total(F.when(condition, cents("revenue"))).alias(f"{step}_cents"),
-        )
-        for name, condition in counted.items()
+def _tally(step: str, counted: Column) -> list[Column]:
+    """Aggregates: the rows for which the condition holds, and their revenue in cents."""
+    return [
+        F.count_if(counted).alias(f"{step}_rows"),
+        total(F.when(counted, cents("revenue"))).alias(f"{step}_cents"),
     ]
-    return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+
+
+def _per_summary(rows: DataFrame, tallies: Mapping[str, list[Column]]) -> DataFrame:
+    """One row of aggregates for each summary, all from one pass over the rows."""
+    named = [F.struct(F.lit(name).alias("summary_name"), *own) for name, own in tallies.items()]
+    return rows.agg(F.array(*named).alias("tallies")).select(F.inline("tallies"))
 
 
 def reconcile(sales: DataFrame, fact: DataFrame, summaries: Mapping[str, DataFrame]) -> DataFrame:
@@ -86,12 +87,11 @@ def reconcile(sales: DataFrame, fact: DataFrame, summaries: Mapping[str, DataFra
 
     Raises :class:`ReconciliationError` if that leaves a gap.
     """
-    every_row = {name: F.lit(True) for name in summaries}
-    ungrouped = {name: ~present(*SUMMARIES[name].keys) for name in summaries}
+    source, joined = _tally("source", F.lit(True)), _tally("fact", F.lit(True))
+    dropped = {name: _tally("dropped", ~present(*SUMMARIES[name].keys)) for name in summaries}
     figures = [
-        _tally(sales.withColumn("revenue", line_revenue()), "source", every_row),
-        _tally(fact, "fact", every_row),
-        _tally(fact, "dropped", ungrouped),
+        _per_summary(sales.withColumn("revenue", line_revenue()), dict.fromkeys(summaries, source)),
+        _per_summary(fact, {name: joined + dropped[name] for name in summaries}),
     ]
     figures += [
         summary.agg(
@@ -129,5 +129,5 @@ def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie each summary's revenue to the raw sales, and fail if one does not add up."""
     sources = read_sources(spark, data_dir)
-    fact = materialize(summary_inputs(build_fact(**sources)))
-    return reconcile(sources["sales"], fact, build_summaries(fact))
+    fact = build_fact(**sources)
+    return reconcile(sources["sales"], fact, summarise_in_one_pass(fact, TOTAL_REVENUE))

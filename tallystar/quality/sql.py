@@ -204,3 +204,26 @@ SELECT customer_id, min(member) AS master_id, count(*) AS member_count,
        coalesce(sum(cents), 0) / 100 AS firm_revenue
 FROM reach LEFT JOIN spent USING (member) GROUP BY 1
 """
+
+SUMMARY_LABEL_VARIANTS_SQL = f"""
+SELECT column_name, label,
+       first(label) OVER (PARTITION BY column_name, lower(trim(label, ' '))
+                          ORDER BY count(*) DESC, label) AS usual_label,
+       count(*) AS sales_rows, {total_money("revenue")} AS revenue
+FROM (SELECT unnest(['region', 'sales_rep']) AS column_name, unnest([region, sales_rep]) AS label,
+             revenue FROM ({PRICED_SALES_SQL}))
+WHERE label IS NOT NULL GROUP BY 1, 2 QUALIFY label <> usual_label
+"""
+
+FEED_COMPLETENESS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS feed, changed_at::DATE AS change_day, count(DISTINCT change_id) AS changes,
+           count(*) - changes AS repeated_deliveries,
+           count(DISTINCT change_id) FILTER (received_at < changed_at::DATE + 1) AS in_same_day,
+           count(DISTINCT change_id) FILTER (received_at < changed_at::DATE + 2) AS in_by_next_day,
+           count(DISTINCT change_id) FILTER (received_at < changed_at::DATE + 8) AS in_within_week,
+           floor(max(epoch(received_at - changed_at)))::BIGINT AS longest_delay_seconds,
+           max(received_at)::DATE AS complete_on
+    FROM {feed} GROUP BY 2"""
+    for feed in ("sales_feed", "customer_feed")
+)

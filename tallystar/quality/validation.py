@@ -110,7 +110,9 @@ def find_price_outliers(sales: DataFrame, factor: float = 3.0, min_rows: int = 5
     )
 
 
-def sales_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split the sales into a clean table and a quarantine, and return the quarantine.
 
     One pass writes both, as ``validated_sales/verdict=clean`` and ``.../verdict=quarantine``.

@@ -50,18 +50,18 @@ def build_cube(fact: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
     ``grouping_level`` has a bit set for each slicer that is left open, the last slicer being the
     lowest bit. It tells an open slicer from a null in the data.
     """
-    lines = materialize(
-        fact.select(*slicers, "order_id", "customer_id", "quantity", "revenue", "gross_profit")
+    by_customer = materialize(
+        fact.groupBy("customer_id", *slicers).agg(
+            F.count("*").alias("line_count"),
+            total("quantity").alias("units"),
+            total_cents("revenue").alias("revenue_cents"),
+            total_cents("gross_profit").alias("profit_cents"),
+        )
     )
-    finest = lines.groupBy(*slicers).agg(
-        F.count("*").alias("line_count"),
-        total("quantity").alias("units"),
-        total_cents("revenue").alias("revenue_cents"),
-        total_cents("gross_profit").alias("profit_cents"),
-    )
-    sums = [F.sum(name).alias(name) for name in finest.drop(*slicers).columns]
+    sums = [F.sum(name).alias(name) for name in by_customer.drop("customer_id", *slicers).columns]
+    finest = by_customer.groupBy(*slicers).agg(*sums)
     parts = finest.cube(*slicers).agg(F.grouping_id().alias("grouping_level"), *sums)
-    for counted in ("order_id", "customer_id"):
+    for counted, lines in (("order_id", fact), ("customer_id", by_customer)):
         counts = _distinct_counts(lines, slicers, counted)
         parts = parts.unionByName(counts, allowMissingColumns=True)
     level = F.col("grouping_level").cast("int").alias("grouping_level")

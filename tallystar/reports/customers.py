@@ -107,7 +107,11 @@ def classify_movements(sales: DataFrame) -> DataFrame:
         .withColumn("first_quarter", F.min(quarter).over(Window.partitionBy("customer_id")))
     )
     compared = beside_previous_period(
-        active, ["customer_id", "first_quarter"], "quarter_start", F.add_months(quarter, 3), ["cents"]
+        active,
+        keys=["customer_id", "first_quarter"],
+        period="quarter_start",
+        next_period=F.add_months(quarter, 3),
+        values=["cents"],
     )
     now, before = F.col("cents"), F.col("previous_cents")
     movement = (

@@ -95,7 +95,9 @@ def cover_stock(
         .groupBy("product_id")
         .agg(F.max("stock_quantity").alias("stock_quantity"))
     )
-    stock, units = (F.col(name).cast("decimal(20,0)") for name in ("stock_quantity", "recent_units"))
+    # As decimals, so that multiplying by days cannot overflow.
+    stock = F.col("stock_quantity").cast("decimal(20,0)")
+    units = F.col("recent_units").cast("decimal(20,0)")
     status = (
         F.when(stock.isNull(), "unknown")
         .when(stock <= 0, "out")

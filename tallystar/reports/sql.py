@@ -273,3 +273,23 @@ SELECT customer_id, product_id, count(*) AS purchase_days, max(order_date) AS la
        last_date + median_gap AS due_date, last_date + 2 * median_gap < '2026-01-01' AS overdue
 FROM gaps GROUP BY 1, 2 HAVING count(*) >= 3
 """
+
+RETURN_COVERAGE_SQL = f"""
+WITH RECURSIVE days AS (
+    SELECT customer_id, product_id, order_date, sum(greatest(quantity, 0)) AS bought,
+           -sum(least(quantity, 0)) AS returned,
+           {total_money("if(quantity < 0, -revenue, 0)")} AS refund,
+           row_number() OVER (PARTITION BY customer_id, product_id ORDER BY order_date) AS step
+    FROM {_DATED_SALES} WHERE customer_id IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2, 3
+), mornings(customer_id, product_id, step, held, last_purchase) AS (
+    SELECT customer_id, product_id, step, 0::HUGEINT, NULL::DATE FROM days WHERE step = 1
+    UNION ALL
+    SELECT customer_id, product_id, step + 1, greatest(held + bought - returned, 0),
+           if(bought > 0, order_date, last_purchase)
+    FROM mornings JOIN days USING (customer_id, product_id, step)
+)
+SELECT customer_id, product_id, order_date AS return_date, returned::BIGINT AS returned_units,
+       refund, if(bought > 0, 0, order_date - last_purchase)::INT AS days_since_purchase,
+       greatest(returned - held - bought, 0)::BIGINT AS uncovered_units
+FROM mornings JOIN days USING (customer_id, product_id, step) WHERE returned > 0
+"""

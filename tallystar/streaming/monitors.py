@@ -199,9 +199,8 @@ class QuickCancellations(FeedJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         changes = stream.where(is_insert() | is_delete()).withColumn("revenue", line_revenue())
-        return first_deliveries(
-            changes.select("change_id", "change_type", "changed_at", *LINE_KEY, "sales_rep", "revenue")
-        )
+        stamp = ("change_id", "change_type", "changed_at")
+        return first_deliveries(changes.select(*stamp, *LINE_KEY, "sales_rep", "revenue"))
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         in_reach = F.col("changed_at").between(*_time_span(changes, ONE_DAY))

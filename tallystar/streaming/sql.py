@@ -1,4 +1,4 @@
-"""What each stream must have stored in the end, as DuckDB SQL over its whole input, for the tests."""
+"""What each stream must have stored in the end, as DuckDB SQL over its whole input."""
 
 from tallystar.deliveries.sql import CSV_RECORDS, typed_records_sql
 from tallystar.functions.sql import LINE_REVENUE, finite, total_money, valid_date

@@ -22,6 +22,7 @@ ODD_DATES = (
 ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -0.0, -5.0, 0.125, 1.005, 2.675, 123456.78)
 ODD_DISCOUNTS = (None, math.nan, math.inf, -0.05, 0.15, 0.25, 0.26, 1.0, 15.0, 0.005, 0.123456)
 ODD_TEXTS = (None, "", " ", " padded ", 'say "hi"', "a,b", "back\\slash", "two\nlines", "ｚ", "😀")
+ODD_REGIONS = (None, "", "north", "North ")
 ODD_FLAGS = (None, "", "FALSE", "true", "True", "1", "yes", " TRUE", "TRUE\n")
 ODD_FIELDS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "two", "12,50", "1.", "+1", "9" * 19)
 NAMES = (
@@ -68,7 +69,7 @@ class AwkwardData:
             "quantity": self.mostly(self.random.randint(1, 6), (None, 0, -1, -40, 1000)),
             "unit_price": self.mostly(self.pick(10.0, 19.99, 24.5, 30.0), ODD_NUMBERS),
             "discount": self.mostly(self.pick(0.0, 0.05, 0.1, 0.3, 0.5), ODD_DISCOUNTS),
-            "region": self.mostly(self.pick("North", "North", "Süd"), (None, "", "north", "North ")),
+            "region": self.mostly(self.pick("North", "North", "Süd"), ODD_REGIONS),
             "sales_rep": self.mostly(self.pick("Ada", "Bo", "Cy"), ODD_TEXTS),
         }
 
@@ -79,7 +80,8 @@ class AwkwardData:
             "customer_name": self.mostly(self.pick(*NAMES), ODD_TEXTS),
             "email": self.mostly(self.pick(f"a{mail}@x.test", f" A{mail}@X.test"), (None, "none")),
             "phone": self.mostly(
-                self.pick(f"555-01{line:02}", f"(555) 01{line:02}"), (None, "000-000-0000", "123456")
+                self.pick(f"555-01{line:02}", f"(555) 01{line:02}"),
+                (None, "000-000-0000", "123456"),
             ),
             "city": self.mostly("Oakham", (None, "oakham")),
             "state": self.mostly("OK", ODD_TEXTS),
@@ -136,11 +138,13 @@ class AwkwardData:
             )
 
         header = line(names)
-        lines = [self.mostly(header, (f"\n{header}", f"\r\n\n{header}", header.upper(), 'a"b'), 0.1)]
+        odd_headers = (f"\n{header}", f"\r\n\n{header}", header.upper(), 'a"b')
+        lines = [self.mostly(header, odd_headers, 0.1)]
         for row in rows:
             fields = [self.mostly(row.get(name), ODD_FIELDS, 0.03) for name in names]
             text = line(fields)
-            broken = (line(fields[:-2]), f"{text},", f'{text}"', f'"a"b{text}', header, "", " ", "\r")
+            short = line(fields[:-2])
+            broken = (short, f"{text},", f'{text}"', f'"a"b{text}', header, "", " ", "\r")
             lines.append(self.mostly(text, broken))
         end = self.pick("\n", "\r\n")
         text = self.pick("", "\ufeff") + end.join(lines) + self.pick("", end)

@@ -51,7 +51,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    """Sample tables that are large enough to judge models and estimates on."""
+    """Sample tables that are large enough to test the accuracy of models and estimates."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

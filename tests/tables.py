@@ -62,7 +62,9 @@ def product(**values) -> dict:
     } | values
 
 
-def change(change_id: int, change_type: str, at: str, row: dict, received: str | None = None) -> dict:
+def change(
+    change_id: int, change_type: str, at: str, row: dict, received: str | None = None
+) -> dict:
     return {
         "change_id": change_id,
         "change_type": change_type,

@@ -15,7 +15,7 @@ from tallystar.jobs import JOBS
 from tallystar.plans import steps
 from tests.comparison import assert_matches_sql
 
-# These have no single right answer, and are judged by their accuracy in tests of their own.
+# These have no single right answer, and are checked for accuracy in tests of their own.
 OPEN_ENDED = {
     "approx_distinct_customers",
     "approx_heavy_keys",
@@ -53,7 +53,8 @@ def comparisons(request, spark, spread_spark, sample_dir, awkward_dir):
         session, data_dir = setups[tables]
         return assert_matches_sql(EXACT_JOBS[name](session, data_dir), sql_of(name), data_dir)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = [test.callspec.params for test in tests]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

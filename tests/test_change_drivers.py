@@ -28,7 +28,8 @@ def test_planted_causes_come_first_and_as_narrow_as_they_are(spark):
     ]
     fact = frame(spark, "order_date date, region string, category string, revenue double", rows)
     found = explain_changes(fact, ["region", "category"], count=2).orderBy("quarter_start", "place")
-    assert values(found, "quarter_start", "is_remainder", "region", "category", "revenue_change") == [
+    shown = ("quarter_start", "is_remainder", "region", "category", "revenue_change")
+    assert values(found, *shown) == [
         (quarters[1], False, "East", "b", 900.0),
         (quarters[1], True, None, None, 0.0),
         (quarters[2], False, "West", None, -180.0),

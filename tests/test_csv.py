@@ -27,7 +27,11 @@ def test_all_text_but_the_empty_one_survives_a_round_trip(spark, tmp_path):
 
 
 def test_numbers_and_days_are_written_plainly_and_without_loss(spark, tmp_path):
-    rows = [(123456789.1, datetime(2025, 3, 9)), (-2e7, datetime(1, 1, 1, 0, 30)), (0.1 + 0.2, None)]
+    rows = [
+        (123456789.1, datetime(2025, 3, 9)),
+        (-2e7, datetime(1, 1, 1, 0, 30)),
+        (0.1 + 0.2, None),
+    ]
     table = frame(spark, "amount double, at timestamp_ntz", rows).coalesce(1)
     export_csv(table, str(tmp_path))
     assert next(tmp_path.glob("*.csv")).read_text().splitlines() == [
@@ -79,7 +83,7 @@ def test_sources_are_found_by_file_name_and_read_by_header(spark, tmp_path):
 
 def landed(tmp_path, texts: dict[str, str]) -> str:
     at = datetime(2026, 1, 5)
-    files = [{"file_path": path, "modified_at": at, "file_text": text} for path, text in texts.items()]
+    files = [(path, at, text) for path, text in texts.items()]
     return write_inputs(tmp_path, landing_files=files)
 
 

@@ -14,7 +14,8 @@ from tests.tables import frame, values
 
 
 def test_rounding_scales_first_and_sends_halves_to_even(spark):
-    amounts = [0.125, 0.135, -0.125, 1.005, 2.675, 0.285, 1e15] + [n / 200 for n in range(-300, 300)]
+    amounts = [0.125, 0.135, -0.125, 1.005, 2.675, 0.285, 1e15]
+    amounts += [half_cents / 200 for half_cents in range(-300, 300)]
     rows = frame(spark, "amount double", [(amount,) for amount in amounts])
     assert values(rows, round_to_cents("amount")) == [(each,) for each in np.round(amounts, 2)]
 
@@ -27,7 +28,8 @@ def test_rounding_gives_null_for_what_is_not_finite(spark):
 def test_totals_are_exact_beyond_doubles_and_bigints(spark):
     amounts = [("big", 1e18)] * 3 + [("big", 0.01), ("none", None)] + [("dimes", 0.1)] * 10
     totals = frame(spark, "kind string, amount double", amounts).groupBy("kind")
-    found = {row[0]: row[1:] for row in totals.agg(total_cents("amount"), total_money("amount")).collect()}
+    sums = totals.agg(total_cents("amount"), total_money("amount"))
+    found = {row[0]: row[1:] for row in values(sums)}
     assert found["big"][0] == 3 * 10**20 + 1
     assert found["dimes"] == (100, 1.0)
     assert found["none"] == (0, 0.0)

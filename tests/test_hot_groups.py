@@ -29,7 +29,7 @@ def executed_plan(rows: DataFrame) -> str:
 def test_sliced_windows_equal_plain_ones(spread_spark, keys):
     draw = random.Random(3)
     teams = ["hot"] * 6 + [None, "a", "b", "z"]
-    rows = [(draw.choice(teams), at, draw.randint(-5, 9), draw.random() < 0.02) for at in range(300)]
+    rows = [(draw.choice(teams), n, draw.randint(-5, 9), draw.random() < 0.02) for n in range(300)]
     table = frame(spread_spark, "team string, at int, amount int, marked boolean", rows)
     at, amount, rare = F.col("at"), F.col("amount"), F.when(F.col("marked"), F.col("amount"))
     with temporary_settings(spread_spark, {"spark.sql.shuffle.partitions": "9"}):

@@ -89,10 +89,12 @@ def test_a_backfill_rewrites_only_the_months_that_differ(spark, tmp_path):
 
 def test_pending_sales_are_repaired_by_a_later_run(spark, tmp_path):
     feed = [change(1, "insert", "2026-01-05", customer())]
-    data_dir = write_inputs(tmp_path, raw_sales=[sale(), sale(customer_id="C2")], customer_feed=feed)
+    sales = [sale(), sale(customer_id="C2")]
+    data_dir = write_inputs(tmp_path, raw_sales=sales, customer_feed=feed)
     statuses = values(late_customer_repair(spark, data_dir, data_dir), "customer_id", "status")
     assert_same_rows(statuses, [("C1", "repaired"), ("C2", "pending")])
 
-    write_inputs(tmp_path, customer_feed=[change(2, "insert", "2026-02-05", customer(customer_id="C2"))])
+    later_feed = [change(2, "insert", "2026-02-05", customer(customer_id="C2"))]
+    write_inputs(tmp_path, customer_feed=later_feed)
     statuses = values(late_customer_repair(spark, data_dir, data_dir), "customer_id", "status")
     assert_same_rows(statuses, [("C1", "repaired"), ("C2", "repaired")])

@@ -99,7 +99,8 @@ def test_clusters_are_nearly_as_tight_as_the_best_of_ten_runs(spark, larger_samp
 
 
 def test_segments_beat_the_commonest_one_by_far(spark, larger_sample_dir):
-    held_out = missing_segment_prediction(spark, larger_sample_dir).where("role = 'test'").toPandas()
+    predictions = missing_segment_prediction(spark, larger_sample_dir)
+    held_out = predictions.where("role = 'test'").toPandas()
     commonest = held_out.known_segment.value_counts(normalize=True).max()
     assert (held_out.predicted_segment == held_out.known_segment).mean() >= commonest + 0.2
 
@@ -140,7 +141,8 @@ def test_recommendations_beat_the_most_popular_products(spark, larger_sample_dir
 
 def test_a_customer_who_has_nearly_everything_is_offered_the_rest(spread_spark, tmp_path):
     ids = [f"P{number:02}" for number in range(30)]
-    owned = {"all": ids, "nearly": ids[:-2], "gaps": ids[:9] + ids[10:20], "one": ids[:1], None: ids}
+    owned = {"all": ids, "nearly": ids[:-2], "gaps": ids[:9] + ids[10:20], "one": ids[:1]}
+    owned[None] = ids
     sales = [
         sale(order_id=None, customer_id=buyer, product_id=each)
         for buyer, products in owned.items()
@@ -160,7 +162,9 @@ def test_every_awkward_row_gets_an_answer(spark, awkward_dir, job):
     assert rows.toPandas()[rows.columns[-1]].notna().all()
 
 
-@pytest.mark.parametrize(("job", "cutoff"), [(churn_scores, "2025-07"), (demand_forecast, "2025-10")])
+@pytest.mark.parametrize(
+    ("job", "cutoff"), [(churn_scores, "2025-07"), (demand_forecast, "2025-10")]
+)
 def test_later_sales_do_not_leak_into_a_prediction(spark, awkward_dir, tmp_path, job, cutoff):
     sales = AwkwardData(seed=1).tables()["raw_sales"]
     earlier = [row for row in sales if (row["order_date"] or "") < cutoff]

@@ -68,7 +68,9 @@ def test_successive_runs_on_one_destination(spark, tmp_path, caplog):
         assert message in caplog.text
 
     complete = snapshot(out)
-    no_products = replace(settings, source="object_store", object_root=str(raw), objects=["sales.csv"])
+    no_products = replace(
+        settings, source="object_store", object_root=str(raw), objects=["sales.csv"]
+    )
     assert run_scheduled_refresh(spark, lambda: no_products) is None
     assert "table products is missing" in caplog.text
     assert snapshot(out) == complete
@@ -106,7 +108,8 @@ def test_settings_files(tmp_path, suffix):
     if suffix == ".yaml":
         pytest.importorskip("yaml")
     path = tmp_path / f"settings{suffix}"
-    path.write_text(json.dumps({"output_dir": "o", "folder": "i", "options": {"as_of": "2026-02-03"}}))
+    content = {"output_dir": "out", "folder": "raw", "options": {"as_of": "2026-02-03"}}
+    path.write_text(json.dumps(content))
     assert load_settings(path).options.as_of == datetime(2026, 2, 3)
     with pytest.raises(TypeError, match="discount_treshold"):
         load_settings(path, options={"discount_treshold": 0.1})
@@ -129,9 +132,13 @@ def test_unusable_settings_are_refused(wrong):
 
 def test_the_command_line(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr("tallystar.cli.build_session", lambda: spark)
-    data_dir = write_inputs(tmp_path, raw_products=[product()])
+    data_dir = write_inputs(tmp_path, raw_sales=[sale()], raw_products=[product()])
     assert main(["list"]) == 0
     assert "stock_cover" in capsys.readouterr().out
-    assert main(["run", "stock_cover", "--data", data_dir, "--output", data_dir]) == 0
-    assert values(spark.read.parquet(f"{data_dir}/stock_cover"), "status") == [("idle",)]
+    command = ["run", "stock_cover", "--data", data_dir, "--output", data_dir]
+    for settings, status in (([], "idle"), (["--set", "as_of=2025-04-01"], "ok")):
+        assert main(command + settings) == 0
+        assert values(spark.read.parquet(f"{data_dir}/stock_cover"), "status") == [(status,)]
+    with pytest.raises(SystemExit, match="lets you set: as_of"):
+        main([*command, "--set", "cutoff=2025-04-01"])
     assert main(["refresh", "--config", str(tmp_path / "absent.toml")]) == 1

@@ -82,7 +82,7 @@ def test_extra_columns_pass_through_and_clashes_get_suffixes(spark):
 def test_the_active_flag_may_be_boolean_or_absent(spark, flag, kept):
     tables = sources(spark)
     unflagged = tables["products"].drop("is_active")
-    tables["products"] = unflagged if flag is None else unflagged.withColumn("is_active", F.lit(flag))
+    tables["products"] = unflagged.withColumns({} if flag is None else {"is_active": F.lit(flag)})
     assert values(build_star(tables)["dim_products"], "margin_pct") == [(40.0,)] * kept
 
 

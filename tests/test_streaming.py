@@ -1,4 +1,4 @@
-"""Each stream gets the awkward rows in random order, crashes midway, and must still equal its SQL."""
+"""Each stream gets awkward rows in random order, crashes midway, and must still equal its SQL."""
 
 import os
 from concurrent.futures import ThreadPoolExecutor
@@ -75,7 +75,8 @@ def runs(spark, awkward_dir, tmp_path_factory):
             session = spark.newSession()
             session.conf.set("spark.sql.shuffle.partitions", "2")
             folder = tmp_path_factory.mktemp("stream")
-            futures[job_class] = pool.submit(run_with_crash, session, job_class, awkward_dir, folder)
+            arguments = (session, job_class, awkward_dir, folder)
+            futures[job_class] = pool.submit(run_with_crash, *arguments)
         yield futures
 
 
