@@ -30,6 +30,14 @@ _SELF_CONTAINED_STREAMS = {
 _STREAMS_ON_EXTRACTS = ("fact_append", *SUMMARIES)
 
 
+def _assignments(texts: Sequence[str]) -> dict[str, str]:
+    return dict(text.partition("=")[::2] for text in texts)
+
+
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    return build_session(settings=_assignments(arguments.conf))
+
+
 def _list(_arguments: argparse.Namespace) -> int:
     for name, job in JOBS.items():
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
@@ -39,7 +47,7 @@ def _list(_arguments: argparse.Namespace) -> int:
 def _refresh(arguments: argparse.Namespace) -> int:
     overrides = {"source": arguments.source} if arguments.source else {}
     result = run_scheduled_refresh(
-        build_session(), lambda: load_settings(arguments.config, **overrides)
+        _session(arguments), lambda: load_settings(arguments.config, **overrides)
     )
     return 0 if result else 1
 
@@ -60,7 +68,7 @@ def _job_arguments(job: Callable[..., DataFrame], assignments: Sequence[str]) ->
         for name, parameter in inspect.signature(job).parameters.items()
         if isinstance(parameter.default, date | tuple)
     }
-    texts = dict(assignment.partition("=")[::2] for assignment in assignments)
+    texts = _assignments(assignments)
     if not texts.keys() <= defaults.keys():
         raise SystemExit(f"{job.__name__} lets you set: {', '.join(defaults) or 'nothing'}")
     return {name: _parsed_like(defaults[name], text) for name, text in texts.items()}
@@ -69,7 +77,7 @@ def _job_arguments(job: Callable[..., DataFrame], assignments: Sequence[str]) ->
 def _run(arguments: argparse.Namespace) -> int:
     job = JOBS[arguments.job]
     settings = _job_arguments(job, arguments.set)
-    spark = build_session()
+    spark = _session(arguments)
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, arguments.data, output_dir=arguments.output, **settings)
     else:
@@ -90,7 +98,7 @@ def _stream_job(spark: SparkSession, name: str, data_dir: str, folder: str) -> S
 def _stream(arguments: argparse.Namespace) -> int:
     if arguments.job in _STREAMS_ON_EXTRACTS and not arguments.data:
         raise SystemExit(f"the stream {arguments.job} needs --data")
-    spark = build_session()
+    spark = _session(arguments)
     job = _stream_job(spark, arguments.job, arguments.data, arguments.output)
     arrivals = read_arrivals(spark, arguments.arrivals, job.input_schema, arguments.files_per_batch)
     job.start(arrivals, arguments.every).awaitTermination()
@@ -101,6 +109,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallystar", description="Sales warehouse jobs on Spark.")
     parser.add_argument("--log-level", default="INFO", choices=["INFO", "WARNING", "ERROR"])
     parser.add_argument("--log-file", help="append the log to this file as well")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="overrides a Spark setting"
+    )
     commands = parser.add_subparsers(required=True)
 
     commands.add_parser("list", help="name the batch jobs").set_defaults(command=_list)

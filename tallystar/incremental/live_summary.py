@@ -14,7 +14,7 @@ from tallystar.operators.changes import (
     change_order,
     is_delete,
     latest_changes,
-    split_by_receipt,
+    remaining_batches,
 )
 from tallystar.operators.joins import splittable
 from tallystar.operators.star import build_fact
@@ -46,6 +46,11 @@ class LiveSummary:
         self._ledger = BatchLog(customers.sparkSession, f"{path}/ledger")
         self._totals = VersionedTable(customers.sparkSession, f"{path}/totals")
 
+    @property
+    def next_batch_no(self) -> int:
+        """The number after that of the last finished batch."""
+        return (self._totals.version or 0) + 1
+
     def load(self, sales: DataFrame) -> None:
         """Book the sales extract as batch 0, unless the summary exists."""
         if not self._totals.has(0):
@@ -123,9 +128,9 @@ def summary_region_incremental(
     path = f"{output_folder(spark, output_dir)}/live_{BY_REGION.name}"
     summary = LiveSummary(path, BY_REGION, sources["customers"], sources["products"])
     summary.load(sources["sales"])
-    states = []
-    batches = split_by_receipt(read_table(spark, data_dir, "sales_feed"), cutoffs)
-    for batch_no, changes in enumerate(batches, start=1):
+    feed = read_table(spark, data_dir, "sales_feed")
+    for batch_no, changes in remaining_batches(feed, cutoffs, summary.next_batch_no):
         summary.apply(batch_no, changes)
-        states.append(summary.read(batch_no).select(F.lit(batch_no).alias("batch_no"), "*"))
-    return reduce(DataFrame.union, states)
+    states = [*map(summary.read, range(1, len(cutoffs) + 1)), summary.read()]
+    numbered = [state.select(F.lit(n).alias("batch_no"), "*") for n, state in enumerate(states, 1)]
+    return reduce(DataFrame.union, numbered)

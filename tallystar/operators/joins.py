@@ -79,3 +79,11 @@ def splittable(rows: DataFrame, *keys: str) -> DataFrame:
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     """Broadcast a narrow table that has been counted and found small; else leave it to Spark."""
     return F.broadcast(table) if row_count <= BROADCAST_ROWS else table
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all shuffle partitions, ahead of a step that multiplies rows.
+
+    Adaptive execution would size the tasks by the few bytes that go in, not by the work to come.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

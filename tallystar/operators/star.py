@@ -41,6 +41,10 @@ class StarOptions:
     match_null_keys: bool = False
     as_of: datetime | None = None
 
+    def __post_init__(self) -> None:
+        if not ({"order_date", "join_date"} <= set(self.date_columns) and self.date_formats):
+            raise ValueError("the calendar fields and tenure need order_date and join_date parsed")
+
 
 DEFAULT_OPTIONS = StarOptions()
 

@@ -10,7 +10,7 @@ from tallystar.functions.measures import line_revenue
 from tallystar.functions.money import from_cents, total, total_cents
 from tallystar.functions.text import ascii_lower
 from tallystar.operators.components import connected_components
-from tallystar.operators.joins import splittable
+from tallystar.operators.joins import splittable, spread
 from tallystar.sources.extracts import read_table
 from tallystar.workspace import materialize
 
@@ -69,11 +69,9 @@ def similar_name_pairs(customers: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("spelling", F.unhex(F.md5(F.to_json(F.struct("town", "name")))))
     )
-    # Size estimates overlook that every letter becomes two rows. A fixed partition count and the
-    # merge hint stop Spark from packing that work into few tasks, or broadcasting its result.
-    partitions = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spellings = holders.select("spelling", "town", "name").distinct()
-    signatures = _edit_signatures(spellings.repartition(partitions, "spelling")).hint("merge")
+    # Size estimates overlook that every letter becomes two rows; the hint rules out a broadcast.
+    signatures = _edit_signatures(spread(spellings, "spelling")).hint("merge")
     others = signatures.withColumnRenamed("spelling", "other_spelling")
     one_edit = signatures.join(others, ["signature", "position"]).where("spelling < other_spelling")
     same = spellings.select("spelling", F.col("spelling").alias("other_spelling"))

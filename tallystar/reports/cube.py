@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.columns import present
 from tallystar.functions.money import from_cents, total, total_cents
+from tallystar.operators.joins import spread
 from tallystar.plans.star_schema import read_fact
 from tallystar.workspace import materialize
 
@@ -30,17 +30,20 @@ def _distinct_counts(lines: DataFrame, slicers: Sequence[str], counted: str) ->
         .agg(cells.alias("cells"))
         .groupBy("cells")
         .agg(F.min(counted).alias("representative"), F.count("*").alias("weight"))
-        .select("representative", "weight", F.inline("cells"))
+        .transform(spread, "representative")
     )
-    levels = [
-        ("representative", *subset)
-        for size in range(len(slicers) + 1)
-        for subset in combinations(slicers, size)
+    levels = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(slicers) - 1)))
+    masked = [
+        F.when(F.getbit("grouping_level", F.lit(bit)) == 0, F.col(name)).alias(name)
+        for bit, name in enumerate(reversed(slicers))
     ]
     return (
-        representatives.groupingSets(levels, "representative", *slicers)
-        .agg(F.grouping_id().alias("grouping_level"), F.max("weight").alias(counted))
-        .drop("representative")
+        representatives.select("representative", "weight", F.inline("cells"))
+        .withColumn("grouping_level", levels)
+        .select("representative", "weight", "grouping_level", *masked)
+        .distinct()
+        .groupBy("grouping_level", *slicers)
+        .agg(F.sum("weight").alias(counted))
     )
 
 

@@ -22,6 +22,9 @@ BI_TABLE_NAMES = {
 }
 BI_COLUMN_LABELS = {"profit_margin_pct": "profit_margin_%", "margin_pct": "margin_%"}
 
+# Each part file stays small enough for a spreadsheet, and for one task to read back.
+ROWS_PER_FILE = 1_000_000
+
 
 def with_bi_labels(rows: DataFrame) -> DataFrame:
     """The rows under the column labels that dashboards show."""
@@ -36,7 +39,7 @@ def without_bi_labels(rows: DataFrame) -> DataFrame:
 def _plain_number(name: str) -> Column:
     """A double's digits without the exponent that Spark would use from ten million on."""
     number = column(name)
-    digits = F.regexp_replace(number.try_cast("decimal(25,9)").cast("string"), r"(?<!\.)0+$", "")
+    digits = F.call_function("format_number", number, F.lit("0.0#########"))
     return F.when(F.abs(number).between(1e7, 1e15), digits).otherwise(number.cast("string"))
 
 
@@ -46,11 +49,12 @@ def _plain_moment(name: str) -> Column:
     return F.when(moment == day, day.cast("string")).otherwise(moment.cast("string"))
 
 
-def export_csv(rows: DataFrame, path: str) -> None:
+def export_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Overwrite ``path`` with a folder of CSV part files, each with its header."""
     spellings = {"double": _plain_number, "timestamp_ntz": _plain_moment}
     texts = {name: spellings[kind](name) for name, kind in rows.dtypes if kind in spellings}
-    rows.withColumns(texts).write.mode("overwrite").options(**CSV_DIALECT).csv(path, header=True)
+    writer = rows.withColumns(texts).write.options(**CSV_DIALECT, maxRecordsPerFile=rows_per_file)
+    writer.csv(path, mode="overwrite", header=True)
 
 
 def write_csv(

@@ -87,7 +87,8 @@ def file_ledger(lines: DataFrame) -> DataFrame:
 class LandingIngest(StreamJob):
     """Load each landed sales file once, into ``delivered_sales``, ``quarantine`` and a ``ledger``.
 
-    The ledger is written last, so a file that it lists is wholly loaded.
+    A path that is announced again is passed over. The ledger is written last, so a file that it
+    lists is wholly loaded.
     """
 
     input_schema = LANDING_FILES
@@ -98,6 +99,9 @@ class LandingIngest(StreamJob):
         self.quarantine = BatchLog(spark, f"{folder}/quarantine")
         self.ledger = BatchLog(spark, f"{folder}/ledger")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(F.col("file_path").endswith("/sales.csv")).dropDuplicates(["file_path"])
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = parse_sales_files(batch)
         writes = [

@@ -69,7 +69,7 @@ def test_sources_are_found_by_file_name_and_read_by_header(spark, tmp_path):
     (tmp_path / "old").mkdir()
     for name in ("old/products.csv", "CUSTOMERS.CSV", "notes.txt", "plan.2026.csv"):
         (tmp_path / name).write_text("a\n1\n")
-    (tmp_path / "sales.csv").write_text("\ufeffquantity,note,order_id\r\n2,007,O1\r\ntwo,,O2\r\n")
+    (tmp_path / "sales.csv").write_text("\ufeffquantity,note,order_id\r\n2.0,007,O1\r\ntwo,,O2\r\n")
     tables = scan_csv_dir(spark, str(tmp_path))
     assert sorted(tables) == ["plan.2026", "sales"]
     assert values(tables["sales"], "order_id", "quantity", "note") == [

@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar.estimates.sampling import bi_sample_extract
 from tallystar.estimates.sketches import (
@@ -12,6 +13,7 @@ from tallystar.estimates.sketches import (
     approx_distinct_customers,
     approx_heavy_keys,
     approx_revenue_percentiles,
+    find_heavy_keys,
 )
 from tallystar.functions.sql import PRICED_SALES_SQL, total_money
 from tallystar.sources.csv_files import read_csv
@@ -72,6 +74,14 @@ def test_heavy_keys_are_all_found_and_light_ones_never(spark, data_dir):
             assert abs(estimate - exact[key]) <= lines / 200 <= exact[key]
 
 
+def test_heavy_keys_stand_out_of_a_tail_that_overflows_the_sketch(spark):
+    lot = F.col("id") % 1000
+    key = F.when(lot < 500, None).when(lot < 505, "heavy").when(lot < 507, "light")
+    rows = spark.range(200_000).select(key.otherwise(F.col("id").cast("string")).alias("key"))
+    ((_, found, estimate, total_rows),) = values(find_heavy_keys(rows, ["key"]))
+    assert (found, total_rows) == ("heavy", 100_000) and abs(estimate - 1000) <= 500
+
+
 def test_the_sample_is_exact_in_size_fair_to_copies_and_repeatable(spark, spread_spark, tmp_path):
     sales = [sale(customer_id="copied")] * 40_000
     sales += [sale(order_id=f"O{number}") for number in range(80_001)]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallystar.filesystem import StoragePath
 from tallystar.incremental.backfill import fact_month_backfill, monthly_fact
 from tallystar.incremental.late_customers import late_customer_repair
-from tallystar.incremental.merge import merged_customers
+from tallystar.incremental.live_summary import summary_region_incremental
+from tallystar.incremental.merge import fact_orders_upsert, merged_customers
 from tallystar.sinks.versioned import VersionedTable
 from tallystar.sources.schemas import CUSTOMER_FEED, CUSTOMERS
 from tests.comparison import assert_same_rows
@@ -68,6 +69,40 @@ def test_late_and_replayed_changes_undo_nothing(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    ("job", "columns", "expected"),
+    [
+        (fact_orders_upsert, ["order_id", "revenue"], [("O1", 300.0), ("O2", 100.0)]),
+        (summary_region_incremental, ["batch_no", "total_revenue"], [(1, 200.0), (2, 400.0)]),
+    ],
+)
+def test_a_stopped_job_resumes_and_takes_in_what_came_since(
+    spark, tmp_path, monkeypatch, job, columns, expected
+):
+    commit, committed = VersionedTable.commit, []
+
+    def commit_unless_first_try_of_batch_two(table, version, *arguments, **options) -> None:
+        committed.append(version)
+        if committed == [0, 1, 2]:
+            raise KeyboardInterrupt
+        commit(table, version, *arguments, **options)
+
+    def run(feed: list[dict]):
+        data_dir = write_inputs(tmp_path, raw_sales=[sale()], sales_feed=feed)
+        return job(spark, data_dir, data_dir, cutoffs=[datetime(2026, 2, 1)])
+
+    monkeypatch.setattr(VersionedTable, "commit", commit_unless_first_try_of_batch_two)
+    feed = [
+        change(1, "update", "2026-01-05", sale(quantity=2)),
+        change(2, "update", "2026-02-05", sale(quantity=3)),
+    ]
+    with pytest.raises(KeyboardInterrupt):
+        run(feed)
+    resumed = run([*feed, change(3, "insert", "2026-01-20", sale(order_id="O2"))])
+    assert committed == [0, 1, 2, 2]
+    assert_same_rows(values(resumed, *columns), expected)
+
+
 def test_a_backfill_rewrites_only_the_months_that_differ(spark, tmp_path):
     january, february = sale(order_date="2025-01-10"), sale(order_id="O2", order_date="2025-02-10")
     feed = [

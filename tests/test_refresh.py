@@ -113,6 +113,8 @@ def test_settings_files(tmp_path, suffix):
     assert load_settings(path).options.as_of == datetime(2026, 2, 3)
     with pytest.raises(TypeError, match="discount_treshold"):
         load_settings(path, options={"discount_treshold": 0.1})
+    with pytest.raises(ValueError, match="order_date"):
+        load_settings(path, options={"date_columns": ["launch_date"]})
 
 
 @pytest.mark.parametrize(
@@ -131,7 +133,7 @@ def test_unusable_settings_are_refused(wrong):
 
 
 def test_the_command_line(spark, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr("tallystar.cli.build_session", lambda: spark)
+    monkeypatch.setattr("tallystar.cli.build_session", lambda settings: spark)
     data_dir = write_inputs(tmp_path, raw_sales=[sale()], raw_products=[product()])
     assert main(["list"]) == 0
     assert "stock_cover" in capsys.readouterr().out

@@ -27,11 +27,11 @@ FINAL_RESULTS = {
 
 
 def deliver(table_file: str, folder: Path) -> None:
-    """Three files, which become three batches: half of the rows, the other half, and none."""
+    """Three files, which become three batches: two overlapping parts of the rows, and none."""
     table = pq.read_table(table_file)
     half = len(table) // 2
     folder.mkdir()
-    for number, rows in enumerate([table[:half], table[half:], table[:0]]):
+    for number, rows in enumerate([table[:half], table[half // 2 :], table[:0]]):
         pq.write_table(rows, folder / f"{number}.parquet")
         os.utime(folder / f"{number}.parquet", (1e9 + number, 1e9 + number))
 
