@@ -121,9 +121,11 @@ def over_slices(
     # Range bounds come from a sample, so the slices are stored: both passes must see the same.
     ranged = rows.repartitionByRange(*keys, *order)
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-    if sliced.rdd.getNumPartitions() > 1:
+    if (slice_count := sliced.rdd.getNumPartitions()) > 1:
         carries = F.broadcast(_carries(sliced, keys, functions))
-        sliced = left_join(sliced, carries, [_SLICE, *keys], match_null_keys=True)
+        # One task per slice; hashing the slice numbers would put several into the same one.
+        in_place = sliced.repartitionById(slice_count, _SLICE)
+        sliced = left_join(in_place, carries, [_SLICE, *keys], match_null_keys=True)
     else:
         sliced = sliced.withColumns({name: F.lit(None) for name in functions})
     inside = Window.partitionBy(_SLICE, *keys).orderBy(*order)
@@ -136,7 +138,8 @@ def _carries(
 ) -> DataFrame:
     """What each slice must know of groups that reach beyond it.
 
-    Only a slice's first and last group can, so there are at most two rows per slice.
+    Only a slice's first and last group can, so there are at most two rows per slice. The window
+    here sees one row per slice of a group, and so stays small even without keys.
     """
     summaries = sliced.groupBy(_SLICE, *keys).agg(
         *[function.summary.alias(name) for name, function in functions.items()]

@@ -3,7 +3,8 @@
 A *slice* fixes some of the dimensions, say one category in one region. The largest slices always
 change most, which explains nothing, so a slice is scored by how much further it moved than it
 would have at the pace of everything still unexplained. The best slice is reported, its sales are
-taken out, and the search repeats on the rest. The reported changes therefore never overlap.
+taken out, and the search repeats on the rest. The reported changes therefore never overlap. Where
+the first ones exceed the quarter's change, a later one shows what worked against them.
 """
 
 from __future__ import annotations
@@ -75,6 +76,7 @@ def _nameable_cells(fact: DataFrame, dimensions: Sequence[str], min_share: float
 
 def _best_slices(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """For each quarter, the slice that most outran the rest in the direction of the change."""
+    # Each cell counts for every slice that it is in: each of its values is either fixed or open.
     for name in dimensions:
         cells = cells.withColumn(name, F.explode(F.array_distinct(F.array(F.lit(None), name))))
     before, now, fixed = F.col("previous_cents"), F.col("cents"), F.col("fixed")

@@ -35,7 +35,8 @@ def mixed_orders(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("orders"), raw_sales=lines_of(orders) + ignored)
 
 
-def test_bulk_orders_count_in_full(spark, mixed_orders):
+def test_bulk_orders_count_in_full(spark, mixed_orders, monkeypatch):
+    monkeypatch.setattr("tallystar.operators.joins.BROADCAST_ROWS", 20)
     baskets = Baskets.of(read_table(spark, mixed_orders, "raw_sales"), bulk_size=4)
     assert baskets.bulk
 

@@ -1,7 +1,7 @@
 """Operators that must hold up when one group has a third of the rows, and the plans they give."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import DataFrame, Window
@@ -58,6 +58,8 @@ def test_sliced_windows_equal_plain_ones(spread_spark, keys):
         F.lead(at).over(in_order),
     )
     assert_same_rows(values(sliced), values(plain))
+    tasks = Counter(task for task, _ in values(sliced, F.spark_partition_id(), "place"))
+    assert len(tasks) == 9 and max(tasks.values()) < 40
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallystar.cli import main
 from tallystar.operators.summaries import BY_REP
 from tallystar.sources.extracts import read_sources
 from tallystar.streaming import sql
@@ -15,6 +16,7 @@ from tallystar.streaming.base import StreamJob, read_arrivals
 from tallystar.streaming.monitors import DiscountBursts, HourlyBookings, QuickCancellations
 from tallystar.streaming.warehouse import FactAppend, LandingIngest, SummaryStream
 from tests.comparison import assert_matches_sql
+from tests.tables import change, sale, values, write_parquet
 
 FINAL_RESULTS = {
     SummaryStream: sql.CURRENT_REP_SUMMARY_SQL,
@@ -83,3 +85,18 @@ def runs(spark, awkward_dir, tmp_path_factory):
 @pytest.mark.parametrize("job_class", FINAL_RESULTS)
 def test_a_resumed_stream_loses_and_doubles_nothing(runs, job_class):
     assert runs[job_class].result() > 0
+
+
+def test_a_late_booking_joins_two_bursts_in_a_later_run(spread_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallystar.cli.build_session", lambda settings: spread_spark)
+    arrivals, output = tmp_path / "arrivals", str(tmp_path / "bursts")
+
+    def bursts_after(times: dict[int, str]) -> list[tuple]:
+        bookings = [change(key, "insert", at, sale(discount=0.5)) for key, at in times.items()]
+        write_parquet(arrivals / f"{max(times)}.parquet", DiscountBursts.input_schema, bookings)
+        main(["stream", "discount_alerts", "--arrivals", str(arrivals), "--output", output])
+        stored = DiscountBursts(spread_spark, output).result()
+        return values(stored, "line_count", "revenue", "alert")
+
+    assert bursts_after({1: "2026-01-31 12:00", 2: "2026-02-01 12:00"}) == [(1, 50.0, False)] * 2
+    assert bursts_after({1: "2026-01-31 12:00", 3: "2026-02-01 03:00"}) == [(3, 150.0, True)]
