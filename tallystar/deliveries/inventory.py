@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.functions.columns import present
 from tallystar.sources.extracts import read_table
 from tallystar.sources.landing import (
     OK,
@@ -42,9 +43,11 @@ def infer_column_types(landing_files: DataFrame) -> DataFrame:
         F.array_distinct("header"),
         lambda name: F.struct(name.alias("column_name"), header_position(name).alias("position")),
     )
+    # A plain inline would push a filter for empty headers into the scan, parsing each file anew.
     cells = (
         numbered_lines(delivered_tables(landing_files).withColumn("columns", columns))
-        .select("folder", "table_name", "fields", F.inline("columns"))
+        .select("folder", "table_name", "fields", F.inline_outer("columns"))
+        .where(present("column_name"))
         .withColumn("value", field_at(F.col("position")))
     )
     inferred = F.when(F.count("value") == 0, "empty")

@@ -11,6 +11,7 @@ from tallystar.deliveries.refresh import delivery_folder_refresh
 from tallystar.session import temporary_settings
 from tallystar.sinks.exports import BI_TABLE_NAMES, export_csv
 from tallystar.sources.csv_files import read_csv, read_csv_as, scan_csv_dir, scan_object_store
+from tallystar.sources.landing import LINES_PER_CHUNK
 from tallystar.sources.schemas import SALES, MissingInputError
 from tests.comparison import assert_same_rows
 from tests.tables import frame, values, write_inputs
@@ -104,6 +105,13 @@ def test_rejected_lines_are_quarantined_with_their_number_and_text(spark, tmp_pa
     )
 
 
+def test_lines_keep_their_numbers_across_the_chunks_of_a_large_file(spark, tmp_path):
+    numbers = range(2, 2 * LINES_PER_CHUNK + 2)
+    text = "\n".join(["quantity", *map(str, numbers)])
+    records = csv_sales_ingest(spark, landed(tmp_path, {"a/sales.csv": text}))
+    assert sorted(values(records, "line_no", "quantity")) == list(zip(numbers, numbers))
+
+
 def test_each_delivery_is_built_from_its_own_files(spark, tmp_path, caplog):
     products = "product_id,product_name,category,cost_price,list_price"
     texts = {
