@@ -19,6 +19,7 @@ from tallystar.operators.star import (
     build_fact,
 )
 from tallystar.operators.summaries import BY_PRODUCT, BY_REGION, BY_REP, Summary
+from tallystar.session import FACT_WRITE_SETTINGS, temporary_settings
 from tallystar.sinks.tables import write_table
 from tallystar.sources.extracts import EXTRACT_TIME, read_sources, read_table
 
@@ -43,7 +44,8 @@ def fact_orders(
 ) -> DataFrame:
     """Every sale with its customer, product, money, margin, discount flag and calendar fields."""
     orders = build_fact(**read_sources(spark, data_dir), options=options)
-    return write_table(orders, output_dir, "fact_orders")
+    with temporary_settings(spark, FACT_WRITE_SETTINGS):
+        return write_table(orders, output_dir, "fact_orders")
 
 
 def fact_orders_with_options(

@@ -78,7 +78,8 @@ def _best_slices(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """For each quarter, the slice that most outran the rest in the direction of the change."""
     # Each cell counts for every slice that it is in: each of its values is either fixed or open.
     for name in dimensions:
-        cells = cells.withColumn(name, F.explode(F.array_distinct(F.array(F.lit(None), name))))
+        either = F.when(present(name), F.array(F.lit(None), name))
+        cells = cells.withColumn(name, F.explode_outer(either))
     before, now, fixed = F.col("previous_cents"), F.col("cents"), F.col("fixed")
     trend = F.struct(
         F.signum(now - before).alias("direction"),

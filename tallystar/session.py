@@ -20,8 +20,6 @@ SESSION_SETTINGS = {
     # By default a partition must be five times the median, which a hot third may just miss.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Checkpoints are written with this serializer, and removed once nothing refers to them.
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a longer method, and a stage over the wide fact can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -31,6 +29,14 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Sales are shuffled narrow and then written four times as wide, so while the fact is written a
+# hot partition is a long task well before its bytes would mark it as skewed.
+FACT_WRITE_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
