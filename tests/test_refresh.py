@@ -89,6 +89,22 @@ def test_an_unreadable_source_fails_before_the_first_write(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_an_empty_or_inconsistent_csv_source_fails_before_the_first_write(spark, tmp_path, caplog):
+    raw = tmp_path / "raw"
+    settings = RefreshSettings(str(tmp_path / "out"), folder=str(raw))
+    write_source(raw, "customers", [customer()])
+    write_source(raw / "sales.csv", "first", [sale()])
+    write_source(raw / "sales.csv", "second", [dict(reversed(sale().items()))])
+    (raw / "products.csv").touch()
+    with pytest.raises(MissingInputError, match="products lacks product_id"):
+        run_refresh(spark, settings)
+
+    write_source(raw, "products", [product()])
+    assert run_scheduled_refresh(spark, lambda: settings) is None
+    assert "sales.csv" in caplog.text
+    assert not (tmp_path / "out").exists()
+
+
 def test_catalog_tables_are_read_under_their_last_name_and_keep_empty_text(spark, tmp_path):
     spark.sql(f"CREATE DATABASE erp LOCATION '{tmp_path}'")
     frame(spark, SALES, [sale(region="")]).write.saveAsTable("erp.sales")
