@@ -11,12 +11,16 @@ from tallystar.operators.joins import splittable
 from tallystar.sinks.tables import write_table
 from tallystar.workspace import output_folder
 
+# Callers mostly link to the least id, and such stars vanish at once if the least id leads.
+_PASSES_BY_ID = 3
+
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each node, the one among itself and its neighbours that draws the lowest number."""
 
     def draw(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("number"), F.col(name).alias("holder"))
+        number = F.lit(0) if seed < _PASSES_BY_ID else F.xxhash64(F.lit(seed), name)
+        return F.struct(number.alias("number"), F.col(name).alias("holder"))
 
     lowest = F.min(F.least(draw("node"), draw("neighbour")))
     return splittable(links.groupBy("node").agg(lowest["holder"].alias("leader")), "node")
