@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -64,6 +64,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+def preferred_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """:func:`temporary_settings`, but only those for which the user has chosen no value."""
+    unchosen = {
+        key: value
+        for key, value in settings.items()
+        if spark.conf.get(key, None) in (None, SESSION_SETTINGS.get(key))
+    }
+    return temporary_settings(spark, unchosen)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that a small one leaves no core idle.
 
