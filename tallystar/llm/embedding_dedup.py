@@ -91,6 +91,7 @@ def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _link_tile(tile: pa.RecordBatch, dimensions: int, min_cosine: float) -> Columns:
     """For each linked vector, the links that this tile counts and a vector of its component."""
+    tile = tile.sort_by("vec_id")
     ids, copies, cells = tile["vec_id"].to_numpy(), tile["copies"].to_numpy(), _cells(tile)
     vectors = _unit_vectors(tile["embedding"], dimensions)
     is_resident = tile["is_resident"].to_numpy(zero_copy_only=False)

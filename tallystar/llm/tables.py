@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.columns import column
 from tallystar.operators.components import connected_components
 from tallystar.operators.joins import splittable
-from tallystar.session import temporary_settings
+from tallystar.session import preferred_settings
 from tallystar.sinks.tables import write_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -26,7 +26,7 @@ def store(rows: DataFrame, name: str) -> DataFrame:
 
     A lost executor then costs no earlier work, and the shuffle files behind the table are freed.
     """
-    with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with preferred_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return write_table(rows, None, name)
 
 
