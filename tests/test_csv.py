@@ -1,16 +1,19 @@
 """CSV sources and exports. The broken files in here are made up for the tests."""
 
 import csv
+from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallystar.deliveries.ingest import csv_sales_ingest
 from tallystar.deliveries.refresh import delivery_folder_refresh
 from tallystar.session import temporary_settings
-from tallystar.sinks.exports import BI_TABLE_NAMES, export_csv
-from tallystar.sources.csv_files import read_csv, read_csv_as, scan_csv_dir, scan_object_store
+from tallystar.sinks.exports import BI_TABLE_NAMES, export_csv, read_export
+from tallystar.sources.csv_files import judge_records, read_csv, scan_csv_dir, scan_object_store
 from tallystar.sources.landing import LINES_PER_CHUNK
 from tallystar.sources.schemas import SALES, MissingInputError
 from tests.comparison import assert_same_rows
@@ -19,12 +22,27 @@ from tests.tables import frame, values, write_inputs
 ONE_LINE_TEXTS = [" x ", "#c", '"', '""', 'a"b', "\\", '\\"', "a,b", '",', "NULL", "\t", "😀\u2028"]
 BROKEN_TEXTS = ["a\nb", "a\r\nb", "a\rb", "\n", "x\n\n\ny", 'x"\n"y', '"\n', ",\n,"]
 SALES_HEADER = ",".join(SALES.names)
+NUMBERED = StructType().add("n", "long")
+
+
+@pytest.fixture(params=["60", "128m"], ids=["split", "whole"])
+def session(request, spread_spark):
+    """A session in which a small file is split like a large one, and one in which it is not."""
+    with temporary_settings(spread_spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield spread_spark
+
+
+def source(tmp_path, text: str) -> str:
+    (tmp_path / "source.csv").write_bytes(text.encode())
+    return str(tmp_path / "source.csv")
 
 
 def test_all_text_but_the_empty_one_survives_a_round_trip(spark, tmp_path):
     rows = [(text, text) for text in ONE_LINE_TEXTS + BROKEN_TEXTS]
-    export_csv(frame(spark, "a string, b string", [*rows, ("", None)]), str(tmp_path))
-    assert_same_rows(values(read_csv(spark, str(tmp_path))), [*rows, (None, None)])
+    table = frame(spark, "a string, b string", [*rows, ("", None)])
+    export_csv(table, str(tmp_path))
+    for read in (read_csv, read_export):
+        assert_same_rows(values(read(spark, str(tmp_path), table.schema)), [*rows, (None, None)])
 
 
 def test_numbers_and_days_are_written_plainly_and_without_loss(spark, tmp_path):
@@ -54,23 +72,61 @@ def test_one_large_file_is_read_by_many_tasks(spread_spark, tmp_path, texts, lin
         csv.writer(file, lineterminator=line_end).writerows([("a", "n", "b"), (), *rows])
     schema = StructType.fromDDL("a string, n int, b string")
     with temporary_settings(spread_spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        table = read_csv_as(spread_spark, str(tmp_path / "large.csv"), schema, whole_file_bytes=500)
+        table = read_csv(spread_spark, str(tmp_path / "large.csv"), schema)
         assert table.rdd.getNumPartitions() > 1
         assert_same_rows(values(table), rows)
 
 
-def test_a_stray_quote_in_a_large_file_swallows_no_lines(spark, tmp_path):
-    (tmp_path / "large.csv").write_text('a,n\n5" disk,1\nplain,2\n3" disk,3\n')
-    schema = StructType.fromDDL("a string, n int")
-    table = read_csv_as(spark, str(tmp_path / "large.csv"), schema, whole_file_bytes=1)
-    assert values(table) == [('5" disk', 1), ("plain", 2), ('3" disk', 3)]
+@pytest.mark.parametrize("broken", ["", '4,"two\r\n\n 9,lines"\r\n'], ids=["unbroken", "broken"])
+@pytest.mark.parametrize(("first", "second"), [("\r\n", "\n"), ("\n", "\r\n")])
+def test_line_ends_may_be_mixed_at_every_size(session, tmp_path, first, second, broken):
+    text = f'n,rep{first}1,Ann{second}   {first}2,"Bo, b"{second}{second}{broken}3,Cy{first}' * 3
+    expected = [(1, "Ann"), (2, "Bo, b"), (3, "Cy")] + [(4, "two\r\n\n 9,lines")] * bool(broken)
+    assert_same_rows(values(read_csv(session, source(tmp_path, text), NUMBERED)), expected * 3)
+
+
+@pytest.mark.parametrize("last", [("end", 4), ("two\nlines", 4)])
+def test_a_stray_quote_in_a_large_file_swallows_no_lines(spread_spark, tmp_path, last):
+    path = source(tmp_path, "a,n\n" + f'5" disk,1\nplain,2\ndisk 3",3\n"{last[0]}",4\n' * 20)
+    scaled_down = {"spark.sql.files.maxPartitionBytes": "30", "spark.sql.shuffle.partitions": "16"}
+    with temporary_settings(spread_spark, scaled_down):
+        found = values(read_csv(spread_spark, path, NUMBERED), "a", "n", F.spark_partition_id())
+    expected = [('5" disk', 1), ("plain", 2), ('disk 3"', 3), last] * 20
+    assert_same_rows([row[:2] for row in found], expected)
+    assert max(Counter(row[2] for row in found).values()) < len(found) / 4
+
+
+def test_each_bad_record_is_reported_and_takes_no_other_with_it(session, tmp_path):
+    bad = {
+        "1,12,50": "too many fields",
+        "2,x,": "too many fields",
+        "2.5,x": "n is not a bigint",
+        '3,"x"y': "broken quoting",
+        '4,"never closed': "broken quoting",
+    }
+    sound = [f"{number},x" for number in range(40)] + ["N/A,x", "7"]
+    judged = judge_records(session, source(tmp_path, "\n".join(["n,a", *bad, *sound])), NUMBERED)
+    assert dict(values(judged, "record", "problem")) == bad | dict.fromkeys(sound)
+
+
+def test_no_record_gathers_the_rest_of_a_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallystar.sources.csv_records.MAX_RECORD_LINES", 5)
+    path = source(tmp_path, 'n,a\n1,"open\n' + "2,x\n" * 9 + '3,disk 5"\n')
+    problems = Counter(values(judge_records(spark, path, NUMBERED), "problem"))
+    assert problems == {(None,): 10, ("broken quoting",): 1}
+
+
+def test_a_bad_record_fails_even_a_job_that_skips_its_column(spark, tmp_path):
+    table = read_csv(spark, source(tmp_path, "n,a\n1,x\ntwo,y\n"), NUMBERED)
+    with pytest.raises(SparkRuntimeException, match="n is not a bigint in .*source.csv: two,y"):
+        table.select("a").count()
 
 
 def test_sources_are_found_by_file_name_and_read_by_header(spark, tmp_path):
     (tmp_path / "old").mkdir()
     for name in ("old/products.csv", "CUSTOMERS.CSV", "notes.txt", "plan.2026.csv"):
         (tmp_path / name).write_text("a\n1\n")
-    (tmp_path / "sales.csv").write_text("\ufeffquantity,note,order_id\r\n2.0,007,O1\r\ntwo,,O2\r\n")
+    (tmp_path / "sales.csv").write_text("\ufeffquantity,note,order_id\r\n2.0,007,O1\r\nN/A,,O2\r\n")
     tables = scan_csv_dir(spark, str(tmp_path))
     assert sorted(tables) == ["plan.2026", "sales"]
     assert values(tables["sales"], "order_id", "quantity", "note") == [
@@ -128,3 +184,21 @@ def test_each_delivery_is_built_from_its_own_files(spark, tmp_path, caplog):
     assert {path.name for path in tmp_path.iterdir()} >= {*BI_TABLE_NAMES, "skipped_folders"}
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert values(quarantine) == [("retired/products.csv", 3, "bad_number", "P2,,,x")]
+
+
+def test_totals_that_overflow_in_one_delivery_stop_no_other(spark, tmp_path, caplog):
+    huge, texts = "9" * 18, {}
+    for folder, quantity, price in (("huge", huge, huge), ("plain", "2", "10")):
+        line = f"\nO1,C1,P1,2025-05-01,{quantity},{price},0,Bay,Rep"
+        texts[f"{folder}/sales.csv"] = SALES_HEADER + line * 10
+        texts[f"{folder}/customers.csv"] = "customer_id,join_date"
+        texts[f"{folder}/products.csv"] = (
+            "product_id,product_name,category,cost_price,list_price\nP1,Widget,Tools,4,10"
+        )
+    summary = delivery_folder_refresh(spark, landed(tmp_path, texts), str(tmp_path))
+    assert_same_rows(values(summary, "folder", "total_revenue"), [("huge", 1e37), ("plain", 200.0)])
+    by_product = spark.read.parquet(str(tmp_path / "summary_by_product"))
+    assert dict(values(by_product, "folder", "units_sold")) == {"huge": None, "plain": 20}
+    oversized = spark.read.parquet(str(tmp_path / "oversized_totals"))
+    assert values(oversized) == [("huge", "Widget", "Tools")]
+    assert "too large, first in huge" in caplog.text
