@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallystar.deliveries.inventory import check_inputs
 from tallystar.operators.cleaning import passes_active_filter
 from tallystar.operators.star import StarOptions, build_star
-from tallystar.operators.summaries import SUMMARIES
+from tallystar.operators.summaries import BY_PRODUCT, SUMMARIES, UNITS_SOLD, Summary
 from tallystar.session import run_together
 from tallystar.sinks.tables import write_table, write_tables
 from tallystar.sources.extracts import EXTRACT_TIME, read_table
@@ -52,6 +52,18 @@ def _parse(landing_files: DataFrame, skipped: DataFrame, table: str) -> DataFram
     return materialize(typed_lines(flagged, SOURCE_SCHEMAS[table]))
 
 
+def parse_deliveries(landing_files: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """The judged lines of the sales, customers and products of all complete folders.
+
+    What is left out goes to the tables ``skipped_folders`` and ``quarantine``.
+    """
+    skipped = _log_skipped(landing_files, output_dir)
+    parses = [partial(_parse, landing_files, skipped, table) for table in SOURCE_SCHEMAS]
+    lines = run_together(landing_files.sparkSession, parses)
+    write_table(reduce(DataFrame.union, map(rejected_lines, lines)), output_dir, "quarantine")
+    return dict(zip(SOURCE_SCHEMAS, lines))
+
+
 def _source_rows(lines: DataFrame, table: str, options: StarOptions) -> DataFrame:
     """The accepted rows. The active filter works file by file, as only some have the flag."""
     kept = ~F.col("has_flag") | passes_active_filter(lines, options.drop_inactive_products)
@@ -59,28 +71,44 @@ def _source_rows(lines: DataFrame, table: str, options: StarOptions) -> DataFram
     return accepted.select(*BY_FOLDER, *SOURCE_SCHEMAS[table].names)
 
 
+def _per_folder(summary: Summary) -> Summary:
+    """The summary of each folder. Units that do not fit a bigint are null and stop no other."""
+    lenient = replace(UNITS_SOLD, finish=lambda units: units.try_cast("bigint"))
+    measures = tuple(lenient if each is UNITS_SOLD else each for each in summary.measures)
+    return replace(summary, measures=measures).within(BY_FOLDER)
+
+
+def _log_oversized(by_product: DataFrame, output_dir: str) -> None:
+    """Store which folders' products lack their units, and log how many do."""
+    groups = by_product.where(F.col(UNITS_SOLD.name).isNull()).select(*BY_FOLDER, *BY_PRODUCT.keys)
+    oversized = write_table(groups, output_dir, "oversized_totals")
+    count, first = oversized.agg(F.count("*"), F.min("folder")).first()
+    if count:
+        message = "%d totals of units are too large, first in %s; all are in %s/oversized_totals"
+        log.warning(message, count, first, output_dir)
+
+
 def refresh_deliveries(
     landing_files: DataFrame, output_dir: str, options: StarOptions
 ) -> dict[str, DataFrame]:
     """Overwrite the six outputs of all complete folders, and return the stored tables by name.
 
-    Beside them go ``skipped_folders`` and a ``quarantine`` of the lines that were left out.
+    Beside them go ``skipped_folders``, a ``quarantine`` of the lines that were left out, and
+    ``oversized_totals``, the products whose units were too many to store.
     """
-    skipped = _log_skipped(landing_files, output_dir)
-    parses = [partial(_parse, landing_files, skipped, table) for table in SOURCE_SCHEMAS]
-    lines = dict(zip(SOURCE_SCHEMAS, run_together(landing_files.sparkSession, parses)))
+    lines = parse_deliveries(landing_files, output_dir)
     sources = {table: _source_rows(rows, table, options) for table, rows in lines.items()}
     star = build_star(sources, replace(options, drop_inactive_products=False), BY_FOLDER)
 
     tables = {name: rows for name, rows in star.items() if name not in SUMMARIES}
-    tables["quarantine"] = reduce(DataFrame.union, map(rejected_lines, lines.values()))
     stored = write_tables(tables, output_dir)
-    per_folder = [summary.within(BY_FOLDER) for summary in SUMMARIES.values()]
     summaries = {
         summary.name: summary.of(stored["fact_orders"]).orderBy(*summary.keys)
-        for summary in per_folder
+        for summary in map(_per_folder, SUMMARIES.values())
     }
-    return {**stored, **write_tables(summaries, output_dir), "skipped_folders": skipped}
+    stored |= write_tables(summaries, output_dir)
+    _log_oversized(stored[BY_PRODUCT.name], output_dir)
+    return stored
 
 
 def delivery_folder_refresh(

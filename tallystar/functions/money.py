@@ -16,6 +16,7 @@ from tallystar.functions.columns import ColumnOrName, column
 # A single amount keeps ten digits free, so that a total cannot overflow.
 AMOUNT_TYPE = "decimal(28,0)"
 TOTAL_TYPE = "decimal(38,0)"
+_TOO_MANY_PARTS = 1e28
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -32,19 +33,27 @@ def round_to_cents(amount: ColumnOrName) -> Column:
     return finite(F.rint(column(amount) * 100)) / 100
 
 
-def whole_units(value: ColumnOrName, per_one: int) -> Column:
-    """A double as a whole count of ``1 / per_one`` parts.
+def exact_units(value: ColumnOrName, per_one: int) -> Column:
+    """A double as a whole count of ``1 / per_one`` parts; null from 10**28 parts on.
 
-    Beyond the range of bigint it counts as its decimal text, and from 10**28 parts on as missing.
+    Beyond the range of bigint it counts as its decimal text.
     """
     parts = F.rint(column(value) * per_one)
     # Going through bigint spares nearly every value the slow conversion from double to decimal.
     return F.coalesce(parts.try_cast("bigint").cast(AMOUNT_TYPE), parts.try_cast(AMOUNT_TYPE))
 
 
+def oversized(value: ColumnOrName, per_one: int) -> Column:
+    """A finite double that is too large for :func:`exact_units`; null for any other."""
+    size = F.abs(column(value))
+    return F.when((size * per_one >= _TOO_MANY_PARTS) & (size < math.inf), column(value))
+
+
 def cents(amount: ColumnOrName) -> Column:
-    """An amount as exact whole cents."""
-    return whole_units(amount, 100)
+    """An amount as exact whole cents. One of 10**26 or more fails the job, which names it."""
+    too_large = oversized(amount, 100)
+    message = F.format_string("the amount %s is too large to be counted in cents", too_large)
+    return F.when(too_large.isNull(), exact_units(amount, 100)).otherwise(F.raise_error(message))
 
 
 def from_cents(whole_cents: ColumnOrName) -> Column:
@@ -63,8 +72,8 @@ def total_cents(amount: ColumnOrName) -> Column:
 
 
 def total_money(amount: ColumnOrName) -> Column:
-    """Aggregate: the exact sum of amounts, as an amount."""
-    return from_cents(total_cents(amount))
+    """Aggregate: the exact sum of amounts. Those too large to have cents are added as doubles."""
+    return from_cents(total(exact_units(amount, 100))) + total(oversized(amount, 100))
 
 
 def divide_half_even(dividend: Column, divisor: Column) -> Column:

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from tallystar.functions.columns import present
 from tallystar.functions.money import (
     TOTAL_TYPE,
-    cents,
     divide_half_even,
+    exact_units,
     from_cents,
+    oversized,
+    ratio,
     total,
-    whole_units,
 )
 from tallystar.workspace import materialize
 
@@ -46,23 +47,35 @@ def _count(name: str, source: str) -> Measure:
 
 
 def _sum(name: str, source: str) -> Measure:
-    return Measure(name, source, {f"{source}_sum": F.col}, lambda summed: summed)
+    """A sum of whole numbers. One that does not fit a bigint fails the job, which names it."""
+
+    def finish(summed: Column) -> Column:
+        message = F.concat(F.lit(f"{name} is too large: "), summed)
+        return F.coalesce(summed.try_cast("bigint"), F.raise_error(message))
+
+    parts = {f"{source}_sum": lambda value: F.col(value).cast(TOTAL_TYPE)}
+    return Measure(name, source, parts, finish)
+
+
+def _decimal_parts(source: str, places: int) -> dict[str, Callable[[str], Column]]:
+    """A value as a whole number of its last place or, if it is too large for that, as it is."""
+    return {
+        f"{source}_sum": lambda value: exact_units(value, 10**places).cast(TOTAL_TYPE),
+        f"{source}_oversized": lambda value: oversized(value, 10**places),
+    }
 
 
 def _money(name: str, source: str) -> Measure:
-    parts = {f"{source}_cents": lambda value: cents(value).cast(TOTAL_TYPE)}
-    return Measure(name, source, parts, from_cents)
+    parts = _decimal_parts(source, places=2)
+    return Measure(name, source, parts, lambda summed, rest: from_cents(summed) + rest)
 
 
 def _mean(name: str, source: str, places: int) -> Measure:
     """The exact mean of values taken to ``places`` decimals, rounded to two."""
-    parts = {
-        f"{source}_sum": lambda value: whole_units(value, 10**places).cast(TOTAL_TYPE),
-        f"{source}_count": _counted,
-    }
+    parts = _decimal_parts(source, places) | {f"{source}_count": _counted}
 
-    def finish(summed: Column, count: Column) -> Column:
-        return from_cents(divide_half_even(summed, count * 10 ** (places - 2)))
+    def finish(summed: Column, rest: Column, count: Column) -> Column:
+        return from_cents(divide_half_even(summed, count * 10 ** (places - 2))) + ratio(rest, count)
 
     return Measure(name, source, parts, finish)
 
@@ -142,14 +155,32 @@ def build_summaries(fact: DataFrame, within: Sequence[str] = ()) -> dict[str, Da
     return {name: summary.within(within).of(fact) for name, summary in SUMMARIES.items()}
 
 
-def summarise_in_one_pass(fact: DataFrame, *measures: Measure) -> dict[str, DataFrame]:
-    """The groups of all three summaries with the given measures, reading the fact only once."""
-    key_sets = [summary.keys for summary in SUMMARIES.values()]
-    finest = Summary("finest", tuple(sorted(set().union(*key_sets))), measures)
-    sums = [total(part).alias(part) for part in finest.part_names]
-    groups = materialize(finest.line_parts(fact).groupingSets(key_sets, *finest.keys).agg(*sums))
-    # No summary's keys are all among another's, so its groups are those in which they are filled.
-    return {
-        name: replace(summary, measures=measures).finish(groups.where(present(*summary.keys)))
-        for name, summary in SUMMARIES.items()
-    }
+class OnePassSummaries:
+    """All three summaries from a single reading of the fact.
+
+    Each has its own measures, unless ``measures`` names those that all of them are to have.
+    """
+
+    def __init__(self, fact: DataFrame, measures: tuple[Measure, ...] | None = None):
+        self._summaries = [
+            summary if measures is None else replace(summary, measures=measures)
+            for summary in SUMMARIES.values()
+        ]
+        key_sets = [summary.keys for summary in self._summaries]
+        needed = {each.name: each for summary in self._summaries for each in summary.measures}
+        finest = Summary("finest", tuple(sorted(set().union(*key_sets))), tuple(needed.values()))
+        sums = [total(part).alias(part) for part in finest.part_names]
+        grouped = finest.line_parts(fact).groupingSets(key_sets, *finest.keys)
+        self._groups = materialize(grouped.agg(*sums))
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The summaries by name."""
+        # No summary's keys are all among another's, so its groups are those that fill them.
+        return {
+            summary.name: summary.finish(self._groups.where(present(*summary.keys)))
+            for summary in self._summaries
+        }
+
+    def line_count(self) -> int:
+        """The rows of the fact. With the null keys, each is in one group of every summary."""
+        return self._groups.agg(total(LINES)).first()[0] // len(self._summaries)

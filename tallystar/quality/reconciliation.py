@@ -13,7 +13,7 @@ from tallystar.functions.measures import is_active, line_revenue
 from tallystar.functions.money import cents, from_cents, total, total_cents, total_money
 from tallystar.functions.text import ascii_upper
 from tallystar.operators.star import build_fact
-from tallystar.operators.summaries import SUMMARIES, TOTAL_REVENUE, summarise_in_one_pass
+from tallystar.operators.summaries import SUMMARIES, TOTAL_REVENUE, OnePassSummaries
 from tallystar.sources.extracts import read_sources
 from tallystar.workspace import materialize
 
@@ -130,4 +130,4 @@ def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie each summary's revenue to the raw sales, and fail if one does not add up."""
     sources = read_sources(spark, data_dir)
     fact = build_fact(**sources)
-    return reconcile(sources["sales"], fact, summarise_in_one_pass(fact, TOTAL_REVENUE))
+    return reconcile(sources["sales"], fact, OnePassSummaries(fact, (TOTAL_REVENUE,)).tables())
