@@ -28,28 +28,44 @@ MONTH_NAMES = (
     "December",
 )
 
-# The fields a date format may use, from year to second, with the digits each accepts.
-_FIELD_DIGITS = {
-    "yyyy": "(?!0000)[0-9]{4}",
-    "MM": "[0-9]{2}",
-    "dd": "[0-9]{2}",
-    "HH": "(?:[01][0-9]|2[0-3])",
-    "mm": "[0-5][0-9]",
-    "ss": "[0-5][0-9]",
+# The letters a date format may use, longest first: the part they spell and the text they accept.
+_SPELLINGS = {
+    "yyyy": ("year", "(?!0000)[0-9]{4}"),
+    "MMMM": ("month", "|".join(MONTH_NAMES)),
+    "MMM": ("month", "|".join(name[:3] for name in MONTH_NAMES)),
+    "MM": ("month", "[0-9]{2}"),
+    "M": ("month", "[0-9]{1,2}"),
+    "dd": ("day", "[0-9]{2}"),
+    "d": ("day", "[0-9]{1,2}"),
+    "HH": ("hour", "[01][0-9]|2[0-3]"),
+    "H": ("hour", "[01]?[0-9]|2[0-3]"),
+    "mm": ("minute", "[0-5][0-9]"),
+    **{f"ss.{'S' * n}": ("second", rf"[0-5][0-9]\.[0-9]{{{n}}}") for n in range(6, 0, -1)},
+    "ss": ("second", "[0-5][0-9]"),
 }
+_PARTS = ("year", "month", "day", "hour", "minute", "second")
 
 
-def _shape(date_format: str) -> str:
-    """The regular expression for texts that have exactly the format's digits and separators."""
-    pieces = re.split(f"({'|'.join(_FIELD_DIGITS)})", date_format)
-    separators, fields = "".join(pieces[::2]), pieces[1::2]
-    names_a_day = {"yyyy", "MM", "dd"} <= set(fields) and len(set(fields)) == len(fields)
-    if not names_a_day or re.search("[A-SU-Za-z']", separators):
+def _pieces(date_format: str) -> list[str]:
+    """The format's separators and letter groups, in turn."""
+    pieces = re.split(f"({'|'.join(map(re.escape, _SPELLINGS))})", date_format)
+    parts = [_SPELLINGS[letters][0] for letters in pieces[1::2]]
+    names_a_day = set(_PARTS[:3]) <= set(parts) and len(set(parts)) == len(parts)
+    if not names_a_day or re.search("[A-SU-Za-z']", "".join(pieces[::2])):
         raise ValueError(
-            f"unsupported date format {date_format!r}: use yyyy, MM and dd once each, "
-            "optionally HH, mm and ss, and punctuation, spaces or T between them"
+            f"unsupported date format {date_format!r}: use yyyy, one of M to MMMM, and d or dd; "
+            "optionally H or HH, mm and ss or ss.SSS; and punctuation, spaces or T between them"
         )
-    return r"\A" + "".join(_FIELD_DIGITS.get(piece, re.escape(piece)) for piece in pieces) + r"\z"
+    return pieces
+
+
+def _shape(date_format: str) -> str:
+    """The regular expression for texts that fit the format exactly, with a group for each part."""
+    patterns = [
+        f"({_SPELLINGS[piece][1]})" if piece in _SPELLINGS else re.escape(piece)
+        for piece in _pieces(date_format)
+    ]
+    return r"\A" + "".join(patterns) + r"\z"
 
 
 def valid_date(text: ColumnOrName) -> Column:
@@ -63,14 +79,13 @@ def parse_timestamp(text: ColumnOrName, date_format: str = ISO_DATE) -> Column:
     text = column(text)
     if date_format == ISO_DATE:
         return valid_date(text).cast("timestamp_ntz")
-
-    def field(name: str) -> Column:
-        if name not in date_format:
-            return F.lit(0)
-        return F.substring(text, date_format.index(name) + 1, len(name)).try_cast("int")
-
-    fits = text.rlike(_shape(date_format))
-    return F.when(fits, F.try_make_timestamp_ntz(*map(field, _FIELD_DIGITS)))
+    shape, parts = _shape(date_format), dict.fromkeys(_PARTS, F.lit(0))
+    for group, letters in enumerate(_pieces(date_format)[1::2], 1):
+        part, spelt = _SPELLINGS[letters][0], F.regexp_extract(text, shape, group)
+        if letters.startswith("MMM"):
+            spelt = F.find_in_set(spelt.substr(1, 3), F.lit(_SPELLINGS["MMM"][1].replace("|", ",")))
+        parts[part] = spelt.try_cast("decimal(8,6)" if part == "second" else "int")
+    return F.when(text.rlike(shape), F.try_make_timestamp_ntz(*parts.values()))
 
 
 def moment(value: datetime) -> Column:

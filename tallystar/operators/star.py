@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ from tallystar.operators.summaries import build_summaries
 from tallystar.sources.schemas import require_sources
 
 DATE_COLUMNS = ("order_date", "join_date", "launch_date")
+MONTH_COLUMNS = ("order_year", "order_month")
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,7 @@ class StarOptions:
     Attributes:
         date_columns: Columns to parse as dates, in whichever table has them.
         date_formats: Formats to try, in order; text that fits none becomes null.
+        column_formats: For single date columns, the formats to try instead.
         drop_inactive_products: Leave inactive products out of the dimension and the join. Their
             sales stay in the fact, without product fields, cost or profit.
         discount_threshold: Discounts above this fraction are flagged.
@@ -40,10 +42,13 @@ class StarOptions:
     discount_threshold: float = HIGH_DISCOUNT
     match_null_keys: bool = False
     as_of: datetime | None = None
+    column_formats: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not ({"order_date", "join_date"} <= set(self.date_columns) and self.date_formats):
             raise ValueError("the calendar fields and tenure need order_date and join_date parsed")
+        if unknown := self.column_formats.keys() - set(self.date_columns):
+            raise ValueError(f"formats are given for {', '.join(unknown)}, not among date_columns")
 
 
 DEFAULT_OPTIONS = StarOptions()
@@ -51,6 +56,8 @@ DEFAULT_OPTIONS = StarOptions()
 
 def clean(rows: DataFrame, options: StarOptions = DEFAULT_OPTIONS) -> DataFrame:
     """A source table with its dates parsed and its non-finite numbers null."""
+    for name, formats in options.column_formats.items():
+        rows = parse_dates(rows, [name], formats)
     return parse_dates(null_non_finite(rows), options.date_columns, options.date_formats)
 
 

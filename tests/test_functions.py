@@ -6,10 +6,12 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import month_name, parse_timestamp, period, valid_date
 from tallystar.functions.money import divide_half_even, round_to_cents, total_cents, total_money
+from tallystar.operators.summaries import BY_REGION
 from tests.tables import frame, values
 
 
@@ -35,6 +37,23 @@ def test_totals_are_exact_beyond_doubles_and_bigints(spark):
     assert found["none"] == (0, 0.0)
 
 
+def test_an_amount_too_large_for_cents_is_added_or_named(spark):
+    rows = frame(spark, "amount double", [(3e25,), (1e27,), (math.inf,)])
+    assert values(rows, total_money("amount")) == [(pytest.approx(1.03e27),)]
+    with pytest.raises(SparkRuntimeException, match="1.0E27 is too large"):
+        values(rows, total_cents("amount"))
+
+
+def test_summaries_count_amounts_of_any_size(spark):
+    schema = (
+        "region string, order_year int, order_quarter int, order_id string, revenue double,"
+        " gross_profit double, discount double"
+    )
+    lines = [("Bay", 2025, 1, "O1", 100.0, 1.0, 0.0), ("Bay", 2025, 1, "O2", 1e27, -1e300, 1e30)]
+    summary = BY_REGION.of(frame(spark, schema, lines))
+    assert values(summary) == [("Bay", 2025, 1, 2, 1e27, -1e300, 5e29)]
+
+
 def test_division_rounds_only_true_halves_to_even(spark):
     pairs = [(n, d) for n in range(-12, 13) for d in (1, 2, 3, 4)]
     pairs += [(5 * 10**17 + off, 10**18) for off in (-1, 0, 1)]
@@ -59,6 +78,18 @@ def test_only_real_days_in_exact_iso_form_are_valid(spark):
         ("yyyyMMdd", "20240631", None),
         ("yyyy-MM-ddTHH:mm", "2025-03-09T00:30", datetime(2025, 3, 9, 0, 30)),
         ("yyyy-MM-dd HH:mm:ss", "2024-06-14 23:59:60", None),
+        ("M/d/yyyy", "1/5/2024", datetime(2024, 1, 5)),
+        ("M/d/yyyy", "06/14/2024", datetime(2024, 6, 14)),
+        ("M/d/yyyy", "13/1/2024", None),
+        ("dd-MMM-yyyy", "05-Dec-0001", datetime(1, 12, 5)),
+        ("dd-MMM-yyyy", "05-JAN-2024", None),
+        ("d MMMM yyyy", "9 March 2025", datetime(2025, 3, 9)),
+        (
+            "yyyy-MM-dd HH:mm:ss.SSS",
+            "2024-01-05 08:30:15.250",
+            datetime(2024, 1, 5, 8, 30, 15, 250_000),
+        ),
+        ("yyyy-MM-dd HH:mm:ss.SSS", "2024-01-05 08:30:15", None),
     ],
 )
 def test_explicit_formats(spark, date_format, text, expected):
@@ -66,7 +97,7 @@ def test_explicit_formats(spark, date_format, text, expected):
     assert values(rows, parse_timestamp("text", date_format)) == [(expected,)]
 
 
-@pytest.mark.parametrize("date_format", ["MM/dd/yy", "dd MMM yyyy", "yyyy-MM", "yyyy-MM-dd-dd"])
+@pytest.mark.parametrize("date_format", ["MM/dd/yy", "EEE dd MMM yyyy", "yyyy-MM", "yyyy-MM-dd-dd"])
 def test_unsupported_formats_are_refused(spark, date_format):
     with pytest.raises(ValueError, match="unsupported date format"):
         parse_timestamp("text", date_format)
