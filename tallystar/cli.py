@@ -58,15 +58,17 @@ def _parsed_like(default: object, text: str) -> object:
         return tuple(_parsed_like(default[0], item) for item in text.split(","))
     if isinstance(default, date):
         return type(default).fromisoformat(text)
+    if isinstance(default, bool):
+        return {"true": True, "false": False}[text.lower()]
     return text
 
 
 def _job_arguments(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
-    """Keyword arguments from ``name=value`` texts, for the job's dates and lists."""
+    """Keyword arguments from ``name=value`` texts, for the job's dates, lists and flags."""
     defaults = {
         name: parameter.default
         for name, parameter in inspect.signature(job).parameters.items()
-        if isinstance(parameter.default, date | tuple)
+        if isinstance(parameter.default, date | tuple | bool)
     }
     texts = _assignments(assignments)
     if not texts.keys() <= defaults.keys():

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,17 @@ class StoragePath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    @contextmanager
+    def new_folder(self, prefix: str) -> Iterator[StoragePath]:
+        """Make a folder of a unique name in this one, and take it away if the block fails."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder._files.mkdirs(folder._path)
+        try:
+            yield folder
+        except Exception:
+            folder._files.delete(folder._path, True)
+            raise
+
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystar.operators.cleaning import passes_active_filter
 from tallystar.operators.star import (
     DEFAULT_OPTIONS,
+    MONTH_COLUMNS,
     StarOptions,
     build_dim_customers,
     build_dim_products,
     build_fact,
 )
 from tallystar.operators.summaries import BY_PRODUCT, BY_REGION, BY_REP, Summary
-from tallystar.session import FACT_WRITE_SETTINGS, temporary_settings
-from tallystar.sinks.tables import write_table
+from tallystar.session import FACT_WRITE_SETTINGS, preferred_settings
+from tallystar.sinks.tables import write_gathered, write_table
 from tallystar.sources.extracts import EXTRACT_TIME, read_sources, read_table
 
 log = logging.getLogger(__name__)
@@ -41,11 +42,15 @@ def fact_orders(
     data_dir: str,
     output_dir: str | None = None,
     options: StarOptions = DEFAULT_OPTIONS,
+    by_month: bool = False,
 ) -> DataFrame:
-    """Every sale with its customer, product, money, margin, discount flag and calendar fields."""
+    """Every sale with its customer, product, money, margin, discount flag and calendar fields.
+
+    With ``by_month`` it is stored in a folder per year and month, which a filter on those skips.
+    """
     orders = build_fact(**read_sources(spark, data_dir), options=options)
-    with temporary_settings(spark, FACT_WRITE_SETTINGS):
-        return write_table(orders, output_dir, "fact_orders")
+    with preferred_settings(spark, FACT_WRITE_SETTINGS):
+        return write_gathered(orders, output_dir, "fact_orders", MONTH_COLUMNS if by_month else ())
 
 
 def fact_orders_with_options(

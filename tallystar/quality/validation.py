@@ -119,7 +119,7 @@ def sales_validation(
     """
     verdict = F.when(F.col("reasons").isNull(), "clean").otherwise("quarantine")
     judged = validate_sales(**read_sources(spark, data_dir)).withColumn("verdict", verdict)
-    stored = write_table(judged, output_dir, "validated_sales", partition_by="verdict")
+    stored = write_table(judged, output_dir, "validated_sales", partition_by=["verdict"])
     return stored.where(F.col("verdict") == "quarantine").drop("verdict")
 
 

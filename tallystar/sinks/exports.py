@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallystar.filesystem import StoragePath
 from tallystar.functions.columns import column
+from tallystar.sinks.tables import write_gathered
 from tallystar.sources.csv_files import CSV_DIALECT
 
 # The table names and column labels that existing dashboards are bound to.
@@ -22,6 +27,9 @@ BI_TABLE_NAMES = {
 }
 BI_COLUMN_LABELS = {"profit_margin_pct": "profit_margin_%", "margin_pct": "margin_%"}
 
+# The file that tells a complete, published release from the remains of a stopped run.
+PUBLISHED_MARK = "_PUBLISHED"
+
 # Each part file stays small enough for a spreadsheet, and for one task to read back.
 ROWS_PER_FILE = 1_000_000
 
@@ -70,23 +78,68 @@ def write_csv(
     return paths
 
 
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of :func:`export_csv`, whose small, regular part files need one task each."""
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, header=True, enforceSchema=False)
+    return reader.csv(path, multiLine=True, lineSep="\n", mode="FAILFAST")
+
+
+class BiRelease:
+    """The files of one run's BI tables, which no reader sees until they are published."""
+
+    def __init__(self, spark: SparkSession, folder: StoragePath):
+        self._spark, self._folder = spark, folder
+        self._layouts: dict[str, tuple[StructType, Sequence[str]]] = {}
+
+    def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write an output as Parquet, and return the stored rows."""
+        table = BI_TABLE_NAMES[name]
+        stored = write_gathered(with_bi_labels(rows), self._folder.uri, table, partition_by)
+        self._layouts[name] = stored.schema, partition_by
+        return without_bi_labels(stored)
+
+    def publish(self, database: str) -> Iterator[tuple[str, str]]:
+        """Point the catalog at the files, yielding each output's name and table as it is done."""
+        self._spark.sql(
+            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :uri",
+            args={"database": database, "uri": self._folder.uri.rpartition("/")[0]},
+        )
+        for name in filter(self._layouts.__contains__, BI_TABLE_NAMES):
+            table = f"{database}.{BI_TABLE_NAMES[name]}"
+            self._point(table, (self._folder / BI_TABLE_NAMES[name]).uri, *self._layouts[name])
+            yield name, table
+        (self._folder / PUBLISHED_MARK).create_text(database)
+
+    def _point(self, table: str, uri: str, schema: StructType, partition_by: Sequence[str]) -> None:
+        catalog, run = self._spark.catalog, partial(self._spark.sql, args={"t": table, "uri": uri})
+        is_alike = catalog.tableExists(table) and self._spark.table(table).schema == schema
+        if is_alike and not partition_by:
+            run("ALTER TABLE IDENTIFIER(:t) SET LOCATION :uri")
+            return
+        folders = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        run("DROP TABLE IF EXISTS IDENTIFIER(:t)")
+        run(f"CREATE TABLE IDENTIFIER(:t) ({schema.toDDL()}) USING parquet {folders} LOCATION :uri")
+        if partition_by:
+            catalog.recoverPartitions(table)
+
+
+@contextmanager
+def new_release(spark: SparkSession, location: str) -> Iterator[BiRelease]:
+    """A release in a folder of its own under ``location``. If the block fails, nothing is left."""
+    prefix = f"run-{datetime.now(UTC):%Y%m%dT%H%M%S}"
+    with StoragePath(spark, location).new_folder(prefix) as folder:
+        yield BiRelease(spark, folder)
+
+
 def publish_bi_tables(
     outputs: Mapping[str, DataFrame], database: str, location: str
 ) -> dict[str, str]:
     """Replace each output's table in the catalog ``database``, and return the qualified names.
 
-    The tables are Parquet under ``location``, so they outlive a session-only catalog.
+    All outputs are written before the first table changes. They are Parquet under ``location``,
+    so they outlive a session-only catalog; the files of earlier releases stay beside them.
     """
-    published = {}
-    for name, rows in outputs.items():
-        # The catalog would resolve a relative path against its own warehouse folder.
-        table, uri = BI_TABLE_NAMES[name], StoragePath(rows.sparkSession, location).uri
-        rows.sparkSession.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :uri",
-            args={"database": database, "uri": uri},
-        )
-        published[name] = f"{database}.{table}"
-        with_bi_labels(rows).write.saveAsTable(
-            published[name], format="parquet", mode="overwrite", path=f"{uri}/{table}"
-        )
-    return published
+    with new_release(next(iter(outputs.values())).sparkSession, location) as release:
+        for name, rows in outputs.items():
+            release.store(name, rows)
+    return dict(release.publish(database))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallystar.functions.columns import column
 from tallystar.session import run_together
 from tallystar.workspace import output_folder
 
@@ -16,13 +17,22 @@ _BATCH = "batch_id"
 
 
 def write_table(
-    rows: DataFrame, output_dir: str | None, name: str, partition_by: str | None = None
+    rows: DataFrame, output_dir: str | None, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Overwrite the table ``name`` under ``output_dir`` and return what is now stored there."""
     spark = rows.sparkSession
     path = f"{output_folder(spark, output_dir)}/{name}"
-    rows.write.mode("overwrite").parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(column, rows.columns)) if partition_by else stored
+
+
+def write_gathered(
+    rows: DataFrame, output_dir: str | None, name: str, partition_by: Sequence[str]
+) -> DataFrame:
+    """:func:`write_table` with one file for a small partition and many tasks for a large one."""
+    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    return write_table(gathered, output_dir, name, partition_by)
 
 
 def write_tables(tables: Mapping[str, DataFrame], output_dir: str | None) -> dict[str, DataFrame]:

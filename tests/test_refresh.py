@@ -8,12 +8,16 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar.cli import main
+from tallystar.operators.star import StarOptions
 from tallystar.plans.refresh import read_refresh_sources, run_refresh, run_scheduled_refresh
 from tallystar.plans.settings import RefreshSettings, load_settings
+from tallystar.session import FACT_WRITE_SETTINGS, preferred_settings
+from tallystar.sinks.exports import BI_TABLE_NAMES
 from tallystar.sources.schemas import SALES, MissingInputError
-from tests.tables import customer, frame, product, sale, values, write_inputs
+from tests.tables import change, customer, frame, product, sale, values, write_inputs
 
 
 def write_source(folder: Path, name: str, rows: list[dict]) -> None:
@@ -76,17 +80,87 @@ def test_successive_runs_on_one_destination(spark, tmp_path, caplog):
     assert snapshot(out) == complete
 
 
-def test_an_unreadable_source_fails_before_the_first_write(spark, tmp_path):
-    data_dir = write_inputs(tmp_path, raw_sales=[sale()])
-    spark.sql(f"CREATE DATABASE unreadable LOCATION '{tmp_path}/catalog'")
-    tables = [f"unreadable.{name}" for name in ("sales", "customers", "products")]
+def catalog_settings(spark, tmp_path, database: str) -> RefreshSettings:
+    """Settings that read the folder's three extracts as catalog tables."""
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/catalog'")
+    tables = [f"{database}.{name}" for name in ("sales", "customers", "products")]
     for table in tables:
-        spark.catalog.createTable(table, f"{data_dir}/raw_{table.partition('.')[2]}.parquet")
+        spark.catalog.createTable(table, f"{tmp_path}/raw_{table.partition('.')[2]}.parquet")
+    return RefreshSettings(f"{tmp_path}/out", "catalog", tables=tables, bi_database=database)
+
+
+def test_an_unreadable_source_leaves_no_output(spark, tmp_path):
+    write_inputs(tmp_path, raw_sales=[sale()])
+    settings = catalog_settings(spark, tmp_path, "unreadable")
     # Deliberately corrupted for the test.
     (tmp_path / "raw_sales.parquet").write_text("not a Parquet file")
-    settings = RefreshSettings(str(tmp_path / "out"), source="catalog", tables=tables)
     assert run_scheduled_refresh(spark, lambda: settings) is None
-    assert not (tmp_path / "out").exists()
+    assert not snapshot(tmp_path / "out")
+    assert not spark.catalog.tableExists("unreadable.Fact_Orders")
+
+
+def test_a_damaged_data_page_leaves_the_published_outputs_as_they_were(spark, tmp_path):
+    write_inputs(tmp_path, raw_sales=[sale()], raw_customers=[customer()], raw_products=[product()])
+    settings = catalog_settings(spark, tmp_path, "damaged")
+    first = run_refresh(spark, settings)
+    tables = {name: values(first.published(name)) for name in BI_TABLE_NAMES}
+    files = snapshot(tmp_path / "out")
+
+    # Deliberately corrupted for the test: the first page is overwritten, the footer stays sound.
+    with open(tmp_path / "raw_sales.parquet", "r+b") as file:
+        file.seek(4)
+        file.write(b"\xff" * 40)
+    assert run_scheduled_refresh(spark, lambda: settings) is None
+    assert snapshot(tmp_path / "out") == files
+    for name, rows in tables.items():
+        assert rows and values(first.published(name)) == values(first.exported(name)) == rows
+
+
+def test_a_declared_source_is_taken_on_and_a_malformed_sale_is_refused(spark, tmp_path, caplog):
+    formats = {"order_date": ["M/d/yyyy"], "join_date": ["dd-MMM-yyyy"]}
+    raw = tmp_path / "raw"
+    days = ["1/5/2024", "2/29/2024", "2024-03-01"]
+    write_source(raw, "sales", [sale(order_date=day, shipping_cost="1.25") for day in days])
+    write_source(raw, "customers", [customer(join_date="05-Jan-2020")])
+    write_source(raw, "products", [product()])
+    settings = RefreshSettings(
+        str(tmp_path / "out"),
+        folder=str(raw),
+        options=StarOptions(column_formats=formats),
+        bi_database="declared",
+        column_types={"sales": {"shipping_cost": "double"}},
+        fact_by_month=True,
+    )
+    result = run_refresh(spark, settings)
+    fact = result.published("fact_orders")
+    february = fact.where("order_year = 2024 and order_month = 2")
+    assert values(february, "order_date", "join_date", "launch_date", "shipping_cost") == [
+        (datetime(2024, 2, 29), datetime(2020, 1, 5), datetime(2024, 1, 1), 1.25)
+    ]
+    assert "/order_year=2024/order_month=2/" in values(february, F.input_file_name())[0][0]
+    assert fact.columns[-4:] == ["order_year", "order_month", "order_month_name", "order_quarter"]
+    assert ("sales", "input", 3, 10, 0) in result.audit
+
+    with open(raw / "sales.csv", "a") as file:
+        file.write("O2,C1,P1,1/6/2024,2,12,50,0.1,Harbour,Rep One,1.25\n")
+    assert run_scheduled_refresh(spark, lambda: settings) is None
+    assert "too many fields" in caplog.text and result.published("fact_orders").count() == 3
+
+
+def test_empty_sources_give_empty_outputs(spread_spark, tmp_path):
+    write_inputs(tmp_path)
+    result = run_refresh(spread_spark, catalog_settings(spread_spark, tmp_path, "emptied"))
+    assert [row.row_count for row in result.audit] == [0] * 9
+
+
+def test_settings_of_the_user_win_over_those_of_a_job(spark):
+    session = spark.newSession()
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    threshold = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    session.conf.set(size, "256m")
+    with preferred_settings(session, FACT_WRITE_SETTINGS):
+        assert (session.conf.get(size), session.conf.get(threshold)) == ("256m", "8m")
+    assert session.conf.get(threshold) == "64m"
 
 
 def test_an_empty_or_inconsistent_csv_source_fails_before_the_first_write(spark, tmp_path, caplog):
@@ -94,14 +168,14 @@ def test_an_empty_or_inconsistent_csv_source_fails_before_the_first_write(spark,
     settings = RefreshSettings(str(tmp_path / "out"), folder=str(raw))
     write_source(raw, "customers", [customer()])
     write_source(raw / "sales.csv", "first", [sale()])
-    write_source(raw / "sales.csv", "second", [dict(reversed(sale().items()))])
     (raw / "products.csv").touch()
     with pytest.raises(MissingInputError, match="products lacks product_id"):
         run_refresh(spark, settings)
 
     write_source(raw, "products", [product()])
+    write_source(raw / "sales.csv", "second", [dict(reversed(sale().items()))])
     assert run_scheduled_refresh(spark, lambda: settings) is None
-    assert "sales.csv" in caplog.text
+    assert "sales.csv have different headers" in caplog.text
     assert not (tmp_path / "out").exists()
 
 
@@ -160,3 +234,15 @@ def test_the_command_line(spark, tmp_path, monkeypatch, capsys):
     with pytest.raises(SystemExit, match="lets you set: as_of"):
         main([*command, "--set", "cutoff=2025-04-01"])
     assert main(["refresh", "--config", str(tmp_path / "absent.toml")]) == 1
+
+
+def test_the_command_line_keeps_estimates_and_restatements(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallystar.cli.build_session", lambda settings: spark)
+    feed = [change(1, "update", "2026-01-05", sale(quantity=3))]
+    folder = write_inputs(tmp_path, raw_sales=[sale()], sales_feed=feed)
+    for job in ("approx_distinct_customers", "fact_month_backfill", "fact_month_backfill"):
+        assert main(["run", job, "--data", folder, "--output", folder]) == 0
+    estimates = spark.read.parquet(f"{folder}/approx_distinct_customers")
+    assert values(estimates, "customer_estimate") == [(1,)] * 4
+    restated = spark.read.parquet(f"{folder}/restatements")
+    assert values(restated, "version", "period", "revenue_after") == [(1, "2025-03", 300.0)]
