@@ -83,7 +83,8 @@ def approx_distinct_customers(
 ) -> DataFrame:
     """Distinct buyers by region, month, both and overall, answered from stored sketches."""
     sketches = sketch_buyers(read_table(spark, data_dir, "raw_sales"))
-    return estimate_buyers(write_table(sketches, output_dir, "buyer_sketches"))
+    estimates = estimate_buyers(write_table(sketches, output_dir, "buyer_sketches"))
+    return write_table(estimates, output_dir, "approx_distinct_customers")
 
 
 def approx_revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
