@@ -19,6 +19,8 @@ from tallystar.sources.extracts import read_table
 from tallystar.sources.schemas import LINE_KEY
 from tallystar.workspace import materialize
 
+MIN_ORDERS = 10
+
 
 def _grow_ordinary(occurrences: DataFrame) -> DataFrame:
     """Add, in turn, each of the ``later`` products of the same basket."""
@@ -59,7 +61,7 @@ def _grow_bulk(occurrences: DataFrame, successors: DataFrame, lines: DataFrame)
     return grown.join(lines.select(*LINE_KEY), list(LINE_KEY), "left_semi")
 
 
-def find_bundles(baskets: Baskets, min_orders: int = 10) -> DataFrame:
+def find_bundles(baskets: Baskets, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Every set of two or more products in at least ``min_orders`` orders.
 
     ``exact_orders`` counts the orders that consist of the set and nothing else.
@@ -102,4 +104,4 @@ def find_bundles(baskets: Baskets, min_orders: int = 10) -> DataFrame:
 
 def frequent_product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products that ten or more orders contain, as candidates for bundles."""
-    return find_bundles(Baskets.of(read_table(spark, data_dir, "raw_sales")))
+    return find_bundles(Baskets.of(read_table(spark, data_dir, "raw_sales"), min_lines=MIN_ORDERS))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.columns import present
 from tallystar.functions.measures import is_purchase
-from tallystar.operators.joins import broadcast_if_small, splittable
+from tallystar.operators.joins import broadcast_if_small, pair_join, splittable
 from tallystar.operators.ordering import top_per_group
 from tallystar.sources.schemas import LINE_KEY
 from tallystar.workspace import materialize
@@ -68,10 +68,12 @@ class BulkOrders:
         )
         is_anchor = F.col("order_id") == F.col("profile.anchor.order_id")
         anchored, visiting = members.where(is_anchor), members.where(~is_anchor)
-        meetings = visiting.join(members.toDF("order_id", "partner_profile"), "order_id").union(
-            anchored.join(visiting.toDF("order_id", "partner_profile"), "order_id")
-        )
-        overlaps = meetings.groupBy(*PROFILE_PAIR).agg(F.count("*").alias("beyond_anchor"))
+        meetings = [
+            pair_join(own, partners.toDF("order_id", "partner_profile"), ["order_id"])
+            for own, partners in ((visiting, members), (anchored, visiting))
+        ]
+        shared = F.count("*").alias("beyond_anchor")
+        overlaps = DataFrame.union(*meetings).groupBy(*PROFILE_PAIR).agg(shared)
         return cls(lines, profiles, materialize(overlaps))
 
     @property
@@ -128,7 +130,11 @@ class Baskets:
     bulk: BulkOrders | None
 
     @classmethod
-    def of(cls, sales: DataFrame, bulk_size: int = BULK_SIZE) -> Baskets:
+    def of(cls, sales: DataFrame, bulk_size: int = BULK_SIZE, min_lines: int = 1) -> Baskets:
+        """A caller to whom products on under ``min_lines`` lines cannot matter may say so.
+
+        They are then left out of the bulk orders, which keep their size.
+        """
         lines = sales.where(present(*LINE_KEY) & is_purchase()).select(*LINE_KEY)
         large = materialize(
             lines.groupBy("order_id")
@@ -138,7 +144,11 @@ class Baskets:
         bulk = None
         if large_count := large.count():
             large = broadcast_if_small(large, large_count)
-            bulk = BulkOrders.of(splittable(lines.join(large, "order_id"), "order_id"))
+            in_bulk = splittable(lines.join(large, "order_id"), "order_id")
+            if min_lines > 1:
+                rare = lines.groupBy("product_id").count().where(F.col("count") < min_lines)
+                in_bulk = in_bulk.join(splittable(rare, "product_id"), "product_id", "left_anti")
+            bulk = BulkOrders.of(in_bulk)
             lines = splittable(lines.join(large, "order_id", "left_anti"), "order_id")
         ordinary = (
             lines.groupBy("order_id")
@@ -200,9 +210,9 @@ class Baskets:
         offers = self.bulk.profiles_sharing(min_orders).join(partners, "partner_profile")
         if best:
             order = [F.desc("pair_orders"), "partner_id"]
-            offers = splittable(top_per_group(offers, ["profile"], order, best + 1), "profile")
+            offers = top_per_group(offers, ["profile"], order, best + 1)
         return (
-            self.bulk.profiles.join(offers, "profile")
+            pair_join(self.bulk.profiles, materialize(offers), ["profile"])
             .where(F.col("product_id") != F.col("partner_id"))
             .select(*PAIR, "pair_orders")
             .union(pairs)

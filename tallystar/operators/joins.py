@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.columns import all_of, column
+from tallystar.workspace import materialize
 
 # Appended to a column name that both sides of a join use: the left one, then the right one.
 CLASH_SUFFIXES = ("_x", "_y")
@@ -21,6 +22,9 @@ CLASH_SUFFIXES = ("_x", "_y")
 # So many rows of an id and a few numbers are about the 10 MB that Spark broadcasts by default.
 BROADCAST_ROWS = 200_000
 
+# In a join that pairs rows up, a key with more rows than this on one side is cut into blocks.
+BLOCK_ROWS = 64
+
 
 def left_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], match_null_keys: bool = False
@@ -87,3 +91,39 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution would size the tasks by the few bytes that go in, not by the work to come.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which both sides may repeat a key, with its pairs spread over the tasks.
+
+    Adaptive execution sees only the bytes that go in, and so leaves a key with a few thousand
+    rows on each side, and millions of pairs, to one task. Here each side of such a key is hashed
+    into blocks, and every two blocks meet on their own. Both sides are read twice, so store any
+    that is costly.
+    """
+    sides, keys = {"left": left, "right": right}, list(keys)
+    most_blocks = 2 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    marked = [rows.select(*keys, F.lit(side).alias("_side")) for side, rows in sides.items()]
+    needed = {side: F.ceil(F.count_if(F.col("_side") == side) / BLOCK_ROWS) for side in sides}
+    hot = (
+        DataFrame.union(*marked)
+        .groupBy(*keys)
+        .agg(*[F.least(n, F.lit(most_blocks)).alias(f"_{s}_blocks") for s, n in needed.items()])
+        .where(F.col("_left_blocks") * F.col("_right_blocks") > 1)
+    )
+    hot = materialize(hot)
+    if not (hot_count := hot.count()):
+        return left.join(right, keys)
+
+    def dealt(side: str, other: str) -> DataFrame:
+        own, others = (F.coalesce(f"_{name}_blocks", F.lit(1)) for name in (side, other))
+        columns = list(map(column, sides[side].columns))
+        blocks = sides[side].join(broadcast_if_small(hot, hot_count), keys, "left").select(
+            *columns,
+            F.pmod(F.xxhash64(*columns), own).alias(f"_{side}"),
+            F.explode(F.sequence(F.lit(0), others - 1)).alias(f"_{other}"),
+        )
+        return spread(blocks, *tile).hint("merge")
+
+    tile = [*keys, "_left", "_right"]
+    return dealt("left", "right").join(dealt("right", "left"), tile).drop("_left", "_right")

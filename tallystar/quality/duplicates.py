@@ -10,7 +10,7 @@ from tallystar.functions.measures import line_revenue
 from tallystar.functions.money import from_cents, total, total_cents
 from tallystar.functions.text import ascii_lower
 from tallystar.operators.components import connected_components
-from tallystar.operators.joins import splittable, spread
+from tallystar.operators.joins import pair_join, splittable, spread
 from tallystar.sources.extracts import read_table
 from tallystar.workspace import materialize
 
@@ -74,7 +74,8 @@ def similar_name_pairs(customers: DataFrame) -> DataFrame:
     signatures = _edit_signatures(spread(spellings, "spelling")).hint("merge")
     others = signatures.withColumnRenamed("spelling", "other_spelling")
     one_edit = signatures.join(others, ["signature", "position"]).where("spelling < other_spelling")
-    same = spellings.select("spelling", F.col("spelling").alias("other_spelling"))
+    shared = holders.groupBy("spelling").count().where("count > 1")
+    same = shared.select("spelling", F.col("spelling").alias("other_spelling"))
 
     def without_edit(name: str, other: str) -> Column:
         shortened = F.overlay(name, F.lit(""), F.col("position") + 1, 1)
@@ -84,10 +85,10 @@ def similar_name_pairs(customers: DataFrame) -> DataFrame:
         without_edit("name", "other_name") == without_edit("other_name", "name"), 1
     )
     ids = ("customer_id", "other_customer_id")
+    matched = one_edit.unionByName(same, allowMissingColumns=True).join(holders, "spelling")
+    other_holders = holders.toDF(*[f"other_{name}" for name in holders.columns])
     return (
-        one_edit.unionByName(same, allowMissingColumns=True)
-        .join(holders, "spelling")
-        .join(holders.toDF(*[f"other_{name}" for name in holders.columns]), "other_spelling")
+        pair_join(materialize(matched), other_holders, ["other_spelling"])
         .where((F.col("town") == F.col("other_town")) & (F.col(ids[0]) != F.col(ids[1])))
         .groupBy(F.least(*ids).alias("customer_id_a"), F.greatest(*ids).alias("customer_id_b"))
         .agg(F.min(distance).alias("distance"))

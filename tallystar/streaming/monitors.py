@@ -11,6 +11,7 @@ from tallystar.functions.dates import period, seconds_between
 from tallystar.functions.measures import is_high_discount, line_revenue
 from tallystar.functions.money import cents, from_cents, total
 from tallystar.operators.changes import is_delete, is_insert
+from tallystar.operators.joins import pair_join
 from tallystar.sinks.tables import BatchLog
 from tallystar.sinks.versioned import VersionedTable
 from tallystar.sources.schemas import LINE_KEY
@@ -174,7 +175,7 @@ def match_cancellations(bookings_in: DataFrame, cancellations_in: DataFrame) ->
     )
     waited = seconds_between("booked_at", "cancelled_at")
     return (
-        bookings.join(cancellations, [*LINE_KEY, "day"])
+        pair_join(bookings, cancellations, [*LINE_KEY, "day"])
         .where(waited.between(0, int(ONE_DAY.total_seconds())))
         .select(
             "booking_id",
