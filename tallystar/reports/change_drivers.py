@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.columns import all_of, present
 from tallystar.functions.money import cents, from_cents, ratio, total
+from tallystar.operators.joins import spread
+from tallystar.operators.ordering import top_per_group
 from tallystar.operators.periods import beside_previous_period
 from tallystar.plans.star_schema import read_fact
 from tallystar.workspace import materialize
@@ -31,13 +33,8 @@ def _summed(cells: DataFrame, *keys: str) -> DataFrame:
     return cells.groupBy(_QUARTER, *keys).agg(*[total(name).alias(name) for name in _AMOUNTS])
 
 
-def _nameable_cells(fact: DataFrame, dimensions: Sequence[str], min_share: float) -> DataFrame:
-    """Revenue per quarter and finest cell, beside that of the quarter before, if that had sales.
-
-    A value with under ``min_share`` of a quarter's gross movement is not worth naming and becomes
-    null. That leaves at most ``1 / min_share`` values of a dimension per quarter, however many
-    customers there are, and no revenue is lost.
-    """
+def _finest_cells(fact: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Revenue per quarter and finest cell, beside that of the quarter before, if that had sales."""
     lines = fact.where(present("order_date")).select(
         F.trunc("order_date", "quarter").alias(_QUARTER),
         *dimensions,
@@ -46,73 +43,45 @@ def _nameable_cells(fact: DataFrame, dimensions: Sequence[str], min_share: float
     cells = materialize(
         beside_previous_period(lines, dimensions, _QUARTER, F.add_months(_QUARTER, 3), ["cents"])
     )
-    moved = F.abs(F.coalesce("cents", F.lit(0)) - F.coalesce("previous_cents", F.lit(0)))
-    cells = cells.withColumn("moved", moved.cast("double"))
-    quarters = (
-        cells.groupBy(_QUARTER)
-        .agg(F.sum("moved").alias("gross"), F.least(*map(F.count, _AMOUNTS)).alias("compared"))
-        .where(F.col("compared") > 0)
-    )
-    is_major = (F.col("moved") > 0) & (F.col("moved") >= F.col("gross") * min_share)
-    names = (
-        cells.unpivot([_QUARTER, "moved"], list(dimensions), "dimension", "value")
-        .groupBy(_QUARTER, "dimension", "value")
-        .agg(F.sum("moved").alias("moved"))
-        .join(F.broadcast(quarters), _QUARTER)
-        .select(_QUARTER, "dimension", F.when(is_major, F.col("value")).alias("value"))
-        .groupBy(_QUARTER)
-        .pivot("dimension", list(dimensions))
-        .agg(F.collect_set("value"))
-        .toDF(_QUARTER, *[f"major_{name}" for name in dimensions])
-    )
-    folded = cells.join(F.broadcast(names), _QUARTER).withColumns(
-        {
-            name: F.when(F.array_contains(f"major_{name}", F.col(name)), F.col(name))
-            for name in dimensions
-        }
-    )
-    return materialize(_summed(folded, *dimensions))
+    compared = F.least(*map(F.count, _AMOUNTS)).alias("compared")
+    quarters = cells.groupBy(_QUARTER).agg(compared).where("compared > 0")
+    return cells.join(F.broadcast(quarters), _QUARTER, "left_semi")
 
 
 def _best_slices(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """For each quarter, the slice that most outran the rest in the direction of the change."""
-    # Each cell counts for every slice that it is in: each of its values is either fixed or open.
-    for name in dimensions:
-        either = F.when(present(name), F.array(F.lit(None), name))
-        cells = cells.withColumn(name, F.explode_outer(either))
-    before, now, fixed = F.col("previous_cents"), F.col("cents"), F.col("fixed")
-    trend = F.struct(
+    before, now, direction = F.col("previous_cents"), F.col("cents"), F.col("direction")
+    trends = _summed(cells).select(
+        _QUARTER,
         F.signum(now - before).alias("direction"),
         F.when(before > 0, ratio(now, before)).otherwise(1.0).alias("pace"),
     )
-    direction = F.col("overall.direction")
-    lead = direction * (now - before * F.col("overall.pace"))
-    # Of slices that lead by the same amount, the one with the shortest description wins.
-    score = F.struct(lead.alias("lead"), (-fixed).alias("brevity"))
-    return (
-        _summed(cells, *dimensions)
-        .withColumn("fixed", sum(present(name).cast("int") for name in dimensions))
-        .withColumn("overall", F.max(F.when(fixed == 0, trend)).over(Window.partitionBy(_QUARTER)))
+    # Each cell counts for every slice that it is in: each of its values is either fixed or open.
+    slices = spread(cells, _QUARTER, *dimensions)
+    for name in dimensions:
+        either = F.when(present(name), F.array(F.lit(None), name))
+        slices = slices.withColumn(name, F.explode_outer(either))
+    fixed = sum(present(name).cast("int") for name in dimensions)
+    lead = direction * (now - before * F.col("pace"))
+    leading = (
+        _summed(slices, *dimensions)
+        .join(F.broadcast(trends), _QUARTER)
         .where((fixed > 0) & (lead >= 1) & (direction * (now - before) > 0))
-        .groupBy(_QUARTER)
-        .agg(F.max(F.struct(score.alias("score"), *dimensions, *_AMOUNTS)).alias("best"))
-        .select(_QUARTER, "best.*")
-        .drop("score")
     )
+    # Of slices that lead by the same amount, the one with the shortest description wins.
+    order = [lead.desc(), fixed, *map(F.desc, dimensions)]
+    return top_per_group(leading, [_QUARTER], order, 1).select(_QUARTER, *dimensions, *_AMOUNTS)
 
 
 def explain_changes(
-    fact: DataFrame,
-    dimensions: Sequence[str] = DIMENSIONS,
-    count: int = 4,
-    min_share: float = 0.005,
+    fact: DataFrame, dimensions: Sequence[str] = DIMENSIONS, count: int = 4
 ) -> DataFrame:
     """Up to ``count`` slices per quarter, best first, and a remainder that closes the gap.
 
     A null dimension means "any". A row covers the sales of its slice that no earlier ``place``
     covers, so a quarter's ``revenue_change`` values add up exactly to its ``quarter_change``.
     """
-    cells = _nameable_cells(fact, dimensions, min_share)
+    cells = _finest_cells(fact, dimensions)
     covered = all_of(
         F.col(f"best_{name}").isNull() | (F.col(name) == F.col(f"best_{name}"))
         for name in dimensions

@@ -37,6 +37,19 @@ def test_planted_causes_come_first_and_as_narrow_as_they_are(spark):
     ]
 
 
+def test_one_decisive_customer_is_found_among_thousands_that_cancel_out(spark):
+    earlier, later = date(2025, 1, 1), date(2025, 4, 1)
+    changes = {f"C{number}": 90.0 if number % 2 else -90.0 for number in range(2000)}
+    rows = [
+        (day, "East", buyer, 100.0 + change * (day == later))
+        for buyer, change in (changes | {"decisive": 400.0}).items()
+        for day in (earlier, later)
+    ]
+    fact = frame(spark, "order_date date, region string, customer_id string, revenue double", rows)
+    found = explain_changes(fact, ["region", "customer_id"], count=1).where("place = 1")
+    assert values(found, "region", "customer_id", "share_of_change") == [(None, "decisive", 1.0)]
+
+
 def test_the_rows_of_a_quarter_add_up_to_its_revenue_and_the_last_one(spark, awkward_dir):
     quarters = revenue_change_drivers(spark, awkward_dir).groupBy("quarter_start")
     sums = [total_money(name).alias(name) for name in ("previous_revenue", "revenue")]
