@@ -1,15 +1,16 @@
 """Products to offer each customer next.
 
 A product's score for a customer is its share of all buying, plus how often it is ordered along
-with the products that the customer already buys. Only the close partners of those products and
-the most popular unbought ones can come first, so no customer is paired with the whole range.
+with the products that the customer already buys. Only the closest unbought partners of those
+products and the most popular unbought ones are scored, so no customer meets the whole range.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.baskets.affinity import closest_partners
@@ -22,7 +23,8 @@ from tallystar.operators.ordering import group_sum, over_slices, rank, top_per_g
 from tallystar.sources.extracts import read_table
 from tallystar.workspace import materialize
 
-PARTNERS_PER_PRODUCT = 5
+# Each further list of partners is this many times as long as the one before.
+_DEEPENING = 16
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
@@ -50,6 +52,29 @@ def _popular_standings(owned: DataFrame, customers: DataFrame, count: int) -> Da
     return starts.select("customer_id", F.explode(behind).alias("standing"))
 
 
+def _unowned_partners(bought: DataFrame, baskets: Baskets, count: int) -> DataFrame:
+    """For each product of each customer, the ``count`` closest partners that the customer lacks.
+
+    A short list of partners settles most. Longer ones are read only where a customer owns so
+    much of the short one that it falls short.
+    """
+    owned = bought.toDF("customer_id", "partner_id").withColumn("is_owned", F.lit(True))
+    purchase, is_new = Window.partitionBy("customer_id", "product_id"), F.col("is_owned").isNull()
+    waiting, depth, found = bought, 2 * count, []
+    while not (found and waiting.isEmpty()):
+        listed = (
+            waiting.join(closest_partners(baskets, depth), "product_id")
+            .join(owned, ["customer_id", "partner_id"], "left")
+            .withColumn("new_so_far", F.count_if(is_new).over(purchase.orderBy("place")))
+        )
+        listed = materialize(listed.where(F.col("new_so_far") <= count))
+        covered_before = depth // _DEEPENING if found else 0
+        found.append(listed.where(is_new & (F.col("place") > covered_before)))
+        falls_short = (F.col("place") == depth) & (F.col("new_so_far") < count)
+        waiting, depth = listed.where(falls_short).select(*bought.columns), depth * _DEEPENING
+    return reduce(DataFrame.union, found).select("customer_id", "partner_id", "confidence")
+
+
 def recommend(sales: DataFrame, products: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
     """For each buyer before the cut-off, ``count`` active products it had not bought by then."""
     purchases = materialize(
@@ -64,10 +89,11 @@ def recommend(sales: DataFrame, products: DataFrame, cutoff: date, count: int =
     owned = bought.join(standings, "product_id")
     customers = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("owned_count")))
 
-    partners = closest_partners(Baskets.of(purchases), PARTNERS_PER_PRODUCT).join(
-        standings.withColumnRenamed("product_id", "partner_id"), "partner_id"
+    suggested = (
+        _unowned_partners(bought, Baskets.of(purchases), count)
+        .join(standings.withColumnRenamed("product_id", "partner_id"), "partner_id")
+        .select("customer_id", "standing", "confidence")
     )
-    suggested = bought.join(partners, "product_id").select("customer_id", "standing", "confidence")
     popular = _popular_standings(owned, customers, count).withColumn("confidence", F.lit(0.0))
     score = F.col("confidence") / F.col("owned_count") + F.col("popularity")
     scored = (

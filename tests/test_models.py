@@ -155,6 +155,23 @@ def test_a_customer_who_has_nearly_everything_is_offered_the_rest(spread_spark,
     assert (offers["all"], offers["nearly"]) == ([], ids[-2:])
 
 
+@pytest.mark.parametrize("owned", [5, 12])
+def test_the_next_partner_stands_in_for_those_that_a_customer_owns(spark, tmp_path, owned):
+    closest, popular = [f"close{n}" for n in range(owned)], [f"popular{n}" for n in range(6)]
+    orders = [("regular", "anchor", partner) for partner in closest * 3 + ["next"] * 2]
+    orders += [("collector", each) for each in ["anchor", *closest]]
+    orders += [(f"C{number}", popular[0]) for number in range(400)]
+    orders += [(f"C{number}", each) for each in popular[1:] for number in range(2)]
+    sales = [
+        sale(order_id=f"O{number}", customer_id=buyer, product_id=each)
+        for number, (buyer, *products) in enumerate(orders)
+        for each in products
+    ]
+    products = [product(product_id=each) for each in ["anchor", "next", *closest, *popular]]
+    data_dir = write_inputs(tmp_path, raw_sales=sales, raw_products=products)
+    assert checked_offers(spark, data_dir)["collector"][:2] == [popular[0], "next"]
+
+
 @pytest.mark.parametrize("job", FIXED_COLUMNS)
 def test_every_awkward_row_gets_an_answer(spark, awkward_dir, job):
     rows = job(spark, awkward_dir)
