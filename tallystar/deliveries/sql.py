@@ -1,7 +1,7 @@
 """The delivery jobs stated in DuckDB SQL, which they are tested against."""
 
-from tallystar.functions.sql import IS_ACTIVE
-from tallystar.plans.sql import by_region_sql, fact_sql, joined_sql
+from tallystar.functions.sql import IS_ACTIVE, LINE_REVENUE, total_cents, valid_date
+from tallystar.plans.sql import REVENUE_AND_PROFIT, by_region_sql, fact_sql, joined_sql
 from tallystar.sources.schemas import SOURCE_SCHEMAS
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
@@ -126,9 +126,66 @@ _FOLDER_FACTS = fact_sql(
     )
 )
 
-DELIVERY_FOLDER_REFRESH_SQL = f"""
-WITH {CSV_RECORDS}, complete AS (
+_COMPLETE_FOLDERS = f"""{CSV_RECORDS}, complete AS (
     SELECT folder FROM ({_INPUT_CHECK}) GROUP BY folder HAVING bool_and(status = 'ok')
+)"""
+
+DELIVERY_FOLDER_REFRESH_SQL = f"""
+WITH {_COMPLETE_FOLDERS} {by_region_sql(_FOLDER_FACTS, within=("folder",))}
+"""
+
+
+def _delivered(table: str) -> str:
+    return f"""(
+    SELECT * FROM ({typed_records_sql(table)}) JOIN landing_files USING (file_path)
+    WHERE status = 'ok' AND folder IN (SELECT folder FROM complete))"""
+
+
+def _completed(table: str, key: str, delivered: str) -> str:
+    return f"""(
+    FROM raw_{table} UNION ALL
+    SELECT {", ".join(SOURCE_SCHEMAS[table].names)}
+    FROM {delivered} ANTI JOIN raw_{table} USING ({key}) WHERE {key} IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY {key} ORDER BY modified_at DESC, file_path DESC, line_no DESC) = 1)"""
+
+
+_FLAGGED_PRODUCTS = f"""(
+SELECT * REPLACE (if(list_contains(header, 'is_active'), is_active, 'TRUE') AS is_active)
+FROM {_delivered("products")})"""
+
+_COMPANY_FACT = fact_sql(
+    joined_sql(
+        f"(FROM raw_sales UNION ALL BY NAME FROM {_usable('sales')})",
+        _completed("customers", "customer_id", _delivered("customers")),
+        f"(FROM {_completed('products', 'product_id', _FLAGGED_PRODUCTS)} WHERE {IS_ACTIVE})",
+    )
+)
+
+CONSOLIDATED_REFRESH_SQL = f"""
+WITH {_COMPLETE_FOLDERS}
+SELECT folder, segment, category, count(*) AS row_count, {REVENUE_AND_PROFIT}
+FROM ({_COMPANY_FACT}) GROUP BY 1, 2, 3
+"""
+
+BRANCH_TARGET_GAP_SQL = f"""
+WITH {CSV_RECORDS}, texts AS (
+    SELECT folder, line_no, {_value("'region'")} AS r, {_value("'target'")} AS t,
+           {_value("'approved'")} AS a,
+           CASE WHEN fields IS NULL THEN 'malformed'
+                WHEN NOT regexp_full_match(t, '{_NUMBERS["bigint"]}')
+                     OR lower(a) NOT IN ('true', 'false') THEN 'bad_value' ELSE 'ok' END AS status
+    FROM records WHERE table_name = 'targets.2026'
+), targets AS (
+    SELECT folder, line_no, status, if(status = 'ok', r, NULL) AS region,
+           if(status = 'ok', t, NULL)::BIGINT AS target,
+           if(status = 'ok', a, NULL)::BOOL AS approved
+    FROM texts
+), bases AS (
+    SELECT folder, region, {total_cents(LINE_REVENUE)} AS cents FROM ({typed_records_sql("sales")})
+    WHERE year({valid_date("order_date")}) = 2025 GROUP BY 1, 2
 )
-{by_region_sql(_FOLDER_FACTS, within=("folder",))}
+SELECT targets.*, if(status = 'ok', coalesce(cents, 0) / 100, NULL) AS base_revenue,
+       (target::HUGEINT * 100 - coalesce(cents, 0)) / 100 AS gap
+FROM targets LEFT JOIN bases USING (folder, region)
 """

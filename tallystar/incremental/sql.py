@@ -3,6 +3,7 @@
 from tallystar.functions.sql import PERIOD, PRICED_SALES_SQL, total_money
 from tallystar.plans.sql import (
     FACT_ORDERS_SQL,
+    REVENUE_AND_PROFIT,
     by_region_sql,
     dim_customers_sql,
     fact_sql,
@@ -19,13 +20,13 @@ def _surviving(feed: str, keys: str) -> str:
         AND change_type <> 'delete')"""
 
 
-def current_fact_sql(feed: str = "sales_feed") -> str:
+def current_fact_sql(feed: str = "sales_feed", customers: str = "raw_customers") -> str:
     """The fact of the sales as they stand after the changes in ``feed``."""
     sales = f"""(
     SELECT * FROM raw_sales ANTI JOIN {feed} USING (order_id, product_id)
     UNION ALL SELECT * EXCLUDE ({_CHANGE_COLUMNS})
     FROM {_surviving(feed, "order_id, product_id")})"""
-    return fact_sql(joined_sql(sales))
+    return fact_sql(joined_sql(sales, customers))
 
 
 FACT_ORDERS_UPSERT_SQL = current_fact_sql()
@@ -54,14 +55,17 @@ FROM (SELECT *, true AS was FROM earlier UNION ALL SELECT *, false FROM later)
 WHERE period IN (SELECT period FROM differing) GROUP BY period
 """
 
-_CURRENT_CUSTOMERS = f"""(
-SELECT *, NULL::BIGINT AS winner FROM raw_customers ANTI JOIN customer_feed USING (customer_id)
-UNION ALL SELECT * EXCLUDE ({_CHANGE_COLUMNS}), change_id
-FROM {_surviving("customer_feed", "customer_id")})"""
+
+def _current_customers(feed: str = "customer_feed") -> str:
+    return f"""(
+    SELECT *, NULL::BIGINT AS winner FROM raw_customers ANTI JOIN {feed} USING (customer_id)
+    UNION ALL SELECT * EXCLUDE ({_CHANGE_COLUMNS}), change_id
+    FROM {_surviving(feed, "customer_id")})"""
+
 
 DIM_CUSTOMERS_UPSERT_SQL = f"""
 SELECT * EXCLUDE (winner), winner AS last_change_id
-FROM ({dim_customers_sql(_CURRENT_CUSTOMERS, as_of="2026-04-01")})
+FROM ({dim_customers_sql(_current_customers(), as_of="2026-04-01")})
 """
 
 LATE_CUSTOMER_REPAIR_SQL = f"""
@@ -73,3 +77,29 @@ FROM (SELECT * FROM ({PRICED_SALES_SQL}) ANTI JOIN raw_customers USING (customer
 LEFT JOIN {_surviving("customer_feed", "customer_id")} c ON c.customer_id = s.customer_id
 WHERE s.customer_id IS NOT NULL
 """
+
+STAR_INCREMENTAL_REFRESH_SQL = " UNION ALL ".join(
+    f"""SELECT {batch_no} AS batch_no, segment, country, order_year, count(*) AS row_count,
+               count(DISTINCT customer_id) AS customer_count, {REVENUE_AND_PROFIT}
+        FROM ({current_fact_sql(feed, _current_customers(feed.replace("sales", "customer")))})
+        GROUP BY 2, 3, 4"""
+    for batch_no, feed in _FEED_AFTER_BATCH.items()
+)
+
+CUSTOMER_CONTACT_ERASURE_SQL = f"""
+WITH held AS (
+    SELECT customer_id, count(high_discount) AS fact_rows, count(*) - fact_rows AS dimension_rows,
+           count(customer_name) + count(email) + count(phone) AS contacts,
+           {total_money("revenue")} AS total_revenue
+    FROM (FROM ({FACT_ORDERS_SQL})
+          UNION ALL BY NAME SELECT * EXCLUDE (join_date) FROM raw_customers)
+    GROUP BY 1
+), deleted AS (
+    SELECT customer_id FROM customer_feed
+    EXCEPT SELECT customer_id FROM {_surviving("customer_feed", "customer_id")}
+)
+SELECT customer_id, deleted.customer_id IS NOT NULL AS erased, fact_rows, dimension_rows,
+       if(erased, contacts, 0) AS values_removed, if(erased, 0, contacts) AS values_left,
+       total_revenue
+FROM held LEFT JOIN deleted USING (customer_id)
+"""

@@ -7,11 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallystar.baskets import affinity, bundles, centrality
-from tallystar.deliveries import ingest, inventory, refresh
+from tallystar.deliveries import consolidated, ingest, inventory, refresh, targets
 from tallystar.estimates import sampling, sketches
 from tallystar.history import customers as customer_history
 from tallystar.history import products as product_history
-from tallystar.incremental import backfill, late_customers, live_summary, merge
+from tallystar.incremental import backfill, erasure, late_customers, live_summary, merge, star
 from tallystar.models import churn, clusters, demand, discounts, recommendations, segments
 from tallystar.plans import audit, star_schema, surrogate_keys
 from tallystar.quality import duplicates, feeds, labels, profile, reconciliation, validation
@@ -43,6 +43,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         inventory.delivery_input_check,
         ingest.csv_sales_ingest,
         refresh.delivery_folder_refresh,
+        consolidated.consolidated_refresh,
+        targets.branch_target_gap,
         validation.sales_validation,
         validation.sales_dedupe,
         validation.price_outliers,
@@ -57,6 +59,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         merge.fact_orders_upsert,
         merge.dim_customers_upsert,
         live_summary.summary_region_incremental,
+        star.star_incremental_refresh,
+        erasure.customer_contact_erasure,
         backfill.fact_month_backfill,
         late_customers.late_customer_repair,
         customer_history.dim_customers_history,

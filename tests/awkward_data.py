@@ -169,10 +169,20 @@ class AwkwardData:
             for table, rows in delivered.items():
                 if self.random.random() < 0.95:
                     texts[f"d{folder}/{table}.csv"] = self.csv_text(table, rows)
-        return [
+        files = [
             {"file_path": path, "modified_at": self.pick(*FEED_DAYS), "file_text": text}
             for path, text in texts.items()
         ]
+        return files + [self.targets_file(f"d{folder}") for folder in range(0, 18, 2)]
+
+    def targets_file(self, folder: str) -> dict:
+        lines = ["approved,target,region", "yes,1,x", "true,1.5,x", "true,1,x,y", "N/A", 'a"b']
+        lines += [
+            f'{self.pick("True", "FALSE", "")},{self.pick(500, -1, "")},"{self.sale()["region"]}"'
+            for _ in range(6)
+        ]
+        path, text = f"{folder}/targets.2026.csv", "\n".join(lines)
+        return {"file_path": path, "modified_at": FEED_DAYS[0], "file_text": text}
 
     def tables(self) -> dict[str, list[dict]]:
         ids = [*(f"C{number}" for number in range(40)), "C0", "C1", "C2", "C2", None, None, ""]

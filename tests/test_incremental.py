@@ -2,16 +2,22 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallystar.filesystem import StoragePath
+from tallystar.incremental import erasure
 from tallystar.incremental.backfill import fact_month_backfill, monthly_fact
 from tallystar.incremental.late_customers import late_customer_repair
 from tallystar.incremental.live_summary import summary_region_incremental
 from tallystar.incremental.merge import fact_orders_upsert, merged_customers
+from tallystar.incremental.star import LiveStar
+from tallystar.operators.star import StarOptions, build_star
+from tallystar.sinks.tables import write_table
 from tallystar.sinks.versioned import VersionedTable
-from tallystar.sources.schemas import CUSTOMER_FEED, CUSTOMERS
+from tallystar.sources.extracts import FEED_END, read_sources
+from tallystar.sources.schemas import CUSTOMER_FEED, CUSTOMERS, SALES, SALES_FEED
 from tests.comparison import assert_same_rows
 from tests.tables import change, customer, frame, product, sale, values, write_inputs
 
@@ -133,3 +139,59 @@ def test_pending_sales_are_repaired_by_a_later_run(spark, tmp_path):
     write_inputs(tmp_path, customer_feed=later_feed)
     statuses = values(late_customer_repair(spark, data_dir, data_dir), "customer_id", "status")
     assert_same_rows(statuses, [("C1", "repaired"), ("C2", "repaired")])
+
+
+def test_a_stopped_and_replayed_live_star_equals_a_full_refresh(spark, tmp_path, monkeypatch):
+    old, other = sale(order_date="2023-01-05"), sale(order_id="O2", customer_id="C2")
+    gone, new = sale(order_id="O3", sales_rep="Gone"), sale(order_id="O4", quantity=2)
+    extracts = {"raw_sales": [old, other, gone], "raw_products": [product()]}
+    extracts["raw_customers"] = [customer(), customer(), customer(customer_id="C2")]
+    sources = read_sources(spark, write_inputs(tmp_path, **extracts))
+    at, moved = "2026-01-09", customer(segment="Moved")
+    sales_changes = [change(1, "delete", at, gone), change(2, "insert", at, new)]
+    customer_changes = [change(1, "update", at, moved), change(2, "delete", at, other)]
+    batch = frame(spark, SALES_FEED, sales_changes), frame(spark, CUSTOMER_FEED, customer_changes)
+
+    stopped = LiveStar(spark, f"{tmp_path}/star", FEED_END)
+    stopped.load(sources)
+    monkeypatch.setattr(stopped.fact, "commit", lambda *_, **__: None)
+    stopped.apply(1, *batch)
+    resumed = LiveStar(spark, f"{tmp_path}/star", FEED_END)
+    assert resumed.next_batch_no == 1
+    for _ in range(2):
+        resumed.apply(1, *batch)
+
+    sources["sales"] = frame(spark, SALES, [old, other, new])
+    sources["customers"] = frame(spark, CUSTOMERS, [moved])
+    expected = build_star(sources, StarOptions(as_of=FEED_END))
+    for name, rows in resumed.outputs().items():
+        assert_same_rows(values(rows), values(expected[name]))
+
+
+def test_an_erasure_that_is_stopped_midway_ends_with_no_contact_in_any_file(
+    spark, tmp_path, monkeypatch
+):
+    def stopping_write(rows, folder, name):
+        if name == "fact_orders" and (tmp_path / "out" / name).exists():
+            (tmp_path / "out" / name / "_SUCCESS").unlink()
+            raise KeyboardInterrupt
+        return write_table(rows, folder, name)
+
+    leaving = customer(customer_name="Leaving", email="leaving@example.com")
+    back = customer(customer_id="C2")
+    feed = [change(n, "delete", "2026-01-05", row) for n, row in enumerate([leaving, back])]
+    data_dir = write_inputs(
+        tmp_path,
+        raw_sales=[sale(), sale(), sale(customer_id="C2")],
+        raw_customers=[leaving, back],
+        customer_feed=[*feed, change(2, "insert", "2026-01-06", back)],
+    )
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(erasure, "write_table", stopping_write)
+        erasure.customer_contact_erasure(spark, data_dir, f"{tmp_path}/out")
+    for _ in range(2):
+        receipt = erasure.customer_contact_erasure(spark, data_dir, f"{tmp_path}/out")
+        expected = [("C1", True, 2, 1, 6, 0, 200.0), ("C2", False, 1, 1, 0, 2, 100.0)]
+        assert_same_rows(values(receipt), expected)
+    stored = str([pq.read_table(file).to_pylist() for file in tmp_path.glob("out/**/*.parquet")])
+    assert "First Firm" in stored and "leaving" not in stored.lower()
