@@ -170,7 +170,8 @@ def index_suffixes(
                 storage.open_input_stream(f"{folder}/{column + 1}") as old,
                 storage.open_output_stream(f"{folder}/{column}") as new,
             ):
-                for chunk, *inserted in _merged_chunks(old, size, insertions, new_cells, chunk_cells):
+                chunks = _merged_chunks(old, size, insertions, new_cells, chunk_cells)
+                for chunk, *inserted in chunks:
                     new.write(chunk)
                     scan.feed(chunk, *inserted)
             storage.delete_file(f"{folder}/{column + 1}")

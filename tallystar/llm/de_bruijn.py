@@ -157,7 +157,9 @@ def repeated_passages(texts: DataFrame, k: int = 50) -> DataFrame:
 
 
 def _cut_verified(texts: pa.Array, passages: pa.ListArray) -> Columns:
-    content, words, claimed = Ragged.from_texts(texts), split_words(texts), Spans.from_lists(passages)
+    """Cut out the passages whose words have the digest of their source."""
+    content, words = Ragged.from_texts(texts), split_words(texts)
+    claimed = Spans.from_lists(passages)
 
     def in_bytes(spans: Spans) -> tuple[np.ndarray, np.ndarray]:
         first = words.offsets[spans.rows] + spans.starts
@@ -169,9 +171,10 @@ def _cut_verified(texts: pa.Array, passages: pa.ListArray) -> Columns:
         sha1(b" ".join(content.values[start:end].tobytes().split())).digest() == digest
         for start, end, digest in zip(*in_bytes(claimed), digests)
     ]
-    removed = Spans(claimed.rows[is_copy], claimed.starts[is_copy], claimed.lengths[is_copy]).merged()
+    removed = claimed.where(is_copy).merged()
     starts, ends = in_bytes(removed)
-    kept = Spans(removed.rows, starts - content.offsets[removed.rows], ends - starts).cut_from(content)
+    removed_bytes = Spans(removed.rows, starts - content.offsets[removed.rows], ends - starts)
+    kept = removed_bytes.cut_from(content)
     count = len(texts)
     return kept.to_binary(), np.diff(words.offsets), removed.covered(count), removed.to_lists(count)
 
@@ -188,7 +191,8 @@ def remove_repeated_passages(docs: DataFrame, k: int = 50) -> DataFrame:
         raise ValueError("an edge needs at least two words")
     texts = one_row_per_id(docs.select("doc_id", "text"))
     passages = repeated_passages(texts, k).select("doc_id", "start", "length", "source_digest")
-    cut = text_function(_cut_verified, f"kept binary, n_words long, n_removed long, removed {SPANS}")
+    schema = f"kept binary, n_words long, n_removed long, removed {SPANS}"
+    cut = text_function(_cut_verified, schema)
     return (
         with_spans(texts, store(passages, "passages"), "left")
         .select("doc_id", cut("text", "spans").alias("cut"))

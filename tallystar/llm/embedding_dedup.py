@@ -119,10 +119,8 @@ class IndexedVectors:
         """Rows of ``vec_id``, ``links`` and ``root``; a vector's ``links`` add up over its rows."""
         visits = self.rows.select("*", F.posexplode("cells").alias("step", "cell"))
         crowds = {"resident": F.count_if(F.col("step") == 0), "visitor": F.count("*")}
-        parts = visits.groupBy("cell").agg(
-            *[F.ceil(n / self.search.tile_size).alias(f"{role}_parts") for role, n in crowds.items()]
-        )
-        parts = store(parts.where("resident_parts > 0"), "cells")
+        needed = [F.ceil(n / self.search.tile_size).alias(f"{k}_parts") for k, n in crowds.items()]
+        parts = store(visits.groupBy("cell").agg(*needed).where("resident_parts > 0"), "cells")
         visits = visits.join(broadcast_if_small(parts, parts.count()), "cell")
 
         def dealt(rows: DataFrame, role: str, other: str) -> DataFrame:
@@ -157,7 +155,10 @@ class IndexedVectors:
 
 
 def _count_links(
-    queries: pa.RecordBatch, dimensions: int, search: VectorSearch, batches: Iterator[pa.RecordBatch]
+    queries: pa.RecordBatch,
+    dimensions: int,
+    search: VectorSearch,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
     vectors, cells = _unit_vectors(queries["embedding"], dimensions), _cells(queries)
     for batch in batches:
@@ -198,7 +199,9 @@ def index_vectors(vectors: DataFrame, search: VectorSearch = VectorSearch()) ->
     return IndexedVectors(store(indexed, "indexed_vectors"), dimensions, search)
 
 
-def near_duplicate_vectors(embeddings: DataFrame, search: VectorSearch = VectorSearch()) -> DataFrame:
+def near_duplicate_vectors(
+    embeddings: DataFrame, search: VectorSearch = VectorSearch()
+) -> DataFrame:
     """Per vector: its ``n_links``, the smallest id it is connected to, and whether it is that one.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
@@ -209,8 +212,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: VectorSearch = VectorS
     indexed = index_vectors(vectors, search)
     links = store(indexed.links(), "links")
     components = smallest_reachable(links.select("vec_id", "root")).toDF("vec_id", "component")
+    degrees = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
     found = (
-        indexed.rows.join(links.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
+        indexed.rows.join(degrees, "vec_id", "left")
         .join(components, "vec_id", "left")
         .select(
             "embedding",

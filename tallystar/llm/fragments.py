@@ -86,4 +86,5 @@ def distinct_fragments(fragments: DataFrame) -> DataFrame:
 def with_spans(texts: DataFrame, spans: DataFrame, how: str = "inner") -> DataFrame:
     """Give each text the list of its ``spans``, which its own length bounds."""
     span = F.struct(*spans.drop("doc_id").columns)
-    return texts.join(spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans")), "doc_id", how)
+    lists = spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+    return texts.join(lists, "doc_id", how)

@@ -29,7 +29,6 @@ from tallystar.workspace import output_folder
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
-NEAR_COPIES = NearCopies(shingle_words=4)
 MIX = MixSettings(volume=1.5, max_repeats=2)
 
 # The grades that the two flags of a label amount to.
@@ -84,7 +83,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without the passages of 50 words that an earlier one holds."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
     joined = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(joined, 256).alias("kept_sha256"))
+    digest = F.sha2(joined, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, on shingles of four words."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), NEAR_COPIES)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, NearCopies(shingle_words=4))
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +122,12 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark."""
-    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return flag_contamination(docs, benchmark)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return flag_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive the web pages, storing equal ones once, and list the records as they are read back."""
+    """Archive the web pages, storing equal ones once, and list the records as read back."""
     folder = f"{output_folder(spark, output_dir)}/archives"
     warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
     return warc.read_archives(spark, folder).select(
@@ -141,3 +142,20 @@ def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links and group at a cosine of 0.95 or more."""
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        language_id,
+        quality_scores,
+        minhash_dedup,
+        substring_dedup,
+        suffix_dedup,
+        embedding_dedup,
+        benchmark_leaks,
+        source_mix,
+        token_ids,
+        page_archive,
+    )
+}

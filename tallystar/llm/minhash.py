@@ -58,6 +58,10 @@ def _lowest(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     return splittable(rows.groupBy(key).agg(F.min(value).alias(name)), key)
 
 
+def _shingles(texts: pa.Array, rule: NearCopies) -> Columns:
+    return [signatures.shingle_sets(texts, rule.shingle_words).to_lists()]
+
+
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
     """(``bucket``, ``doc_id``, the bucket's ``first_id``) for buckets of several documents."""
     entries = distinct.select("doc_id", F.explode("bands").alias("bucket"))
@@ -159,16 +163,15 @@ def _connect_tile(tile: pa.RecordBatch, rule: NearCopies) -> Columns:
 def _components(distinct: DataFrame, texts: DataFrame, rule: NearCopies) -> list[DataFrame]:
     """Two relabellings which, one after the other, take a distinct set to its component."""
     members = store(_shared_buckets(distinct), "buckets")
-    shingles_of = text_function(
-        lambda text: [signatures.shingle_sets(text, rule.shingle_words).to_lists()], "set array<long>"
-    )
+    shingles_of = text_function(partial(_shingles, rule=rule), "set array<long>")
     candidates = distinct.join(members.select("doc_id").distinct(), "doc_id").join(texts, "doc_id")
     candidates = candidates.withColumn("shingles", shingles_of("text")["set"]).drop("text")
     candidates = store(candidates, "candidates")
     stars = smallest_reachable(_links_to_first(members, candidates, rule))
 
     others = members.where("doc_id != first_id").withColumn("component", F.col("doc_id"))
-    tiles = _tiles(_labelled(others, stars, "component"), candidates, rule).join(candidates, "doc_id")
+    others = _labelled(others, stars, "component")
+    tiles = _tiles(others, candidates, rule).join(candidates, "doc_id")
     connect, keys = partial(_connect_tile, rule=rule), ["low", "high"]
     bridges = map_groups(spread(tiles, *keys), keys, connect, "one long, other long")
     return [stars, smallest_reachable(bridges)]

@@ -113,8 +113,8 @@ class Mix:
 
     def amounts(self) -> DataFrame:
         """Each document's ``size``, its source's size and ``target``, and the words ``taken``."""
-        zero = F.lit(0).cast("long")
-        taken = F.aggregate(self._stretches(), zero, lambda n, part: n + part["end"] - part["start"])
+        lengths = F.transform(self._stretches(), lambda part: part["end"] - part["start"])
+        taken = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, words: total + words)
         return self.placed.select(
             "doc_id", "size", "source_size", "target", taken.alias("taken"), "source"
         )

@@ -29,7 +29,7 @@ def _in_parts(rows: np.ndarray, size: int = _ROWS_AT_ONCE) -> list[np.ndarray]:
 def _codebook(points: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
     centroids = random.permutation(points)[:size]
     for _ in range(_LLOYD_ROUNDS):
-        nearest = np.concatenate([_distances(part, centroids).argmin(1) for part in _in_parts(points)])
+        nearest = np.hstack([_distances(part, centroids).argmin(1) for part in _in_parts(points)])
         sums, counts = np.zeros_like(centroids), np.bincount(nearest, minlength=len(centroids))
         np.add.at(sums, nearest, points)
         np.divide(sums, counts[:, None], out=centroids, where=counts[:, None] > 0)

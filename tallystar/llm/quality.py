@@ -123,14 +123,14 @@ def fit_cumulative_link(rows: SparseRows, levels: np.ndarray) -> tuple[np.ndarra
         thresholds, weights = np.split(point, [cuts])
         if (np.diff(thresholds) <= 0).any():
             return np.inf, point
-        scores, edges = rows.dot(weights * scales), np.concatenate([[-np.inf], thresholds, [np.inf]])
+        scores, edges = rows.dot(weights * scales), np.hstack([-np.inf, thresholds, np.inf])
         over, under = scores - edges[levels], edges[levels + 1] - scores
         gaps = np.diff(edges)[levels]
         loss = np.logaddexp(0, -over) + np.logaddexp(0, -under) - np.log(-np.expm1(-gaps))
         low, high = (_sigmoid(-side) + 1 / np.expm1(gaps) for side in (over, under))
         by_threshold = np.bincount(levels, low)[1:] - np.bincount(levels, high)[:-1]
         by_weight = rows.weighted_sum(high - low, len(used)) * scales + _PENALTY * weights
-        return loss.sum() + _PENALTY * weights @ weights / 2, np.concatenate([by_threshold, by_weight])
+        return loss.sum() + _PENALTY * weights @ weights / 2, np.hstack([by_threshold, by_weight])
 
     below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     start = np.concatenate([np.log(below / (1 - below)), np.zeros(len(used))])

@@ -63,7 +63,8 @@ def sign_texts(texts: pa.Array, width: int, band_rows: int) -> Columns:
     for row in range(1, band_rows):
         bands = pair_hashes(bands, minima[:, row * count : (row + 1) * count])
     digests = [xxh3_128_digest(sets[row]) for row in range(len(sets))]
-    return sets.lengths, digests, *(Ragged.from_rows(part).to_lists() for part in (signatures, bands))
+    lists = [Ragged.from_rows(matrix).to_lists() for matrix in (signatures, bands)]
+    return sets.lengths, digests, *lists
 
 
 def similarity_estimate(differing):

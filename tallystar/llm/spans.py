@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +34,9 @@ class Spans:
         offsets = np.searchsorted(self.rows, np.arange(texts + 1))
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans)
 
+    def where(self, wanted: Sequence[bool]) -> Spans:
+        return Spans(self.rows[wanted], self.starts[wanted], self.lengths[wanted])
+
     def merged(self) -> Spans:
         """The same positions as sorted spans that neither overlap nor touch within a text."""
         keys = (self.rows.astype(np.int64) << 32) + self.starts
@@ -49,4 +53,5 @@ class Spans:
         bounds = np.stack([starts, starts + self.lengths], axis=1).ravel()
         stretches = np.diff(bounds, prepend=0, append=len(content.values))
         kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
-        return Ragged.from_lengths(content.values[kept], content.lengths - self.covered(len(content)))
+        lengths = content.lengths - self.covered(len(content))
+        return Ragged.from_lengths(content.values[kept], lengths)

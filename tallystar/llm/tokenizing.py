@@ -60,7 +60,8 @@ class _WordIds(dict):
             return _as_bytes(self._tokenizer.encode(word, add_special_tokens=False).ids)
         if (letters := latin[1].lower()) != word:
             return self[letters.encode()] + self[latin[2].encode()]
-        return _as_bytes([token.id for piece, _ in self._split(word) for token in self._merge(piece)])
+        pieces = self._split(word)
+        return _as_bytes([token.id for piece, _ in pieces for token in self._merge(piece)])
 
 
 def text_encoder(definition: str, capacity: int = REMEMBERED_WORDS) -> Callable[[bytes], bytes]:

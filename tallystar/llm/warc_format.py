@@ -94,8 +94,9 @@ def check_digest(stated: str | None, content: bytes) -> None:
     """Compare a digest such as ``sha1:...``, in base 32 or 16. An unknown algorithm passes."""
     algorithm, _, value = (stated or "").partition(":")
     if algorithm.lower() in ("md5", "sha1", "sha256", "sha512"):
-        digest, value = hashlib.new(algorithm.lower(), content).digest(), value.rstrip("=")
-        if value.upper() not in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper()):
+        digest = hashlib.new(algorithm.lower(), content).digest()
+        spellings = base64.b32encode(digest).decode().rstrip("="), digest.hex().upper()
+        if value.upper().rstrip("=") not in spellings:
             raise WarcError(f"the content does not have the digest {stated}")
 
 

@@ -72,7 +72,8 @@ def near_copy_groups(texts: Texts, width: int) -> list[tuple[int, int, int, bool
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
     shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
-    links = [(a, b) for (a, b), n in shared.items() if 5 * n >= 4 * (len(sets[a]) + len(sets[b]) - n)]
+    unions = {(a, b): len(sets[a]) + len(sets[b]) - count for (a, b), count in shared.items()}
+    links = [pair for pair, count in shared.items() if 100 * count >= 80 * unions[pair]]
     found = components(sets, links)
     return [(doc_id, len(sets[doc_id]), found[doc_id], found[doc_id] == doc_id) for doc_id in sets]
 
@@ -94,7 +95,8 @@ def leaks(text: str | None, item: str | None, window=13, substitutions=2, min_wo
 def vector_groups(vectors: Mapping[int, list | None]) -> list[tuple[int, int, int, bool]]:
     """Sorted rows of id, links, component and whether it is kept, at a cosine of 0.95."""
     arrays = {key: np.array(value or [0], float) for key, value in vectors.items()}
-    units = {k: v / np.linalg.norm(v) for k, v in arrays.items() if np.isfinite(v).all() and v.any()}
+    usable = {key: array for key, array in arrays.items() if np.isfinite(array).all()}
+    units = {key: array / np.linalg.norm(array) for key, array in usable.items() if array.any()}
     links = [(a, b) for a, b in combinations(units, 2) if units[a] @ units[b] >= 0.95]
     degrees, found = Counter(end for link in links for end in link), components(vectors, links)
     return [(key, degrees[key], found[key], found[key] == key) for key in sorted(vectors)]

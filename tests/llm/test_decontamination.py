@@ -22,7 +22,7 @@ def test_every_placement_of_two_substitutions_is_caught_and_none_of_three(spread
         for places in combinations(range(13), count)
     ]
     texts += [long[25:] + ["after"], ["before"] + long[:13], long[:12], long[12:24]]
-    texts += [edited(long, seed, 10) for seed in range(20)] + [short, edited(short, 0, 1), tiny]
+    texts += [edited(long, n, n) for n in range(5, 25)] + [short, edited(short, 0, 1), tiny]
     texts = numbered([*map(" ".join, texts), "!\n".join(long).upper(), *ODD_TEXTS])
     items = [*map(" ".join, (window, long, long, short, tiny)), None, ""]
     benchmark = frame(spread_spark, BENCHMARK, zip([1, None, None, 1, 2, 3, 4], items))
@@ -35,7 +35,8 @@ def test_every_placement_of_two_substitutions_is_caught_and_none_of_three(spread
 def test_overlaps_are_located_in_a_long_text(spark):
     item = prose(0, 30)
     text = " ".join(prose(1, 70_000) + item + prose(2, 5) + item)
-    found = find_overlaps(documents(spark, {5: text}), frame(spark, BENCHMARK, [(9, " ".join(item))]))
+    benchmark = frame(spark, BENCHMARK, [(9, " ".join(item))])
+    found = find_overlaps(documents(spark, {5: text}), benchmark)
     assert sorted(values(found)) == [(5, 9, 70_000, 30), (5, 9, 70_035, 30)]
 
 
@@ -49,7 +50,7 @@ def test_the_sample_documents_that_quote_an_item_are_flagged(spark, sample_dir):
         rows = values(read_corpus_table(spark, sample_dir, table))
         return {key: " ".join(text.split()) for key, text, *_ in rows}
 
-    items = spaced("benchmark").values()
-    expected = {key: any(item in text for item in items) for key, text in spaced("documents").items()}
+    items, texts = spaced("benchmark").values(), spaced("documents")
+    expected = {key: any(item in text for item in items) for key, text in texts.items()}
     assert dict(values(benchmark_leaks(spark, sample_dir), "doc_id", "contaminated")) == expected
     assert any(expected.values())

@@ -29,7 +29,8 @@ def speak(lang: str, seed: int, count: int = 40) -> str:
 def model(spark):
     rows = [(lang, speak(lang, seed)) for lang in SYLLABLES for seed in range(40)]
     rows += [(None, "unlabelled"), ("zz", None), ("zz", "123"), ("und", "unknown")]
-    return train_language_model(frame(spark, "lang string, text string", rows), texts_per_language=30)
+    docs = frame(spark, "lang string, text string", rows)
+    return train_language_model(docs, texts_per_language=30)
 
 
 def test_machines_stand_between_families_and_between_relatives_only(model):

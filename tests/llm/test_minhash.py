@@ -30,7 +30,8 @@ def test_the_corrected_estimate_is_unbiased_and_the_same_in_spark(spark, shared)
     packed = np.array(signatures.sign_texts(pa.array(texts), 1, 6)[2].to_pylist())
     differing = signatures.differing_values(packed[::2], packed[1::2])
     assert packed[0].nbytes == 64
-    assert signatures.similarity_estimate(differing).mean() == pytest.approx(shared / 1000, abs=0.02)
+    estimates = signatures.similarity_estimate(differing)
+    assert estimates.mean() == pytest.approx(shared / 1000, abs=0.02)
     pairs = frame(spark, "a array<long>, b array<long>", packed.reshape(40, 2, -1).tolist())
     assert values(pairs, signatures.differing_values_column("a", "b")) == list(zip(differing))
 

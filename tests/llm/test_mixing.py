@@ -17,7 +17,8 @@ SIZES = {"B": 100, "a": 3000, "é": 900, None: 0}
 
 @pytest.fixture(scope="module")
 def docs(spread_spark):
-    texts = [("a b\tc\nd " * 5, source) for source, size in SIZES.items() for _ in range(size // 20)]
+    twenty_words = "a b\tc\nd " * 5
+    texts = [(twenty_words, source) for source, size in SIZES.items() for _ in range(size // 20)]
     texts += [(None, "a"), (" ", None)]
     rows = [(number, *row) for number, row in enumerate(texts)]
     return frame(spread_spark, "doc_id long, text string, source string", rows)

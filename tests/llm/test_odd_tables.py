@@ -20,7 +20,7 @@ LONG, LEAK = " ".join(prose(0, 60_000)), " ".join(prose(1, 20))
 NOTHING = sha256(b"").hexdigest()
 
 # Names that the operators use for columns of their own.
-CLASHING = "size count score start length spans kept row id words label place found _slice a.b".split()
+CLASHING = "size count score start length spans kept row id words label place found _slice a.b"
 
 TABLES = {
     "documents": (
@@ -37,7 +37,10 @@ TABLES = {
             (None, None, None, None, None),
         ],
     ),
-    "labels": ("doc_id long, quality int, toxic int", [(n, 1, 0) for n in (1, 3, 3, None)] + [(2,)]),
+    "labels": (
+        "doc_id long, quality int, toxic int",
+        [(1, 1, 0), (3, 1, 0), (3, 1, 0), (None, 1, 0), (2, None, None)],
+    ),
     "benchmark": ("item_id long, text string", [(None, LEAK), (None, LEAK), (1, None), (1, "")]),
     "pages": ("page_id long, url string, html string", [(1,), (2, "", ""), (2, "", ""), (None,)]),
     "embeddings": (
@@ -50,7 +53,10 @@ TABLES = {
 ROW_IDS = [1, 2, 3, 3, 4, 5, 6, 6, None, None]
 HAS_WORDS = [True] * 4 + [False] * 2 + [True] * 3 + [False]
 EXPECTED = {
-    jobs.language_id: ("doc_id lang_pred", zip(ROW_IDS, ["en" if has else "und" for has in HAS_WORDS])),
+    jobs.language_id: (
+        "doc_id lang_pred",
+        zip(ROW_IDS, ["en" if has_words else "und" for has_words in HAS_WORDS]),
+    ),
     jobs.token_ids: ("doc_id n_tokens>1", zip(ROW_IDS[:8], HAS_WORDS)),
     jobs.source_mix: ("doc_id size", enumerate([60_000, 60_000, 20, 0, 0, 2], 1)),
     jobs.substring_dedup: (
@@ -62,7 +68,10 @@ EXPECTED = {
     jobs.suffix_dedup: ("doc_id n_removed", enumerate([len(LONG)] * 2 + [0] * 4, 1)),
     jobs.benchmark_leaks: ("doc_id n_items", enumerate([0, 0, 1, 0, 0, 0], 1)),
     jobs.page_archive: ("page_id refers_to", [(1, None), (2, 1), (2, 1), (None, 1)]),
-    jobs.embedding_dedup: ("vec_id n_links component_id", [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 0, 4)]),
+    jobs.embedding_dedup: (
+        "vec_id n_links component_id",
+        [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 0, 4)],
+    ),
 }
 KEPT_BY_STAGE = {
     "language_id": [1, 2, 3, 3, 6, 6, None],
@@ -77,14 +86,16 @@ def results(spark, tmp_path_factory):
     """Runs all cases a few at a time, because one alone leaves most cores idle."""
     folders = {kind: tmp_path_factory.mktemp(kind) for kind in ("odd", "empty")}
     for name, (columns, rows) in TABLES.items():
-        schema = StructType.fromDDL(", ".join([columns, *(f"`{each}` string" for each in CLASHING)]))
+        extra = "".join(f", `{each}` string" for each in CLASHING.split())
+        schema = StructType.fromDDL(columns + extra)
         write_parquet(folders["odd"] / f"{name}.parquet", schema, rows)
         write_parquet(folders["empty"] / f"{name}.parquet", schema, [])
 
     def run(case, folder: str):
         if case in EXPECTED:
             return case(spark, folder).selectExpr(*EXPECTED[case][0].split()).collect()
-        return dict(STAGES)[case](spark, read_corpus_table(spark, folder, "documents"), folder).collect()
+        docs = read_corpus_table(spark, folder, "documents")
+        return dict(STAGES)[case](spark, docs, folder).collect()
 
     pool = ThreadPoolExecutor(max_workers=4)
     yield {

@@ -54,8 +54,9 @@ def test_overlaps_copies_and_a_passage_in_many_contexts(spread_spark, collection
 
 def test_the_ledger_of_the_sample(spark, sample_dir):
     texts = dict(values(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text"))
+    sizes = {key: len(text.encode()) for key, text in texts.items()}
     expected = {
-        (key, size := len(texts[key].encode()), size - len(kept), runs, hashlib.sha256(kept).hexdigest())
+        (key, sizes[key], sizes[key] - len(kept), runs, hashlib.sha256(kept).hexdigest())
         for key, (kept, runs) in without_repeated_bytes(texts, 200).items()
     }
     assert set(values(suffix_dedup(spark, sample_dir))) == expected

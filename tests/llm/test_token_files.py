@@ -60,8 +60,9 @@ def test_remembering_words_changes_no_id(tokenizer_dir, name):
         assert np.frombuffer(encode(text.encode()), "<u4").tolist() == expected, text
 
 
-def test_documents_come_back_in_order_from_the_files_of_the_manifest(spark, tokenizer_dir, tmp_path):
-    rows = [*enumerate([*ODD_TEXTS, " ".join(prose(1, 90_000, 50))]), (-4, "b"), (-4, "a"), (-4, "a")]
+def test_documents_come_back_in_order_from_the_listed_files(spark, tokenizer_dir, tmp_path):
+    long = " ".join(prose(1, 90_000, 50))
+    rows = [*enumerate([*ODD_TEXTS, long]), (-4, "b"), (-4, "a"), (-4, "a")]
     docs = frame(spark, "doc_id long, text string", [*rows, (None, "no id")])
     vocabulary, folder = str(tokenizer_dir / TOKENIZER_FILE), tmp_path / "token files"
     write_tokens(docs, str(folder), vocabulary, end_id=9, shards=3)
@@ -80,8 +81,8 @@ def test_documents_come_back_in_order_from_the_files_of_the_manifest(spark, toke
 
 def test_the_ledger_of_the_sample(spark, sample_dir, tokenizer_dir):
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / TOKENIZER_FILE))
-    expected = {
-        doc_id: zlib.crc32(np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4"))
-        for doc_id, text in values(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
-    }
+    expected = {}
+    for doc_id, text in values(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text"):
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+        expected[doc_id] = zlib.crc32(np.array(ids, "<u4"))
     assert dict(values(token_ids(spark, sample_dir), "doc_id", "ids_crc32")) == expected

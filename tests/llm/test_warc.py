@@ -10,7 +10,7 @@ import pytest
 import zstandard
 from pyspark.errors import PythonException
 
-from tallystar.llm.jobs import page_archive
+from tallystar.llm.__main__ import main
 from tallystar.llm.tables import read_corpus_table
 from tallystar.llm.warc import read_archives, read_records, write_archives
 from tallystar.llm.warc_format import FrameReader, WarcError
@@ -59,7 +59,7 @@ def test_the_dictionary_comes_from_the_leading_frame(pack):
     ids=range(9),
 )
 def test_a_bad_record_is_reported_and_the_next_is_read(sound, damaged, message):
-    bad, good = errors(zstandard.compress(RECORD.replace(sound, damaged)) + zstandard.compress(RECORD))
+    bad, good = errors(b"".join(map(zstandard.compress, [RECORD.replace(sound, damaged), RECORD])))
     assert message in bad and good is None
 
 
@@ -76,7 +76,8 @@ def test_cut_foreign_and_oversized_frames():
 def test_a_folder_without_a_manifest_fails_or_reports_its_faults(spark, tmp_path):
     (tmp_path / "crawl.warc.zst").write_bytes(zstandard.compress(RECORD) + b"junk")
     found = values(read_archives(spark, str(tmp_path), strict=False), "payload", "error")
-    assert found == [(b"hello", None), (None, "not a Zstandard frame; the rest of the file is unread")]
+    fault = "not a Zstandard frame; the rest of the file is unread"
+    assert found == [(b"hello", None), (None, fault)]
     with pytest.raises(PythonException, match="crawl.warc.zst at byte"):
         read_archives(spark, str(tmp_path)).collect()
 
@@ -106,11 +107,13 @@ def test_equal_pages_are_stored_once_unless_they_are_small(spread_spark, tmp_pat
     assert revisit.url == "http://example.com/a%20b%0D%0AWARC-Type:%20x"
 
 
-def test_the_sample_pages_round_trip_with_a_dictionary(spark, sample_dir, tmp_path):
+def test_the_sample_pages_round_trip_with_a_dictionary(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallystar.llm.__main__.build_session", lambda: spark)
+    main(["page_archive", "--data", sample_dir, "--output", str(tmp_path)])
     pages = values(read_corpus_table(spark, sample_dir, "pages"), "page_id", "html")
     expected = {
         (key, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), "response", None)
         for key, data in ((key, html.encode()) for key, html in pages)
     }
-    assert set(values(page_archive(spark, sample_dir, str(tmp_path)))) == expected
+    assert set(values(spark.read.parquet(f"{tmp_path}/page_archive"))) == expected
     assert {file.read_bytes()[:4] for file in tmp_path.rglob("*.warc.zst")} == {b"\x5d\x2a\x4d\x18"}
