@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.llm.decontamination import decontaminate
-from tallystar.llm.jobs import MIX, NEAR_COPIES, alternating_weights, token_ledger
+from tallystar.llm.jobs import MIX, alternating_weights, token_ledger
 from tallystar.llm.language import keep_languages, train_language_model
 from tallystar.llm.minhash import drop_near_duplicates
 from tallystar.llm.mixing import plan_mix
@@ -23,8 +23,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, and one row of each id."""
-    return drop_near_duplicates(docs, NEAR_COPIES).select(*DOCUMENT_COLUMNS)
+    """Keep one row of each group that shares 80% of its five-word shingles: the smallest id."""
+    return drop_near_duplicates(docs).select(*DOCUMENT_COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
