@@ -184,8 +184,9 @@ def remove_repeated_passages(docs: DataFrame, k: int = 50) -> DataFrame:
 
     Returns ``doc_id``, the remaining ``text`` with its layout, ``n_words`` before, ``n_removed``
     and the ``removed`` spans of words. Windows are judged on the input; a repeat within one
-    document does not count. A null text is empty, and one under ``k`` words stays as it is. Ids
-    follow :func:`one_row_per_id`, other columns play no part, and an empty table gives no row.
+    document does not count. A null text is empty, one under ``k`` words stays as it is, and a
+    long one is searched whole. Ids follow :func:`one_row_per_id`, other columns play no part, and
+    an empty table gives no row.
     """
     if k < 2:
         raise ValueError("an edge needs at least two words")

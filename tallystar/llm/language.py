@@ -207,7 +207,8 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of ``languages`` (by default any learned one).
 
-    Undetermined texts go, and so do those that score under ``min_score``.
+    Undetermined texts go, and so do those that score under ``min_score``. Each row is judged on
+    its own, so repeated rows stay repeated, other columns pass through, and no rows give none.
     """
     found = model.identify("text")
     wanted = list(languages or [code for family in model.families for code in family])

@@ -150,8 +150,9 @@ def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSetti
     """Decide which words of ``docs`` (``doc_id``, ``text``, ``source``) the mix takes.
 
     Sources are ordered by code point; null is a source too, and comes last. A null or blank text
-    has size 0 and is never taken. Ids follow :func:`one_row_per_id`, other columns play no part,
-    and an empty table gives an empty mix. The plan depends on the seed, not on partitioning.
+    has size 0 and is never taken, and a long one fills several blocks. Ids follow
+    :func:`one_row_per_id`, other columns play no part, and an empty table gives an empty mix. The
+    plan depends on the seed, not on partitioning.
     """
     docs = one_row_per_id(docs)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")

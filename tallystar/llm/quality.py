@@ -151,8 +151,9 @@ class QualityModel:
     def rate(self, text: Column | str, min_grade: float) -> Column:
         """A struct of ``expected_grade`` and the ``tail_probability`` of reaching ``min_grade``.
 
-        Only the whole text counts, so equal texts get equal results. A null or blank text has
-        the lowest grade for certain. If nothing was rated, both values are null.
+        Only the whole text counts, however long, so repeated rows get equal results and no other
+        column plays a part. A null or blank text has the lowest grade for certain. If nothing
+        was rated, both values are null.
         """
         schema = "expected_grade double, tail_probability double"
         if not len(self.grades):

@@ -118,8 +118,8 @@ def remove_repeated_bytes(
 
     Returns ``doc_id``, the ``kept`` bytes (a cut may split a character), ``n_bytes`` before,
     ``n_removed`` and the maximal ``removed`` spans. All occurrences go, within one document too,
-    and no match crosses documents. A null text is empty. Ids follow :func:`one_row_per_id`, other
-    columns play no part, and an empty table gives no row.
+    and no match crosses documents. A null text is empty, and a long one is searched whole. Ids
+    follow :func:`one_row_per_id`, other columns play no part, and an empty table gives no row.
 
     Tasks keep the files of their rounds under ``scratch_dir``, by default in the shared folder.
     A collection writes a few hundred of them in turn, so the storage should open files quickly.

@@ -99,10 +99,11 @@ def write_tokens(
 ) -> None:
     """Encode every ``text``, append ``end_id``, and write the ids in the order of ``doc_id``.
 
-    A null text is empty, so it gives the end id alone. Rows that share an id are all written,
-    ordered by text, because a mix repeats documents on purpose. A row without an id is left out,
-    and other columns are ignored. An empty table gives an empty manifest. There are at most
-    ``shards`` files, by default one per shuffle partition. A finished folder is never replaced.
+    A null or empty text gives the end id alone, and a long one is never cut. Rows that share an id
+    are all written, ordered by text, because a mix repeats documents on purpose. A row without an
+    id is left out, and other columns are ignored. An empty table gives an empty manifest. There
+    are at most ``shards`` files, by default one per shuffle partition. A finished folder is never
+    replaced.
     """
     spark = docs.sparkSession
     location, ending = StoragePath(spark, folder).uri, struct.pack("<I", end_id)
