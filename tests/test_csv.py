@@ -116,6 +116,11 @@ def test_no_record_gathers_the_rest_of_a_file(spark, tmp_path, monkeypatch):
     assert problems == {(None,): 10, ("broken quoting",): 1}
 
 
+def test_a_header_must_be_one_line(spark, tmp_path):
+    with pytest.raises(ValueError, match="leaves a quote open"):
+        read_csv(spark, source(tmp_path, 'n,"a\nb"\n1,x\n'))
+
+
 def test_a_bad_record_fails_even_a_job_that_skips_its_column(spark, tmp_path):
     table = read_csv(spark, source(tmp_path, "n,a\n1,x\ntwo,y\n"), NUMBERED)
     with pytest.raises(SparkRuntimeException, match="n is not a bigint in .*source.csv: two,y"):
