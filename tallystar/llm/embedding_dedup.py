@@ -7,6 +7,7 @@ into tiles of bounded size, and a tile returns counts and a spanning forest inst
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from tallystar.llm.multi_index import MultiIndex
 from tallystar.llm.tables import one_row_per_id, smallest_reachable, store
 from tallystar.operators.joins import broadcast_if_small, spread
 
+log = logging.getLogger(__name__)
+
 _TILE = ["cell", "resident_part", "visitor_part"]
 _SAMPLED_PER_CENTROID = 16
 
@@ -189,6 +192,7 @@ def index_vectors(vectors: DataFrame, search: VectorSearch = VectorSearch()) ->
     random = np.random.default_rng(search.seed)
     index = MultiIndex.fit(sample, math.ceil(centroids), random)
     visits = index.calibrate(sample, search.min_cosine, search.target_recall, random)
+    log.info("%d vectors each visit %d of %d cells", count, visits, math.ceil(centroids) ** 2)
 
     def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:

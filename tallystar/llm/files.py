@@ -8,6 +8,11 @@ import uuid
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+
+from tallystar.filesystem import StoragePath
+
+MANIFEST = "manifest"
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -33,3 +38,21 @@ def create_part(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
     name = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}{suffix}"
     storage.create_dir(path)
     return name, storage.open_output_stream(f"{path}/{name}", compression=None, buffer_size=1 << 20)
+
+
+def _is_finished(spark: SparkSession, folder: str) -> bool:
+    return (StoragePath(spark, folder) / MANIFEST / "_SUCCESS").exists()
+
+
+def write_manifest(parts: DataFrame, folder: str) -> None:
+    """Run the tasks that write a folder's files. Only an unfinished folder may be written again."""
+    if _is_finished(parts.sparkSession, folder):
+        raise FileExistsError(f"{folder} is already finished")
+    parts.write.mode("overwrite").parquet(f"{folder}/{MANIFEST}")
+
+
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each file of a finished folder."""
+    if not _is_finished(spark, folder):
+        raise FileNotFoundError(f"{folder} has no finished manifest")
+    return spark.read.parquet(f"{folder}/{MANIFEST}")

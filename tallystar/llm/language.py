@@ -52,6 +52,7 @@ _TOLERANCE = 0.1
 # A text on the edge of a machine's margin gets a confidence of 0.95.
 _CONFIDENCE_SLOPE = np.log(19)
 
+_LETTER = r"\p{L}"
 _LETTERS_OR_SPACE = np.array(
     [byte if bytes([byte]).isalpha() or byte > 127 else ord(" ") for byte in range(256)], np.uint8
 )
@@ -111,7 +112,7 @@ class LanguageModel:
 
     def _predict(self, texts: pa.Array) -> Columns:
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
+        has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False)
         if self.families and has_letter.true_count:
             judged, rows = np.flatnonzero(has_letter), ngram_features(texts.filter(has_letter))
             winners, family_scores = self._tournament(rows, self.families)
@@ -144,7 +145,7 @@ def train_language_model(
     there, the model knows no language.
     """
     labelled = docs.select("lang", "text", F.xxhash64("text").alias("draw")).where(
-        (F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}")
+        (F.col("lang") != UNDETERMINED) & F.col("text").rlike(_LETTER)
     )
     draws = labelled.select("lang", "draw").distinct()
     drawn = top_per_group(draws, ["lang"], ["draw"], texts_per_language)
@@ -209,7 +210,10 @@ def keep_languages(
 
     Undetermined texts go, and so do those that score under ``min_score``. Each row is judged on
     its own, so repeated rows stay repeated, other columns pass through, and no rows give none.
+    A model that has learned no language rejects only the texts without a letter.
     """
+    if not (model.families or languages):
+        return docs.where(F.col("text").rlike(_LETTER))
     found = model.identify("text")
     wanted = list(languages or [code for family in model.families for code in family])
     return docs.where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))

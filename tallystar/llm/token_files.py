@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallystar.filesystem import StoragePath
 from tallystar.llm.arrays import Ragged, run_starts
 from tallystar.llm.batches import Columns, map_batches, text_slices
-from tallystar.llm.files import create_part, open_file
+from tallystar.llm.files import create_part, open_file, read_manifest, write_manifest
 from tallystar.llm.pfor import BLOCK_LENGTH, pack_blocks, unpack_blocks
 from tallystar.llm.tokenizing import text_encoder
 
@@ -129,7 +129,7 @@ def write_tokens(
         .repartitionByRange(shards or int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    map_batches(ordered, write_shard, _MANIFEST).write.parquet(f"{location}/manifest")
+    write_manifest(map_batches(ordered, write_shard, _MANIFEST), location)
     shared.destroy()
 
 
@@ -148,7 +148,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     little-endian unsigned 32-bit numbers.
     """
     location = StoragePath(spark, folder).uri
-    manifest = spark.read.schema(_MANIFEST).parquet(f"{location}/manifest")
+    manifest = read_manifest(spark, location)
     # The window sees one row per file.
     before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     files = manifest.select("shard", "file", before.alias("start"))

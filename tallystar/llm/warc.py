@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallystar.filesystem import StoragePath
 from tallystar.llm import warc_format
 from tallystar.llm.batches import Columns, map_batches, text_slices
-from tallystar.llm.files import create_part, open_file
+from tallystar.llm.files import MANIFEST, create_part, open_file, read_manifest, write_manifest
 from tallystar.llm.warc_format import FrameReader, Record, WarcError
 from tallystar.operators.joins import splittable
 
@@ -46,7 +46,6 @@ DICTIONARY_BYTES = 1 << 16
 DICTIONARY_PAGES = 500
 _PAGE_END_BYTES = 2048
 
-_MANIFEST = "file string, n_records long, n_bytes long"
 _BATCH_BYTES = 1 << 22
 _HTTP_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})\s*$", re.IGNORECASE | re.MULTILINE)
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
@@ -142,7 +141,8 @@ def write_archives(
             yield [name], [count], [size]
 
     marked = _mark_revisits(pages, revisit_min_bytes)
-    map_batches(marked, write_files, _MANIFEST).write.parquet(f"{location}/manifest")
+    parts = map_batches(marked, write_files, "file string, n_records long, n_bytes long")
+    write_manifest(parts, location)
 
 
 def _describe(record: Record) -> dict:
@@ -204,8 +204,8 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True) -> Data
     location = place.uri
     if not place.exists():
         raise FileNotFoundError(location)
-    if (place / "manifest").exists():
-        files = spark.read.schema(_MANIFEST).parquet(f"{location}/manifest").select("file")
+    if (place / MANIFEST).exists():
+        files = read_manifest(spark, location).select("file")
     else:
         names = [[name] for name in place.names() if name.endswith(".warc.zst")]
         files = spark.createDataFrame(names, "file string")

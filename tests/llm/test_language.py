@@ -60,7 +60,9 @@ def test_filtering_keeps_rows_whole(spark, model):
 @pytest.mark.parametrize(("label", "expected"), [("en", ("en", 1.0)), (None, ("und", 0.0))])
 def test_a_model_of_one_language_or_none(spark, label, expected):
     docs = frame(spark, "lang string, text string", [(label, "words")])
-    assert values(docs, train_language_model(docs).identify("text")) == [(expected,)]
+    model = train_language_model(docs)
+    assert values(docs, model.identify("text")) == [(expected,)]
+    assert keep_languages(docs, model).count() == 1
 
 
 def test_held_out_documents_of_the_sample(spark, larger_sample_dir):

@@ -6,7 +6,6 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tallystar.llm.arrays import Ragged
@@ -65,6 +64,9 @@ def test_documents_come_back_in_order_from_the_listed_files(spark, tokenizer_dir
     rows = [*enumerate([*ODD_TEXTS, long]), (-4, "b"), (-4, "a"), (-4, "a")]
     docs = frame(spark, "doc_id long, text string", [*rows, (None, "no id")])
     vocabulary, folder = str(tokenizer_dir / TOKENIZER_FILE), tmp_path / "token files"
+    (folder / "manifest").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError):
+        read_tokens(spark, str(folder))
     write_tokens(docs, str(folder), vocabulary, end_id=9, shards=3)
     assert len(list(folder.glob("*.pfor"))) == 3
     (folder / "part-00000-failed-attempt.pfor").write_bytes(b"made up for the test")
@@ -75,7 +77,7 @@ def test_documents_come_back_in_order_from_the_listed_files(spark, tokenizer_dir
         expected.append((doc_id, start, len(ids), np.array(ids, "<u4").tobytes()))
         start += len(ids)
     assert sorted(values(read_tokens(spark, str(folder)))) == expected
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError):
         write_tokens(docs, str(folder), vocabulary, end_id=9)
 
 
