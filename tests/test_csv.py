@@ -1,6 +1,8 @@
 """CSV sources and exports. The broken files in here are made up for the tests."""
 
 import csv
+import io
+import random
 from collections import Counter
 from datetime import datetime
 
@@ -85,6 +87,18 @@ def test_line_ends_may_be_mixed_at_every_size(session, tmp_path, first, second,
     assert_same_rows(values(read_csv(session, source(tmp_path, text), NUMBERED)), expected * 3)
 
 
+def test_random_quotes_commas_and_line_ends_survive_at_every_size(session, tmp_path):
+    draw, text = random.Random(0), io.StringIO()
+    texts = ["".join(draw.choices('"",\n\n\r a', k=draw.randint(1, 6))) for _ in range(400)]
+    rows = list(zip(texts[::2], range(200), texts[1::2]))
+    for row in [*[()] * 70, ("a", "n", "b"), *rows]:
+        quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(text, quoting=quoting).writerow(row)
+        text.seek(text.tell() - 2)
+        text.write(draw.choice(["\r\n", "\n\n"]))
+    assert_same_rows(values(read_csv(session, source(tmp_path, text.getvalue()), NUMBERED)), rows)
+
+
 @pytest.mark.parametrize("last", [("end", 4), ("two\nlines", 4)])
 def test_a_stray_quote_in_a_large_file_swallows_no_lines(spread_spark, tmp_path, last):
     path = source(tmp_path, "a,n\n" + f'5" disk,1\nplain,2\ndisk 3",3\n"{last[0]}",4\n' * 20)
