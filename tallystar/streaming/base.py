@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallystar.session import temporary_settings
+from tallystar.session import preferred_settings, temporary_settings
 from tallystar.sinks.tables import BatchLog
 from tallystar.sources.schemas import SALES_FEED
 
@@ -74,7 +74,7 @@ class StreamJob(ABC):
         self.set_up()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        with temporary_settings(self.spark, STATE_SETTINGS | sizing):
+        with preferred_settings(self.spark, STATE_SETTINGS), temporary_settings(self.spark, sizing):
             return (
                 self.prepare(stream)
                 .writeStream.foreachBatch(self.process)
