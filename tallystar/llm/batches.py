@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +22,9 @@ from tallystar.llm.arrays import run_starts, signed
 SLICE_BYTES = 1 << 18
 _ROW_BYTES = 64
 
+# Spark would send up to 64 MB at once, and both sides keep buffers of several times a batch.
+_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", str(8 * SLICE_BYTES))
+
 # Output columns in the order of a schema: Arrow arrays, NumPy arrays or lists.
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -33,6 +36,12 @@ def slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*cuts, len(texts)]))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless the user has. Plans read this when they run."""
+    if spark.conf.get(_BATCH_LIMIT[0], None) is None:
+        spark.conf.set(*_BATCH_LIMIT)
+
+
 def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -46,6 +55,7 @@ def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
 
 def text_function(compute: Callable[..., Columns], schema: str) -> Callable[..., Column]:
     """A column function that returns a struct of ``schema``. Its first argument is the text."""
+    _prefer_small_batches(SparkSession.active())
     make_batch = _batch_maker(schema)
 
     def run(*columns: pa.Array) -> pa.Array:
@@ -59,6 +69,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into any number of rows of ``schema``."""
+    _prefer_small_batches(rows.sparkSession)
     make_batch = _batch_maker(schema)
     return rows.mapInArrow(lambda batches: map(make_batch, compute(batches)), schema)
 

@@ -75,15 +75,18 @@ def ngram_features(texts: pa.Array) -> SparseRows:
     return root_shares(count_hashes(parts, HASH_BITS))
 
 
-def fit_svm(rows: SparseRows, signs: np.ndarray) -> np.ndarray:
-    """Weights under squared hinge loss, by dual coordinate descent (Hsieh et al., ICML 2008)."""
+def fit_svm(rows: SparseRows, signs: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Weights under squared hinge loss, by dual coordinate descent (Hsieh et al., ICML 2008).
+
+    Each epoch visits the rows in a seeded shuffle of ``order``.
+    """
     weights, duals = np.zeros(1 << HASH_BITS), np.zeros(len(rows))
-    amounts = Ragged(rows.amounts * np.repeat(signs, rows.buckets.lengths), rows.buckets.offsets)
+    amounts = Ragged(rows.amounts, rows.buckets.offsets)
     softness, random = 1 / (2 * _COST), np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         largest_step = 0.0
-        for row in random.permutation(len(rows)):
-            buckets, values = rows.buckets[row], amounts[row]
+        for row in random.permutation(order):
+            buckets, values = rows.buckets[row], signs[row] * amounts[row]
             slope = weights.take(buckets) @ values - 1 + softness * duals[row]
             if step := max(-slope / (1 + softness), -duals[row]):
                 duals[row] += step
@@ -191,8 +194,8 @@ def _fit_machines(
     )
 
     def fit(group: pa.RecordBatch) -> Columns:
-        group = group.sort_by([(name, "ascending") for name in ("draw", "view", "sign")])
-        weights = fit_svm(SparseRows.from_batch(group), group["sign"].to_numpy())
+        signs, views, draws = (group[name].to_numpy() for name in ("sign", "view", "draw"))
+        weights = fit_svm(SparseRows.from_batch(group), signs, np.lexsort([signs, views, draws]))
         return group["contest"][:1], [weights.tobytes()]
 
     dealt = examples.repartitionById(len(contests), "contest")
