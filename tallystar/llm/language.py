@@ -14,14 +14,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import GOLDEN, Ragged
 from tallystar.llm.batches import Columns, map_groups, text_function
 from tallystar.llm.features import FEATURES_SCHEMA, SparseRows, count_hashes, root_shares
 from tallystar.operators.joins import spread
-from tallystar.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
 
@@ -147,12 +146,11 @@ def train_language_model(
     without a language, labelled ``und`` or without a letter teach nothing; if no other row is
     there, the model knows no language.
     """
-    labelled = docs.select("lang", "text", F.xxhash64("text").alias("draw")).where(
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw")
+    labelled = docs.select("lang", "text", draw).where(
         (F.col("lang") != UNDETERMINED) & F.col("text").rlike(_LETTER)
     )
-    draws = labelled.select("lang", "draw").distinct()
-    drawn = top_per_group(draws, ["lang"], ["draw"], texts_per_language)
-    last_draws = drawn.groupBy("lang").agg(F.max("draw")).limit(MAX_MACHINES + 2).collect()
+    last_draws = _last_draws(labelled, texts_per_language).limit(MAX_MACHINES + 2).collect()
     learned = _by_family([lang for lang, _ in last_draws], families)
     contests = list(combinations(learned, 2))
     for family in learned:
@@ -166,6 +164,23 @@ def train_language_model(
     return LanguageModel(learned, _fit_machines(sample, contests))
 
 
+def _last_draws(labelled: DataFrame, count: int) -> DataFrame:
+    """For each language, a draw up to which it has nearly ``count`` distinct texts, or all.
+
+    The draws are counted on a logarithmic scale, so a language has a thousand rows at most.
+    """
+    levels = (
+        labelled.select("lang", "draw")
+        .distinct()
+        .groupBy("lang", F.floor(16 * F.log2("draw")))
+        .agg(F.count("*").alias("texts"), F.min("draw").alias("first"), F.max("draw").alias("last"))
+    )
+    so_far = F.sum("texts").over(Window.partitionBy("lang").orderBy("first"))
+    whole, begun = so_far <= count, so_far - F.col("texts") < count
+    last = F.when(whole, F.col("last")).when(begun, F.col("first"))
+    return levels.select("lang", last.alias("draw")).groupBy("lang").max("draw")
+
+
 def _by_family(languages: Sequence[str], families: Mapping[str, Sequence[str]]) -> list[Side]:
     relatives = {code: codes for codes in families.values() for code in codes}
     known = set(languages)
