@@ -19,11 +19,17 @@ _WORDWISE_NORMALIZER = {
         {"type": "Lowercase"},
     ],
 }
-_WORDWISE_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
+_WORDWISE_PRE_TOKENIZER = {
+    "type": "Sequence",
+    "pretokenizers": [
+        {
+            "type": "Split",
+            "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+            "behavior": "Removed",
+            "invert": True,
+        },
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
 }
 
 _LATIN_WORD = re.compile(r'([A-Za-zÀ-ÖØ-öø-ÿ]+)([!"#$%&()*,.:;?]*)')
@@ -42,8 +48,11 @@ class _WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer, capacity: int):
         self._tokenizer, self._capacity = tokenizer, capacity
-        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._merge = tokenizer.model.tokenize
+        # A run of lower-case letters is a single piece, which is respelt letter by letter.
+        letters = filter(_LATIN_WORD.fullmatch, map(chr, range(256)))
+        respelt = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(letter): respelt(letter)[0][0] for letter in letters}
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self._encode(word.decode())
@@ -60,8 +69,7 @@ class _WordIds(dict):
             return _as_bytes(self._tokenizer.encode(word, add_special_tokens=False).ids)
         if (letters := latin[1].lower()) != word:
             return self[letters.encode()] + self[latin[2].encode()]
-        pieces = self._split(word)
-        return _as_bytes([token.id for piece, _ in pieces for token in self._merge(piece)])
+        return _as_bytes([token.id for token in self._merge(word.translate(self._spelling))])
 
 
 def text_encoder(definition: str, capacity: int = REMEMBERED_WORDS) -> Callable[[bytes], bytes]:
@@ -75,7 +83,7 @@ def text_encoder(definition: str, capacity: int = REMEMBERED_WORDS) -> Callable[
     tokenizer.no_padding()
     is_wordwise = (
         rules["normalizer"] == _WORDWISE_NORMALIZER
-        and (rules["pre_tokenizer"] or {}).get("pretokenizers", [])[:1] == [_WORDWISE_SPLIT]
+        and rules["pre_tokenizer"] == _WORDWISE_PRE_TOKENIZER
         and all(re.fullmatch(r"<\S+>", token["content"]) for token in rules["added_tokens"])
     )
     if not is_wordwise:
