@@ -9,25 +9,27 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.columns import present
 from tallystar.functions.money import from_cents, total, total_cents
-from tallystar.operators.joins import spread
+from tallystar.operators.joins import broadcast_if_small, left_join, spread
 from tallystar.plans.star_schema import read_fact
 from tallystar.workspace import materialize
 
 SLICERS = ("region", "segment", "category", "order_year")
 
+_COUNTED = ("order_id", "customer_id")
 
-def _distinct_counts(lines: DataFrame, slicers: Sequence[str], counted: str) -> DataFrame:
+
+def _distinct_counts(lines: DataFrame, cells: DataFrame, counted: str) -> DataFrame:
     """How many distinct values of ``counted`` each cell of the cube holds, under that name.
 
     A distinct count inside a cube would copy every line to every level. Instead, ids that touch
     the same finest cells (most orders touch only one) are represented by one of them and a weight,
     and only these go through the cube. An id's set is no larger than the cube's finest level.
     """
-    cells = F.sort_array(F.collect_set(F.struct(*slicers)))
+    slicers = cells.drop("cell").columns
     representatives = (
         lines.where(present(counted))
         .groupBy(counted)
-        .agg(cells.alias("cells"))
+        .agg(F.sort_array(F.collect_set("cell")).alias("cells"))
         .groupBy("cells")
         .agg(F.min(counted).alias("representative"), F.count("*").alias("weight"))
         .transform(spread, "representative")
@@ -38,7 +40,8 @@ def _distinct_counts(lines: DataFrame, slicers: Sequence[str], counted: str) ->
         for bit, name in enumerate(reversed(slicers))
     ]
     return (
-        representatives.select("representative", "weight", F.inline("cells"))
+        representatives.select("representative", "weight", F.explode("cells").alias("cell"))
+        .join(cells, "cell")
         .withColumn("grouping_level", levels)
         .select("representative", "weight", "grouping_level", *masked)
         .distinct()
@@ -53,19 +56,22 @@ def build_cube(fact: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
     ``grouping_level`` has a bit set for each slicer that is left open, the last slicer being the
     lowest bit. It tells an open slicer from a null in the data.
     """
-    by_customer = materialize(
-        fact.groupBy("customer_id", *slicers).agg(
-            F.count("*").alias("line_count"),
-            total("quantity").alias("units"),
-            total_cents("revenue").alias("revenue_cents"),
-            total_cents("gross_profit").alias("profit_cents"),
-        )
+    # The joins of the fact run once, and a line's finest cell is then just a number.
+    lines = materialize(fact.select(*slicers, *_COUNTED, "quantity", "revenue", "gross_profit"))
+    totals = lines.groupBy(*slicers).agg(
+        F.count("*").alias("line_count"),
+        total("quantity").alias("units"),
+        total_cents("revenue").alias("revenue_cents"),
+        total_cents("gross_profit").alias("profit_cents"),
     )
-    sums = [F.sum(name).alias(name) for name in by_customer.drop("customer_id", *slicers).columns]
-    finest = by_customer.groupBy(*slicers).agg(*sums)
+    finest = materialize(totals.withColumn("cell", F.monotonically_increasing_id()))
+    cells = broadcast_if_small(finest.select(*slicers, "cell"), finest.count())
+    lines = left_join(lines, cells, slicers, match_null_keys=True)
+
+    sums = [F.sum(name).alias(name) for name in totals.drop(*slicers).columns]
     parts = finest.cube(*slicers).agg(F.grouping_id().alias("grouping_level"), *sums)
-    for counted, lines in (("order_id", fact), ("customer_id", by_customer)):
-        counts = _distinct_counts(lines, slicers, counted)
+    for counted in _COUNTED:
+        counts = _distinct_counts(lines, cells, counted)
         parts = parts.unionByName(counts, allowMissingColumns=True)
     level = F.col("grouping_level").cast("int").alias("grouping_level")
     return parts.groupBy(level, *slicers).agg(
