@@ -6,8 +6,10 @@ components are those of all confirmed candidate pairs, but no bucket is expanded
 
 1. Documents with equal sets are collapsed into the one with the smallest id.
 2. Each bucket's members are compared with its first, which settles a group of close copies.
-3. Where a bucket still spans several components, blocks of bounded size meet in tiles. A tile
-   compares only documents that are not yet connected, and returns a spanning forest.
+3. Where a bucket still spans several components, members with too many shingles of their own are
+   ruled out, which settles a bucket that formed around a common passage.
+4. The rest meet in tiles of two blocks of bounded size. A tile compares only documents that are
+   not yet connected, and returns a spanning forest.
 """
 
 from __future__ import annotations
@@ -93,6 +95,22 @@ def _labelled(rows: DataFrame, labels: DataFrame, node: str) -> DataFrame:
     return joined.withColumn(node, F.coalesce("label", node)).drop("label")
 
 
+def _loners(members: DataFrame, candidates: DataFrame, rule: NearCopies) -> DataFrame:
+    """The members that could not be linked even to a set of all the shingles that they share."""
+    sets = candidates.join(members.select("doc_id").distinct(), "doc_id")
+    size, common = F.col("n_shingles"), F.col("n_shingles") - F.col("count")
+    return (
+        sets.select("doc_id", size, F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *[F.min(n).alias(n) for n in ("doc_id", "n_shingles")])
+        .where("holders = 1")
+        .groupBy("doc_id", size)
+        .count()
+        .where(~rule.is_link(common, size, common))
+        .select("doc_id")
+    )
+
+
 def _blocks(members: DataFrame, candidates: DataFrame, rule: NearCopies) -> DataFrame:
     """A ``block`` for each document. Related ones share a ``home``, and so mostly a block."""
     homes = _lowest(members, "doc_id", "first_id", "home")
@@ -120,6 +138,7 @@ def _tiles(members: DataFrame, candidates: DataFrame, rule: NearCopies) -> DataF
         .select("bucket", F.col("largest.component").alias("main"))
     )
     members = store(members.join(splittable(split, "bucket"), "bucket"), "split_buckets")
+    members = members.join(store(_loners(members, candidates, rule), "loners"), "doc_id", "anti")
     members = members.withColumn("is_main", F.col("component") == F.col("main"))
     members = store(members.join(_blocks(members, candidates, rule), "doc_id"), "blocks")
 

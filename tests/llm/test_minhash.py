@@ -52,6 +52,19 @@ def test_copies_are_linked_although_the_first_of_each_bucket_is_no_copy(spark, m
     assert sorted(values(found)) == near_copy_groups(texts, 5)
 
 
+def test_a_common_passage_sends_no_document_to_the_tiles(spark, monkeypatch):
+    def counted_tiles(members, *arguments):
+        found = tiles(members, *arguments)
+        counts.extend([members.count(), found.count()])
+        return found
+
+    tiles, counts = minhash._tiles, []
+    monkeypatch.setattr(minhash, "_tiles", counted_tiles)
+    texts = {number: " ".join(prose(0, 150) + prose(number, 50)) for number in range(1, 300)}
+    assert near_duplicate_groups(documents(spark, texts)).where("not kept").isEmpty()
+    assert counts[0] > 1000 and counts[1] == 0
+
+
 def test_the_ledger_of_the_sample(spark, sample_dir):
     texts = dict(values(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text"))
     assert sorted(values(minhash_dedup(spark, sample_dir))) == near_copy_groups(texts, 4)
