@@ -49,11 +49,11 @@ def build_session(
 
 
 @contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a ``with`` block, then put the old ones back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+def _swapped(
+    spark: SparkSession, before: Mapping[str, str | None], settings: Mapping[str, str]
+) -> Iterator[None]:
+    for key in before:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -64,14 +64,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Apply SQL settings for the length of a ``with`` block, then put the old ones back."""
+    return _swapped(spark, {key: spark.conf.get(key, None) for key in settings}, settings)
+
+
 def preferred_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
     """:func:`temporary_settings`, but only those for which the user has chosen no value."""
-    unchosen = {
-        key: value
-        for key, value in settings.items()
-        if spark.conf.get(key, None) in (None, SESSION_SETTINGS.get(key))
-    }
-    return temporary_settings(spark, unchosen)
+    now = {key: spark.conf.get(key, None) for key in settings}
+    unchosen = {key: now[key] for key in now if now[key] in (None, SESSION_SETTINGS.get(key))}
+    return _swapped(spark, unchosen, settings)
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
