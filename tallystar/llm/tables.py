@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.columns import column
 from tallystar.operators.components import connected_components
-from tallystar.operators.joins import splittable
+from tallystar.operators.joins import broadcast_if_small, splittable
 from tallystar.session import preferred_settings
 from tallystar.sinks.tables import write_table
 
@@ -34,14 +34,20 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     """The rows as operators that compare documents see them.
 
     A row without an id is left out. Of rows that share an id, the one with the greatest
-    ``content`` stands for all. Only the ids are shuffled unless one of them does repeat.
+    ``content`` stands for all. Only those rows are compared, so a few repeated ids do not cost a
+    shuffle of the corpus.
     """
     named = rows.where(F.col(key).isNotNull())
-    if named.groupBy(key).count().where("count > 1").isEmpty():
+    repeated = named.groupBy(key).count().where("count > 1").select(key)
+    if repeated.isEmpty():
         return named
+    repeated = store(repeated, "repeated_ids")
+    repeated = broadcast_if_small(repeated, repeated.count())
+
     whole = F.struct(*map(column, rows.columns))
-    chosen = F.max_by(whole, F.struct(content, F.to_json(whole)))
-    return store(named.groupBy(key).agg(chosen.alias("row")).select("row.*"), "distinct_rows")
+    greatest = F.max_by(whole, F.struct(content, F.to_json(whole))).alias("row")
+    chosen = named.join(repeated, key, "left_semi").groupBy(key).agg(greatest).select("row.*")
+    return store(chosen.unionByName(named.join(repeated, key, "left_anti")), "distinct_rows")
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
