@@ -34,6 +34,9 @@ _TRAILER_BYTES = struct.calcsize(_TRAILER)
 _MANIFEST = "shard int, file string, n_documents long, n_tokens long, n_bytes long"
 _TOKENS_PER_READ = 1 << 18
 
+# The rows of a hot id are split over files by so many first bytes, which keeps them in text order.
+_RANGE_KEY_BYTES = 64
+
 
 def write_token_file(
     stream: BinaryIO, documents: Iterable[tuple[np.ndarray, Ragged]], percentile: int = 90
@@ -123,10 +126,11 @@ def write_tokens(
         yield [[value] for value in (TaskContext.get().partitionId(), name, *counts)]
 
     text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).cast("binary")
+    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         docs.select(F.col("doc_id").cast("long"), text.alias("text"))
         .where(F.col("doc_id").isNotNull())
-        .repartitionByRange(shards or int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+        .repartitionByRange(shards, "doc_id", F.substring("text", 1, _RANGE_KEY_BYTES))
         .sortWithinPartitions("doc_id", "text")
     )
     write_manifest(map_batches(ordered, write_shard, _MANIFEST), location)

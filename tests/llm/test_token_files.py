@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallystar.llm.arrays import Ragged
+from tallystar.llm.files import read_manifest
 from tallystar.llm.jobs import TOKENIZER_FILE, token_ids
 from tallystar.llm.pfor import pack_blocks, unpack_blocks
 from tallystar.llm.tables import read_corpus_table
@@ -81,6 +82,19 @@ def test_documents_come_back_in_order_from_the_listed_files(spark, tokenizer_dir
         write_tokens(docs, str(folder), vocabulary, end_id=9)
 
 
+def test_the_texts_of_a_hot_id_are_split_over_files_in_order(spark, tokenizer_dir, tmp_path):
+    texts = [" ".join(prose(seed, 30)) for seed in range(200)]
+    docs = frame(spark, "doc_id long, text string", [(7, text) for text in texts])
+    vocabulary = str(tokenizer_dir / TOKENIZER_FILE)
+    write_tokens(docs, str(tmp_path), vocabulary, end_id=9, shards=4)
+
+    sizes = [row.n_documents for row in read_manifest(spark, str(tmp_path)).collect()]
+    assert len(sizes) == 4 and max(sizes) < len(texts) / 3
+    encoded = Tokenizer.from_file(vocabulary).encode_batch(sorted(texts), add_special_tokens=False)
+    stored = [row.ids for row in read_tokens(spark, str(tmp_path)).orderBy("start").collect()]
+    assert stored == [np.array([*each.ids, 9], "<u4").tobytes() for each in encoded]
+
+
 def test_the_ledger_of_the_sample(spark, sample_dir, tokenizer_dir):
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / TOKENIZER_FILE))
     expected = {}
