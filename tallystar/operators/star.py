@@ -115,18 +115,26 @@ def build_dim_products(products: DataFrame, options: StarOptions = DEFAULT_OPTIO
     return kept.withColumn("margin_pct", margin_percent(markup, F.col("list_price")))
 
 
-def build_star(
+def build_fact_and_dimensions(
     sources: Mapping[str, DataFrame],
     options: StarOptions = DEFAULT_OPTIONS,
     within: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
-    """The plans of all six outputs by name. A missing table or column fails here, not later."""
+    """The plans of these three by name. A missing table or column fails here, not later."""
     require_sources(sources)
     sales, customers, products = sources["sales"], sources["customers"], sources["products"]
-    orders = build_fact(sales, customers, products, options, within)
     return {
-        "fact_orders": orders,
+        "fact_orders": build_fact(sales, customers, products, options, within),
         "dim_customers": build_dim_customers(customers, options),
         "dim_products": build_dim_products(products, options),
-        **build_summaries(orders, within),
     }
+
+
+def build_star(
+    sources: Mapping[str, DataFrame],
+    options: StarOptions = DEFAULT_OPTIONS,
+    within: Sequence[str] = (),
+) -> dict[str, DataFrame]:
+    """The plans of all six outputs by name: :func:`build_fact_and_dimensions` and the summaries."""
+    tables = build_fact_and_dimensions(sources, options, within)
+    return tables | build_summaries(tables["fact_orders"], within)
