@@ -47,6 +47,18 @@ def test_all_text_but_the_empty_one_survives_a_round_trip(spark, tmp_path):
         assert_same_rows(values(read(spark, str(tmp_path), table.schema)), [*rows, (None, None)])
 
 
+def test_a_record_has_the_same_fields_with_and_without_a_quoted_one(spark, tmp_path):
+    texts, draw = ["", " ", " x ", "#c", "\\", "'", "NULL", "\t", "😀\u2028"], random.Random(0)
+    records = [["k", *draw.choices(texts, k=draw.randrange(5))] for _ in range(300)]
+    expected = [
+        (*[text or None for text in [*fields, "", ""][:3]], len(fields) > 3) for fields in records
+    ]
+    for first in ("k", '"k"'):
+        lines = ["a,b,c", *[",".join([first, *fields[1:]]) for fields in records]]
+        judged = judge_records(spark, source(tmp_path, "\n".join(lines)))
+        assert_same_rows(judged.selectExpr("row.*", "problem is not null").collect(), expected)
+
+
 def test_numbers_and_days_are_written_plainly_and_without_loss(spark, tmp_path):
     rows = [
         (123456789.1, datetime(2025, 3, 9)),
