@@ -40,19 +40,20 @@ def create_part(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
     return name, storage.open_output_stream(f"{path}/{name}", compression=None, buffer_size=1 << 20)
 
 
-def _is_finished(spark: SparkSession, folder: str) -> bool:
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has committed the folder's manifest."""
     return (StoragePath(spark, folder) / MANIFEST / "_SUCCESS").exists()
 
 
 def write_manifest(parts: DataFrame, folder: str) -> None:
     """Run the tasks that write a folder's files. Only an unfinished folder may be written again."""
-    if _is_finished(parts.sparkSession, folder):
+    if is_finished(parts.sparkSession, folder):
         raise FileExistsError(f"{folder} is already finished")
     parts.write.mode("overwrite").parquet(f"{folder}/{MANIFEST}")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each file of a finished folder."""
-    if not _is_finished(spark, folder):
+    if not is_finished(spark, folder):
         raise FileNotFoundError(f"{folder} has no finished manifest")
     return spark.read.parquet(f"{folder}/{MANIFEST}")

@@ -17,6 +17,7 @@ from tallystar.llm import warc
 from tallystar.llm.de_bruijn import remove_repeated_passages
 from tallystar.llm.decontamination import flag_contamination
 from tallystar.llm.embedding_dedup import near_duplicate_vectors
+from tallystar.llm.files import is_finished
 from tallystar.llm.language import train_language_model
 from tallystar.llm.minhash import NearCopies, near_duplicate_groups
 from tallystar.llm.mixing import MixSettings, Source, plan_mix
@@ -46,16 +47,21 @@ def alternating_weights(sources: Sequence[Source]) -> list[int]:
 
 
 def token_ledger(
-    docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
+    docs: DataFrame,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Write the token files of ``docs``, and list each document as it is read back from them.
 
     The vocabulary is taken from ``tokenizer_dir``, by default the folder in ``$TOKENIZER_DIR``.
+    With ``resume``, files that an earlier attempt on the same ``docs`` finished are only read.
     """
     spark = docs.sparkSession
     folder = f"{output_folder(spark, output_dir)}/tokens"
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    write_tokens(docs, folder, vocabulary, END_OF_DOCUMENT)
+    if not (resume and is_finished(spark, folder)):
+        write_tokens(docs, folder, vocabulary, END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
     return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", checksum)
 
