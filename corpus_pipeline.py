@@ -7,6 +7,8 @@ treats nulls, repeated rows and very long texts is stated by the operator that i
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.llm.decontamination import decontaminate
@@ -14,7 +16,10 @@ from tallystar.llm.jobs import MIX, alternating_weights, token_ledger
 from tallystar.llm.language import keep_languages, train_language_model
 from tallystar.llm.minhash import drop_near_duplicates
 from tallystar.llm.mixing import plan_mix
-from tallystar.llm.tables import DOCUMENT_COLUMNS, read_corpus_table, store
+from tallystar.llm.runs import RunFolder
+from tallystar.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
+
+INPUT_TABLES = ("documents", "benchmark")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +43,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return plan_mix(docs, alternating_weights, MIX).documents().select(*DOCUMENT_COLUMNS)
 
 
-def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the token files, repeats included, and list where each document's tokens lie."""
-    return token_ledger(docs)
+    return token_ledger(docs, output_dir, resume=True)
 
 
 STAGES = [
@@ -52,9 +59,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and return the ledger of the token files.
+
+    ``output_dir``, by default a new folder in the shared folder, gets a Parquet table for each
+    stage and the token files under ``tokens``. Given the same folder and unchanged inputs again,
+    a stopped run goes on after its last finished stage.
+    """
+    docs, benchmark = (read_corpus_table(spark, sf_dir, name) for name in INPUT_TABLES)
+    folder = RunFolder([docs, benchmark], output_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        options = {"output_dir": folder.path} if stage is pack_tokens else {}
+        docs = folder.result(name, partial(stage, spark, docs, sf_dir, **options))
     return docs
