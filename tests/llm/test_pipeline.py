@@ -3,23 +3,59 @@
 from collections import Counter
 from itertools import accumulate
 
+import pytest
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
+from tallystar.llm.token_files import read_tokens
 from tests.llm.corpus import edited, prose
 from tests.tables import values, write_parquet
 
+ITEMS = StructType().add("item_id", "long").add("text", "string")
+TIMES_TAKEN = {number: 2 - number % 2 for number in range(12)}
 
-def test_every_decision_reaches_the_token_files(spark, tmp_path):
+
+@pytest.fixture
+def corpus(spark, tmp_path) -> str:
     item = prose(99, 20)
     texts = {number: prose(number, 100) for number in range(12)}
     texts |= {20: ["12", "34"], 21: edited(texts[0], 0, 1), 22: prose(22, 80) + item}
     rows = [(key, " ".join(words), "en", "ab"[key % 2], 0) for key, words in texts.items()]
     columns = "doc_id long, text string, lang string, source string, n_chars long"
     write_parquet(tmp_path / "documents.parquet", StructType.fromDDL(columns), rows)
-    items = StructType.fromDDL("item_id long, text string")
-    write_parquet(tmp_path / "benchmark.parquet", items, [(1, " ".join(item))])
+    write_parquet(tmp_path / "benchmark.parquet", ITEMS, [(1, " ".join(item))])
+    return str(tmp_path)
+
+
+def stopped(*_arguments):
+    raise InterruptedError
 
-    ids, starts, sizes, _ = zip(*sorted(values(corpus_pipeline.run(spark, str(tmp_path)))))
-    assert Counter(ids) == {number: 2 - number % 2 for number in range(12)}
+
+def test_every_decision_reaches_the_token_files(spark, corpus):
+    ids, starts, sizes, _ = zip(*sorted(values(corpus_pipeline.run(spark, corpus))))
+    assert Counter(ids) == TIMES_TAKEN
     assert starts == (0, *accumulate(sizes[:-1]))
+
+
+def test_a_stopped_run_repeats_no_finished_work(spark, corpus, tmp_path, monkeypatch):
+    output = tmp_path / "run"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("tallystar.llm.jobs.read_tokens", stopped)
+        corpus_pipeline.run(spark, corpus, str(output))
+    finished = {path: path.stat().st_mtime_ns for path in output.rglob("part-*")}
+    (output / "token_ids").mkdir()
+    (output / "token_ids" / "part-0.parquet").write_bytes(b"half a file, made up for the test")
+
+    ledger = corpus_pipeline.run(spark, corpus, str(output))
+    assert Counter(row.doc_id for row in ledger.collect()) == TIMES_TAKEN
+    assert {path: path.stat().st_mtime_ns for path in finished} == finished
+    assert read_tokens(spark, str(output / "tokens")).count() == sum(TIMES_TAKEN.values())
+
+
+def test_a_folder_begun_on_other_inputs_is_refused(spark, corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stopped)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, corpus, str(tmp_path / "run"))
+    write_parquet(tmp_path / "benchmark.parquet", ITEMS, [(2, "another item")])
+    with pytest.raises(FileExistsError, match="other input files"):
+        corpus_pipeline.run(spark, corpus, str(tmp_path / "run"))
