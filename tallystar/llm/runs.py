@@ -17,11 +17,17 @@ log = logging.getLogger(__name__)
 
 INPUTS_MARK = "_INPUTS"
 
+_FILE_FACTS = ("file_path", "file_size", "file_modification_time")
+
 
 def _files_digest(tables: Sequence[DataFrame]) -> str:
     """A hash of the paths, sizes and modification times of the files that hold the tables' rows."""
-    facts = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
-    files = reduce(DataFrame.union, [rows.select(*facts) for rows in tables]).distinct()
+
+    def files_of(rows: DataFrame) -> DataFrame:
+        file = rows.metadataColumn("_metadata")
+        return rows.select(*[file[fact].alias(fact) for fact in _FILE_FACTS])
+
+    files = reduce(DataFrame.union, map(files_of, tables)).distinct()
     return str(files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0])
 
 
