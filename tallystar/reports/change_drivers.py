@@ -5,28 +5,39 @@ change most, which explains nothing, so a slice is scored by how much further it
 would have at the pace of everything still unexplained. The best slice is reported, its sales are
 taken out, and the search repeats on the rest. The reported changes therefore never overlap. Where
 the first ones exceed the quarter's change, a later one shows what worked against them.
+
+No slice can lead by more than the revenue of any one of its values allows. Values that cannot
+reach a lead which some slice is known to have are left open before the slices are formed. That
+never changes the winner, and spares forming the many slices of each small customer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.columns import all_of, present
 from tallystar.functions.money import cents, from_cents, ratio, total
-from tallystar.operators.joins import spread
+from tallystar.operators.joins import broadcast_if_small, spread
 from tallystar.operators.ordering import top_per_group
 from tallystar.operators.periods import beside_previous_period
 from tallystar.plans.star_schema import read_fact
+from tallystar.sinks.tables import write_table
+from tallystar.sizing import small_tasks
 from tallystar.workspace import materialize
 
 DIMENSIONS = ("region", "segment", "category", "sales_rep", "customer_id")
 
 _QUARTER = "quarter_start"
 _AMOUNTS = ("previous_cents", "cents")
+_VALUE = ("dimension", "value")
+
+# So many of a dimension's most promising values are scored first, to set the lead to beat.
+_PACEMAKERS = 32
 
 
 def _summed(cells: DataFrame, *keys: str) -> DataFrame:
@@ -40,36 +51,94 @@ def _finest_cells(fact: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         *dimensions,
         F.coalesce(cents("revenue"), F.lit(0)).alias("cents"),
     )
-    cells = materialize(
-        beside_previous_period(lines, dimensions, _QUARTER, F.add_months(_QUARTER, 3), ["cents"])
-    )
+    following = F.add_months(_QUARTER, 3)
+    cells = beside_previous_period(lines, dimensions, _QUARTER, following, ["cents"])
+    cells = write_table(cells, None, "cells")
     compared = F.least(*map(F.count, _AMOUNTS)).alias("compared")
-    quarters = cells.groupBy(_QUARTER).agg(compared).where("compared > 0")
+    quarters = materialize(cells.groupBy(_QUARTER).agg(compared).where("compared > 0"))
     return cells.join(F.broadcast(quarters), _QUARTER, "left_semi")
 
 
-def _best_slices(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+def _lead(before: Column, now: Column) -> Column:
+    return F.col("direction") * (now - before * F.col("pace"))
+
+
+def _is_leading(before: Column, now: Column) -> Column:
+    return (_lead(before, now) >= 1) & (F.col("direction") * (now - before) > 0)
+
+
+def _by_value(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each cell's amounts once for every ``dimension`` in which it has a ``value``."""
+    texts = F.array(*[F.col(name).cast("string") for name in dimensions])
+    return cells.select(_QUARTER, *_AMOUNTS, F.posexplode(texts).alias(*_VALUE)).where(
+        present("value")
+    )
+
+
+def _extremes(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The least and the most that any of a value's cells add up to, in each of the two quarters."""
+    ends = [
+        total(end(F.col(name), F.lit(0))).alias(f"{side}_{name}")
+        for name in _AMOUNTS
+        for side, end in (("least", F.least), ("most", F.greatest))
+    ]
+    extremes = _by_value(cells, dimensions).groupBy(_QUARTER, *_VALUE).agg(*ends)
+    return write_table(extremes, None, "extremes")
+
+
+def _contending_cells(
+    cells: DataFrame, dimensions: Sequence[str], extremes: DataFrame, trends: DataFrame
+) -> DataFrame:
+    """The cells, added up over all values that cannot be part of their quarter's best slice."""
+    ends = [(F.col(f"least_{name}"), F.col(f"most_{name}")) for name in _AMOUNTS]
+    reach = F.greatest(*[_lead(*corner) for corner in product(*ends)]).alias("reach")
+    reaches = extremes.join(trends, _QUARTER).select(_QUARTER, *_VALUE, reach)
+    pacemakers = top_per_group(reaches, [_QUARTER, "dimension"], [F.desc("reach")], _PACEMAKERS)
+    theirs = _by_value(cells, dimensions).join(F.broadcast(pacemakers), [_QUARTER, *_VALUE])
+    amounts = list(map(F.col, _AMOUNTS))
+    to_beat = (
+        _summed(theirs, *_VALUE)
+        .join(trends, _QUARTER)
+        .groupBy(_QUARTER)
+        .agg(F.max(F.when(_is_leading(*amounts), _lead(*amounts)).otherwise(1.0)).alias("to_beat"))
+    )
+    contenders = materialize(reaches.join(F.broadcast(to_beat), _QUARTER).where("reach >= to_beat"))
+    contender_count = contenders.count()
+    for number, name in enumerate(dimensions):
+        own = contenders.where(F.col("dimension") == number).select(
+            _QUARTER, F.col("value").alias("_value"), F.lit(True).alias("_contends")
+        )
+        cells = (
+            cells.withColumn("_value", F.col(name).cast("string"))
+            .join(broadcast_if_small(own, contender_count), [_QUARTER, "_value"], "left")
+            .withColumn(name, F.when(F.col("_contends"), F.col(name)))
+            .drop("_value", "_contends")
+        )
+    return _summed(cells, *dimensions)
+
+
+def _best_slices(cells: DataFrame, dimensions: Sequence[str], extremes: DataFrame) -> DataFrame:
     """For each quarter, the slice that most outran the rest in the direction of the change."""
-    before, now, direction = F.col("previous_cents"), F.col("cents"), F.col("direction")
+    before, now = map(F.col, _AMOUNTS)
     trends = _summed(cells).select(
         _QUARTER,
         F.signum(now - before).alias("direction"),
         F.when(before > 0, ratio(now, before)).otherwise(1.0).alias("pace"),
     )
+    trends = F.broadcast(materialize(trends))
     # Each cell counts for every slice that it is in: each of its values is either fixed or open.
-    slices = spread(cells, _QUARTER, *dimensions)
+    slices = spread(_contending_cells(cells, dimensions, extremes, trends), _QUARTER, *dimensions)
     for name in dimensions:
         either = F.when(present(name), F.array(F.lit(None), name))
         slices = slices.withColumn(name, F.explode_outer(either))
     fixed = sum(present(name).cast("int") for name in dimensions)
-    lead = direction * (now - before * F.col("pace"))
     leading = (
         _summed(slices, *dimensions)
-        .join(F.broadcast(trends), _QUARTER)
-        .where((fixed > 0) & (lead >= 1) & (direction * (now - before) > 0))
+        .join(trends, _QUARTER)
+        .where((fixed > 0) & _is_leading(before, now))
     )
     # Of slices that lead by the same amount, the one with the shortest description wins.
-    order = [lead.desc(), fixed, *map(F.desc, dimensions)]
+    order = [_lead(before, now).desc(), fixed, *map(F.desc, dimensions)]
     return top_per_group(leading, [_QUARTER], order, 1).select(_QUARTER, *dimensions, *_AMOUNTS)
 
 
@@ -81,14 +150,16 @@ def explain_changes(
     A null dimension means "any". A row covers the sales of its slice that no earlier ``place``
     covers, so a quarter's ``revenue_change`` values add up exactly to its ``quarter_change``.
     """
-    cells = _finest_cells(fact, dimensions)
+    with small_tasks(fact):
+        cells = _finest_cells(fact, dimensions)
+        extremes = _extremes(cells, dimensions)
     covered = all_of(
         F.col(f"best_{name}").isNull() | (F.col(name) == F.col(f"best_{name}"))
         for name in dimensions
     ) & (F.col(_QUARTER) == F.col(f"best_{_QUARTER}"))
     rows = []
     for step in range(count):
-        best = materialize(_best_slices(cells, dimensions))
+        best = materialize(_best_slices(cells, dimensions, extremes))
         rows.append(best.withColumn("step", F.lit(step)))
         one_per_quarter = F.broadcast(best.toDF(*[f"best_{name}" for name in best.columns]))
         cells = cells.join(one_per_quarter, covered, "left_anti")

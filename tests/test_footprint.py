@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tallystar.plans.refresh import run_refresh
 from tallystar.plans.settings import RefreshSettings
+from tallystar.reports.change_drivers import DIMENSIONS, explain_changes
 from tallystar.sinks import exports
 from tallystar.sources.extracts import read_sources
 from tests.comparison import assert_same_rows
+from tests.footprint import measured
 from tests.tables import change, customer, product, sale, values, write_inputs
 
 SALES_COUNT = 6000
@@ -44,3 +46,16 @@ def test_a_large_refresh_compresses_what_it_writes(spark, shop_dir, tmp_path, mo
     assert gzip.decompress(part.read_bytes()).startswith(b"order_id,customer_id,")
     assert "zstd" in result.stored["fact_orders"].inputFiles()[0]
     assert_same_rows(values(result.exported("fact_orders")), values(result.stored["fact_orders"]))
+
+
+def test_small_customers_are_not_expanded_into_all_their_slices(spark):
+    buyer, is_later = F.floor(F.col("id") / 2), F.col("id") % 2 == 1
+    fact = spark.range(4000).select(
+        F.make_date(F.lit(2025), 1 + 3 * is_later.cast("int"), F.lit(1)).alias("order_date"),
+        *[(buyer % size).alias(name) for name, size in zip(DIMENSIONS, (2, 3, 5, 7, 2000))],
+        F.when(is_later & (buyer % 6 == 0), 30.0).otherwise(10.0).alias("revenue"),
+    )
+    with measured(spark) as cost:
+        best = values(explain_changes(fact, count=1).where("place = 1"), *DIMENSIONS)
+    assert best == [(0, 0, None, None, None)]
+    assert 0 < cost.shuffled_rows < 16_000
