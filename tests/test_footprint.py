@@ -5,14 +5,16 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
+from tallystar.incremental.star import LiveStar
+from tallystar.operators import joins, key_sets
 from tallystar.plans.refresh import run_refresh
 from tallystar.plans.settings import RefreshSettings
 from tallystar.reports.change_drivers import DIMENSIONS, explain_changes
 from tallystar.sinks import exports
-from tallystar.sources.extracts import read_sources
+from tallystar.sources.extracts import FEED_END, read_sources, read_table
 from tests.comparison import assert_same_rows
 from tests.footprint import measured
-from tests.tables import change, customer, product, sale, values, write_inputs
+from tests.tables import change, customer, frame, product, sale, values, write_inputs
 
 SALES_COUNT = 6000
 
@@ -59,3 +61,31 @@ def test_small_customers_are_not_expanded_into_all_their_slices(spark):
         best = values(explain_changes(fact, count=1).where("place = 1"), *DIMENSIONS)
     assert best == [(0, 0, None, None, None)]
     assert 0 < cost.shuffled_rows < 16_000
+
+
+@pytest.fixture
+def large_batches(monkeypatch) -> None:
+    """Treat every set of keys as too large to broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+
+
+@pytest.mark.parametrize("max_words", [1, 1000])
+def test_a_sieved_key_set_is_exact(spread_spark, large_batches, monkeypatch, max_words):
+    monkeypatch.setattr(key_sets, "MAX_WORDS", max_words)
+    stored = [(None,), (0,), *((n,) for n in range(900))]
+    members = [(n,) for n in range(0, 900, 30)]
+    keys = key_sets.KeySet(frame(spread_spark, "n int", [(None,), *members, *members]), ["n"])
+    rows = frame(spread_spark, "n bigint", stored)
+    assert_same_rows(values(keys.named(rows)), [(0,), *members])
+    assert_same_rows(values(keys.others(rows)), [row for row in stored if row not in members])
+
+
+def test_a_live_star_does_not_shuffle_its_fact(spread_spark, shop_dir, tmp_path, large_batches):
+    star = LiveStar(spread_spark, str(tmp_path), FEED_END)
+    star.load(read_sources(spread_spark, shop_dir))
+    feeds = [read_table(spread_spark, shop_dir, f"{name}_feed") for name in ("sales", "customer")]
+    with measured(spread_spark) as cost:
+        star.apply(1, *feeds)
+    figures = F.count("*"), F.count("segment"), F.sum("quantity")
+    assert values(star.fact.read(), *figures) == [(6012, 6000, 6016)]
+    assert 0 < cost.shuffled_rows < 2 * SALES_COUNT
