@@ -5,6 +5,7 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
+from tallystar.incremental.merge import merged_fact
 from tallystar.incremental.star import LiveStar
 from tallystar.operators import joins, key_sets
 from tallystar.plans.refresh import run_refresh
@@ -89,3 +90,13 @@ def test_a_live_star_does_not_shuffle_its_fact(spread_spark, shop_dir, tmp_path,
     figures = F.count("*"), F.count("segment"), F.sum("quantity")
     assert values(star.fact.read(), *figures) == [(6012, 6000, 6016)]
     assert 0 < cost.shuffled_rows < 2 * SALES_COUNT
+
+
+def test_a_merge_shuffles_only_the_changed_lines(spread_spark, shop_dir, tmp_path, large_batches):
+    sources = read_sources(spread_spark, shop_dir)
+    fact = merged_fact(str(tmp_path), sources["customers"], sources["products"])
+    fact.load(sources["sales"])
+    with measured(spread_spark) as cost:
+        fact.merge(1, read_table(spread_spark, shop_dir, "sales_feed"))
+    assert values(fact.read(), F.count("*"), F.sum("quantity")) == [(6012, 6016)]
+    assert 0 < cost.shuffled_rows < SALES_COUNT / 4
