@@ -5,13 +5,14 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
+from tallystar.incremental.backfill import fact_month_backfill
 from tallystar.incremental.merge import merged_fact
 from tallystar.incremental.star import LiveStar
 from tallystar.operators import joins, key_sets
 from tallystar.plans.refresh import run_refresh
 from tallystar.plans.settings import RefreshSettings
 from tallystar.reports.change_drivers import DIMENSIONS, explain_changes
-from tallystar.sinks import exports
+from tallystar.sinks import exports, versioned
 from tallystar.sources.extracts import FEED_END, read_sources, read_table
 from tests.comparison import assert_same_rows
 from tests.footprint import measured
@@ -100,3 +101,13 @@ def test_a_merge_shuffles_only_the_changed_lines(spread_spark, shop_dir, tmp_pat
         fact.merge(1, read_table(spread_spark, shop_dir, "sales_feed"))
     assert values(fact.read(), F.count("*"), F.sum("quantity")) == [(6012, 6016)]
     assert 0 < cost.shuffled_rows < SALES_COUNT / 4
+
+
+def test_a_backfill_shuffles_the_sales_only_to_join_them(
+    spread_spark, shop_dir, large_batches, monkeypatch
+):
+    monkeypatch.setattr(versioned, "GATHERED_LOAD_BYTES", 0)
+    with measured(spread_spark) as cost:
+        months = values(fact_month_backfill(spread_spark, shop_dir), "period", "revenue_after")
+    assert months == [("2025-03", 200_800.0)]
+    assert 0 < cost.shuffled_rows < 2.5 * SALES_COUNT
