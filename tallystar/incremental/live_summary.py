@@ -16,11 +16,12 @@ from tallystar.operators.changes import (
     latest_changes,
     remaining_batches,
 )
-from tallystar.operators.joins import splittable
+from tallystar.operators.joins import repeated_customers, splittable
 from tallystar.operators.star import build_fact
 from tallystar.operators.summaries import BY_REGION, LINES, Summary
 from tallystar.sinks.tables import BatchLog
 from tallystar.sinks.versioned import VersionedTable
+from tallystar.sizing import small_tasks
 from tallystar.sources.extracts import FEED_CUTOFFS, read_sources, read_table
 from tallystar.sources.schemas import LINE_KEY
 from tallystar.workspace import output_folder
@@ -41,7 +42,9 @@ class LiveSummary:
 
     def __init__(self, path: str, summary: Summary, customers: DataFrame, products: DataFrame):
         self._summary = summary
-        self._customers = customers
+        read = {*summary.keys, *(measure.source for measure in summary.measures)}
+        reads_customers = not read.isdisjoint(customers.drop("customer_id").columns)
+        self._customers = customers if reads_customers else repeated_customers(customers)
         self._products = products
         self._ledger = BatchLog(customers.sparkSession, f"{path}/ledger")
         self._totals = VersionedTable(customers.sparkSession, f"{path}/totals")
@@ -54,7 +57,8 @@ class LiveSummary:
     def load(self, sales: DataFrame) -> None:
         """Book the sales extract as batch 0, unless the summary exists."""
         if not self._totals.has(0):
-            booked = self._book(0, self._entries(as_unchanged(sales)))
+            with small_tasks(sales):
+                booked = self._book(0, self._entries(as_unchanged(sales)))
             self._totals.commit(0, self._summary.add_up(booked))
 
     def apply(self, batch_no: int, changes: DataFrame) -> None:

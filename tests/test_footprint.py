@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.incremental.backfill import fact_month_backfill
+from tallystar.incremental.live_summary import LiveSummary
 from tallystar.incremental.merge import merged_fact
 from tallystar.incremental.star import LiveStar
 from tallystar.operators import joins, key_sets
+from tallystar.operators.summaries import BY_REP
 from tallystar.plans.refresh import run_refresh
 from tallystar.plans.settings import RefreshSettings
 from tallystar.reports.change_drivers import DIMENSIONS, explain_changes
@@ -111,3 +113,25 @@ def test_a_backfill_shuffles_the_sales_only_to_join_them(
         months = values(fact_month_backfill(spread_spark, shop_dir), "period", "revenue_after")
     assert months == [("2025-03", 200_800.0)]
     assert 0 < cost.shuffled_rows < 2.5 * SALES_COUNT
+
+
+@pytest.fixture(scope="module")
+def crowd(spark, shop_dir, tmp_path_factory) -> tuple:
+    """A session and a folder in which the customers, but not the products, are too many to send."""
+    session, folder = spark.newSession(), tmp_path_factory.mktemp("crowd")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    sources = read_sources(spark, shop_dir)
+    noise = F.concat(*[F.sha2(F.concat("customer_id", F.lit(str(n))), 512) for n in range(8)])
+    sources["customers"] = sources["customers"].withColumn("customer_name", noise)
+    for name, rows in sources.items():
+        rows.write.parquet(f"{folder}/raw_{name}.parquet")
+    return session, str(folder)
+
+
+def test_a_live_summary_starts_without_shuffling_the_sales(crowd, tmp_path):
+    sales, customers, products = read_sources(*crowd).values()
+    with measured(crowd[0]) as cost:
+        summary = LiveSummary(str(tmp_path), BY_REP, customers, products)
+        summary.load(sales)
+    assert values(summary.read(), "total_orders") == [(6012,)]
+    assert 0 < cost.shuffled_rows < SALES_COUNT / 2
