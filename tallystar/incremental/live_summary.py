@@ -17,6 +17,7 @@ from tallystar.operators.changes import (
     remaining_batches,
 )
 from tallystar.operators.joins import repeated_customers, splittable
+from tallystar.operators.key_sets import KeySet
 from tallystar.operators.star import build_fact
 from tallystar.operators.summaries import BY_REGION, LINES, Summary
 from tallystar.sinks.tables import BatchLog
@@ -85,10 +86,10 @@ class LiveSummary:
         """What the changed lines have booked so far, as one row per line, version and group."""
         # Changes cluster on recent orders; the range lets Parquet statistics skip the others.
         first, last = changes.agg(F.min("order_id"), F.max("order_id")).first()
+        in_range = self._ledger.read(before=batch_no).where(F.col("order_id").between(first, last))
         return (
-            self._ledger.read(before=batch_no)
-            .where(F.col("order_id").between(first, last))
-            .join(changes.select(*LINE_KEY), list(LINE_KEY), "left_semi")
+            KeySet(changes, LINE_KEY)
+            .named(in_range)
             .transform(splittable, *LINE_KEY)
             .groupBy(*_LINE_VERSION, *self._summary.keys)
             .agg(*[F.sum(part).alias(part) for part in self._summary.part_names])

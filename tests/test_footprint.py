@@ -10,7 +10,7 @@ from tallystar.incremental.live_summary import LiveSummary
 from tallystar.incremental.merge import merged_fact
 from tallystar.incremental.star import LiveStar
 from tallystar.operators import joins, key_sets
-from tallystar.operators.summaries import BY_REP
+from tallystar.operators.summaries import BY_REGION, BY_REP
 from tallystar.plans.refresh import run_refresh
 from tallystar.plans.settings import RefreshSettings
 from tallystar.reports.change_drivers import DIMENSIONS, explain_changes
@@ -135,3 +135,13 @@ def test_a_live_summary_starts_without_shuffling_the_sales(crowd, tmp_path):
         summary.load(sales)
     assert values(summary.read(), "total_orders") == [(6012,)]
     assert 0 < cost.shuffled_rows < SALES_COUNT / 2
+
+
+def test_a_batch_does_not_shuffle_the_ledger(spread_spark, shop_dir, tmp_path, large_batches):
+    sales, customers, products = read_sources(spread_spark, shop_dir).values()
+    summary = LiveSummary(str(tmp_path), BY_REGION, customers, products)
+    summary.load(sales)
+    with measured(spread_spark) as cost:
+        summary.apply(1, read_table(spread_spark, shop_dir, "sales_feed"))
+    assert values(summary.read(), F.sum("total_revenue")) == [(601_600.0,)]
+    assert 0 < cost.shuffled_rows < SALES_COUNT / 4
