@@ -145,3 +145,18 @@ def test_a_batch_does_not_shuffle_the_ledger(spread_spark, shop_dir, tmp_path, l
         summary.apply(1, read_table(spread_spark, shop_dir, "sales_feed"))
     assert values(summary.read(), F.sum("total_revenue")) == [(601_600.0,)]
     assert 0 < cost.shuffled_rows < SALES_COUNT / 4
+
+
+def test_wordy_csv_dimensions_cost_the_sales_no_shuffle(spark, shop_dir, tmp_path):
+    session, sources = spark.newSession(), read_sources(spark, shop_dir)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    sources["products"] = sources["products"].withColumn("supplier", F.lit("s" * 200))
+    others = spark.range(2, 500).select(F.concat(F.lit("P"), "id").alias("product_id"))
+    more = others.crossJoin(sources["products"].drop("product_id"))
+    sources["products"] = sources["products"].unionByName(more).coalesce(1)
+    for name, rows in sources.items():
+        exports.export_csv(rows, f"{tmp_path}/{name}.csv")
+    settings = RefreshSettings(f"{tmp_path}/out", folder=str(tmp_path), files={})
+    with measured(session) as cost:
+        assert run_refresh(session, settings).published("fact_orders").count() == 6012
+    assert 0 < cost.shuffled_rows < SALES_COUNT / 2
