@@ -13,15 +13,20 @@ from tallystar.operators import joins, key_sets
 from tallystar.operators.summaries import BY_REGION, BY_REP
 from tallystar.plans.refresh import run_refresh
 from tallystar.plans.settings import RefreshSettings
+from tallystar.quality.validation import sales_validation
 from tallystar.reports.change_drivers import DIMENSIONS, explain_changes
 from tallystar.sinks import exports, versioned
 from tallystar.sources.extracts import FEED_END, read_sources, read_table
+from tallystar.sources.schemas import SALES
 from tests.comparison import assert_same_rows
 from tests.footprint import measured
 from tests.tables import change, customer, frame, product, sale, values, write_inputs
 
 SALES_COUNT = 6000
 
+# Less than the sales of the hot customer take in memory.
+HOT_BYTES = 320 << 20
+
 
 @pytest.fixture(scope="module")
 def shop_dir(tmp_path_factory) -> str:
@@ -160,3 +165,23 @@ def test_wordy_csv_dimensions_cost_the_sales_no_shuffle(spark, shop_dir, tmp_pat
     with measured(session) as cost:
         assert run_refresh(session, settings).published("fact_orders").count() == 6012
     assert 0 < cost.shuffled_rows < SALES_COUNT / 2
+
+
+@pytest.fixture(scope="module")
+def hot(spark, shop_dir, tmp_path_factory) -> tuple:
+    """A session without broadcasts and a folder in which one customer has 400 MB of sales."""
+    session, folder = spark.newSession(), tmp_path_factory.mktemp("hot")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    fields = {name: F.lit(value).cast(SALES[name].dataType) for name, value in sale().items()}
+    fields["order_id"] = F.concat(F.col("id").cast("string"), F.lit("x" * 4000))
+    sales = spark.range(0, 100_000, numPartitions=16).withColumns(fields).drop("id")
+    sales.write.parquet(f"{folder}/raw_sales.parquet")
+    for table in ("raw_customers", "raw_products", "customer_feed"):
+        read_table(spark, shop_dir, table).write.parquet(f"{folder}/{table}.parquet")
+    return session, str(folder)
+
+
+def test_validation_holds_no_hot_customer_in_one_task(hot):
+    with measured(hot[0]) as cost:
+        assert sales_validation(*hot).isEmpty()
+    assert cost.shuffled_rows and cost.task_memory < HOT_BYTES
