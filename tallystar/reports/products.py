@@ -14,7 +14,8 @@ from tallystar.operators.cleaning import filter_active
 from tallystar.operators.joins import splittable
 from tallystar.operators.ordering import group_sum, over_slices, rank, running_sum, top_per_group
 from tallystar.operators.summaries import BY_PRODUCT
-from tallystar.plans.star_schema import read_fact
+from tallystar.plans.star_schema import read_fact, read_product_fact
+from tallystar.sizing import small_tasks
 from tallystar.sources.extracts import EXTRACT_DAY, read_table
 from tallystar.workspace import materialize
 
@@ -159,4 +160,6 @@ def stock_cover(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DAY) -
 
 def launch_ramp(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sales and profit build up with product age, by category and launch year."""
-    return ramp_by_age(read_fact(spark, data_dir))
+    fact = read_product_fact(spark, data_dir)
+    with small_tasks(fact):
+        return materialize(ramp_by_age(fact))

@@ -13,8 +13,10 @@ from tallystar.operators import joins, key_sets
 from tallystar.operators.summaries import BY_REGION, BY_REP
 from tallystar.plans.refresh import run_refresh
 from tallystar.plans.settings import RefreshSettings
+from tallystar.plans.star_schema import read_fact
 from tallystar.quality.validation import sales_validation
 from tallystar.reports.change_drivers import DIMENSIONS, explain_changes
+from tallystar.reports.products import launch_ramp, ramp_by_age
 from tallystar.sinks import exports, versioned
 from tallystar.sources.extracts import FEED_END, read_sources, read_table
 from tallystar.sources.schemas import SALES
@@ -185,3 +187,14 @@ def test_validation_holds_no_hot_customer_in_one_task(hot):
     with measured(hot[0]) as cost:
         assert sales_validation(*hot).isEmpty()
     assert cost.shuffled_rows and cost.task_memory < HOT_BYTES
+
+
+def assert_sales_stay_in_place(crowd, job, report) -> None:
+    with measured(crowd[0]) as cost:
+        rows = values(job(*crowd))
+    assert_same_rows(rows, values(report(read_fact(*crowd))))
+    assert rows and 0 < cost.shuffled_rows < SALES_COUNT / 2
+
+
+def test_the_launch_ramp_does_not_gather_sales_by_customer(crowd):
+    assert_sales_stay_in_place(crowd, launch_ramp, ramp_by_age)
