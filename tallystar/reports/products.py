@@ -144,7 +144,9 @@ def ramp_by_age(fact: DataFrame, period_days: int = 30) -> DataFrame:
 
 def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with most revenue in every region and quarter."""
-    return best_sellers(read_fact(spark, data_dir))
+    fact = read_product_fact(spark, data_dir)
+    with small_tasks(fact):
+        return best_sellers(fact)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:

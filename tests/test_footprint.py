@@ -16,7 +16,12 @@ from tallystar.plans.settings import RefreshSettings
 from tallystar.plans.star_schema import read_fact
 from tallystar.quality.validation import sales_validation
 from tallystar.reports.change_drivers import DIMENSIONS, explain_changes
-from tallystar.reports.products import launch_ramp, ramp_by_age
+from tallystar.reports.products import (
+    best_sellers,
+    launch_ramp,
+    ramp_by_age,
+    top_products_by_region,
+)
 from tallystar.sinks import exports, versioned
 from tallystar.sources.extracts import FEED_END, read_sources, read_table
 from tallystar.sources.schemas import SALES
@@ -198,3 +203,7 @@ def assert_sales_stay_in_place(crowd, job, report) -> None:
 
 def test_the_launch_ramp_does_not_gather_sales_by_customer(crowd):
     assert_sales_stay_in_place(crowd, launch_ramp, ramp_by_age)
+
+
+def test_the_best_sellers_do_not_gather_sales_by_customer(crowd):
+    assert_sales_stay_in_place(crowd, top_products_by_region, best_sellers)
