@@ -12,9 +12,9 @@ from tallystar.functions.columns import present
 from tallystar.functions.measures import is_active, line_revenue
 from tallystar.functions.money import cents, from_cents, total, total_cents, total_money
 from tallystar.functions.text import ascii_upper
-from tallystar.operators.star import build_fact
 from tallystar.operators.summaries import SUMMARIES, TOTAL_REVENUE, OnePassSummaries
-from tallystar.sources.extracts import read_sources
+from tallystar.plans.star_schema import read_product_fact
+from tallystar.sources.extracts import read_sources, read_table
 from tallystar.workspace import materialize
 
 # A double is exact to one part in 2**53, so a published total of over ten trillion can be off by
@@ -128,6 +128,5 @@ def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie each summary's revenue to the raw sales, and fail if one does not add up."""
-    sources = read_sources(spark, data_dir)
-    fact = build_fact(**sources)
-    return reconcile(sources["sales"], fact, OnePassSummaries(fact, (TOTAL_REVENUE,)).tables())
+    sales, fact = read_table(spark, data_dir, "raw_sales"), read_product_fact(spark, data_dir)
+    return reconcile(sales, fact, OnePassSummaries(fact, (TOTAL_REVENUE,)).tables())

@@ -10,10 +10,11 @@ from tallystar.incremental.live_summary import LiveSummary
 from tallystar.incremental.merge import merged_fact
 from tallystar.incremental.star import LiveStar
 from tallystar.operators import joins, key_sets
-from tallystar.operators.summaries import BY_REGION, BY_REP
+from tallystar.operators.summaries import BY_REGION, BY_REP, build_summaries
 from tallystar.plans.refresh import run_refresh
 from tallystar.plans.settings import RefreshSettings
 from tallystar.plans.star_schema import read_fact
+from tallystar.quality.reconciliation import reconcile, summary_reconciliation
 from tallystar.quality.validation import sales_validation
 from tallystar.reports.change_drivers import DIMENSIONS, explain_changes
 from tallystar.reports.products import (
@@ -207,3 +208,10 @@ def test_the_launch_ramp_does_not_gather_sales_by_customer(crowd):
 
 def test_the_best_sellers_do_not_gather_sales_by_customer(crowd):
     assert_sales_stay_in_place(crowd, top_products_by_region, best_sellers)
+
+
+def test_the_reconciliation_does_not_gather_sales_by_customer(crowd):
+    sales = read_table(*crowd, "raw_sales")
+    assert_sales_stay_in_place(
+        crowd, summary_reconciliation, lambda fact: reconcile(sales, fact, build_summaries(fact))
+    )
