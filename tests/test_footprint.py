@@ -215,3 +215,15 @@ def test_the_reconciliation_does_not_gather_sales_by_customer(crowd):
     assert_sales_stay_in_place(
         crowd, summary_reconciliation, lambda fact: reconcile(sales, fact, build_summaries(fact))
     )
+
+
+@pytest.mark.parametrize(("compression", "suffix"), [("auto", ".gz"), ("none", ".csv")])
+def test_a_large_export_is_plain_only_on_request(
+    spark, tmp_path, monkeypatch, compression, suffix
+):
+    monkeypatch.setattr(exports, "GZIP_ABOVE_BYTES", 0)
+    data_dir = write_inputs(tmp_path, raw_sales=[sale(sales_rep=' a,"b"\r\nc')])
+    rows = read_table(spark, data_dir, "raw_sales")
+    path = exports.write_csv({"sales": rows}, data_dir, {"sales": "out"}, compression)["sales"]
+    assert {part.suffix for part in tmp_path.glob("out/part-*")} == {suffix}
+    assert values(exports.read_export(spark, path, rows.schema)) == values(rows)
