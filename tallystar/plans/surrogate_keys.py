@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import month_name
 from tallystar.operators.cleaning import filter_active, priced_sales
+from tallystar.operators.joins import hashed
 from tallystar.operators.ordering import over_slices, rank
 from tallystar.operators.star import clean
 from tallystar.session import run_together
 from tallystar.sinks.tables import write_table
+from tallystar.sizing import small_tasks
 from tallystar.sources.extracts import read_sources
 from tallystar.workspace import output_folder
 
@@ -52,10 +54,12 @@ def key_table(dimension: DataFrame, id_column: str, key_column: str) -> DataFram
 def keyed_fact(sales: DataFrame, customer_keys: DataFrame, product_keys: DataFrame) -> DataFrame:
     """One row per sale, with numbers in place of its customer, product and date."""
     day = F.year("order_date") * 10_000 + F.month("order_date") * 100 + F.dayofmonth("order_date")
+    customers = hashed(customer_keys.select("customer_id", "customer_key"), "customer_id")
+    products = hashed(product_keys.select("product_id", "product_key"), "product_id")
     return (
         priced_sales(sales)
-        .join(customer_keys.select("customer_id", "customer_key"), "customer_id", "left")
-        .join(product_keys.select("product_id", "product_key"), "product_id", "left")
+        .join(customers, "customer_id", "left")
+        .join(products, "product_id", "left")
         .select(
             "order_id",
             _or_unknown("customer_key").alias("customer_key"),
@@ -116,7 +120,8 @@ def star_surrogate_keys(
             partial(store_keys, filter_active(sources["products"]), "product"),
         ],
     )
-    fact = write_table(keyed_fact(sources["sales"], customers, products), folder, "fact_sales")
+    with small_tasks(sources["sales"]):
+        fact = write_table(keyed_fact(sources["sales"], customers, products), folder, "fact_sales")
     calendar = write_table(calendar_table(fact), folder, "calendar")
     dimensions = {"customer_key": customers, "product_key": products, "date_key": calendar}
     check_keys_resolve(fact, dimensions)

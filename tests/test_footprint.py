@@ -14,6 +14,7 @@ from tallystar.operators.summaries import BY_REGION, BY_REP, build_summaries
 from tallystar.plans.refresh import run_refresh
 from tallystar.plans.settings import RefreshSettings
 from tallystar.plans.star_schema import read_fact
+from tallystar.plans.surrogate_keys import star_surrogate_keys
 from tallystar.quality.reconciliation import reconcile, summary_reconciliation
 from tallystar.quality.validation import sales_validation
 from tallystar.reports.change_drivers import DIMENSIONS, explain_changes
@@ -227,3 +228,9 @@ def test_a_large_export_is_plain_only_on_request(
     path = exports.write_csv({"sales": rows}, data_dir, {"sales": "out"}, compression)["sales"]
     assert {part.suffix for part in tmp_path.glob("out/part-*")} == {suffix}
     assert values(exports.read_export(spark, path, rows.schema)) == values(rows)
+
+
+def test_numbering_holds_no_hot_customer_in_one_task(hot):
+    with measured(hot[0]) as cost:
+        assert star_surrogate_keys(*hot).count() == 100_000
+    assert cost.shuffled_rows and cost.task_memory < HOT_BYTES
