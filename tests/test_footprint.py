@@ -14,6 +14,7 @@ from tallystar.operators.summaries import BY_REGION, BY_REP, build_summaries
 from tallystar.plans.refresh import run_refresh
 from tallystar.plans.settings import RefreshSettings
 from tallystar.plans.star_schema import read_fact
+from tallystar.plans.steps import sales_with_customers
 from tallystar.plans.surrogate_keys import star_surrogate_keys
 from tallystar.quality.reconciliation import reconcile, summary_reconciliation
 from tallystar.quality.validation import sales_validation
@@ -234,3 +235,9 @@ def test_numbering_holds_no_hot_customer_in_one_task(hot):
     with measured(hot[0]) as cost:
         assert star_surrogate_keys(*hot).count() == 100_000
     assert cost.shuffled_rows and cost.task_memory < HOT_BYTES
+
+
+def test_the_customer_join_holds_no_hot_customer_in_one_task(hot):
+    with measured(hot[0]) as cost:
+        sales_with_customers(*hot).write.format("noop").mode("overwrite").save()
+    assert cost.shuffled_rows and cost.task_memory < HOT_BYTES
