@@ -12,17 +12,20 @@ from tallystar.functions.columns import present
 from tallystar.functions.money import total_money
 from tallystar.operators.star import StarOptions, build_star
 from tallystar.operators.summaries import SUMMARIES, OnePassSummaries
-from tallystar.sinks.tables import write_tables
+from tallystar.sinks.tables import write_table, write_tables
+from tallystar.sizing import small_tasks
 from tallystar.sources.extracts import EXTRACT_TIME, read_sources, read_table
 from tallystar.sources.landing import OK
-from tallystar.workspace import materialize, output_folder
+from tallystar.workspace import output_folder
 
 
 def _completed(central: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
     """The central rows and, for each key that they lack, the record that was delivered last."""
     latest = F.max_by(F.struct(*central.columns), F.struct("modified_at", "file_path", "line_no"))
     records = delivered.where(present(key)).groupBy(key).agg(latest.alias("record"))
-    return central.union(materialize(records.join(central, key, "left_anti").select("record.*")))
+    added = records.join(central, key, "left_anti").select("record.*")
+    # Spark knows the size of stored rows, and so can choose a cheap join for the dimension.
+    return central.union(write_table(added, None, "added_records"))
 
 
 def consolidate(
@@ -47,7 +50,9 @@ def consolidate(
         "products": _completed(central["products"], products, "product_id"),
     }
     star = build_star(sources, options)
-    stored = write_tables({name: star[name] for name in star if name not in SUMMARIES}, output_dir)
+    tables = {name: star[name] for name in star if name not in SUMMARIES}
+    with small_tasks(central["sales"]):
+        stored = write_tables(tables, output_dir)
     summaries = {
         name: rows.orderBy(*SUMMARIES[name].keys)
         for name, rows in OnePassSummaries(stored["fact_orders"]).tables().items()

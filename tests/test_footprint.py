@@ -1,15 +1,18 @@
 """Jobs shuffle, store and hold no more than they must. All rows are made up."""
 
 import gzip
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallystar.deliveries.consolidated import consolidate
 from tallystar.incremental.backfill import fact_month_backfill
 from tallystar.incremental.live_summary import LiveSummary
 from tallystar.incremental.merge import merged_fact
 from tallystar.incremental.star import LiveStar
 from tallystar.operators import joins, key_sets
+from tallystar.operators.star import StarOptions
 from tallystar.operators.summaries import BY_REGION, BY_REP, build_summaries
 from tallystar.plans.refresh import run_refresh
 from tallystar.plans.settings import RefreshSettings
@@ -241,3 +244,16 @@ def test_the_customer_join_holds_no_hot_customer_in_one_task(hot):
     with measured(hot[0]) as cost:
         sales_with_customers(*hot).write.format("noop").mode("overwrite").save()
     assert cost.shuffled_rows and cost.task_memory < HOT_BYTES
+
+
+def test_large_deliveries_leave_small_dimensions_small(spark, shop_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    note = ("branch/notes.txt", FEED_END, random.Random(0).randbytes(500_000).hex())
+    files = [dict(zip(("file_path", "modified_at", "file_text"), note))]
+    landed = read_table(session, write_inputs(tmp_path, landing_files=files), "landing_files")
+    sources = read_sources(session, shop_dir)
+    with measured(session) as cost:
+        stored = consolidate(sources, landed, f"{tmp_path}/out", StarOptions())
+    assert stored["fact_orders"].count() == 6012
+    assert 0 < cost.shuffled_rows < SALES_COUNT / 2
