@@ -18,6 +18,7 @@ from tallystar.operators.joins import broadcast_if_small, left_join
 from tallystar.operators.star import StarOptions, build_star
 from tallystar.session import run_together
 from tallystar.sinks.tables import write_table
+from tallystar.sizing import small_tasks
 from tallystar.sources.extracts import EXTRACT_TIME, read_sources, read_table
 from tallystar.workspace import materialize, output_folder
 
@@ -76,7 +77,8 @@ def customer_contact_erasure(
 
     star = build_star(read_sources(spark, data_dir), StarOptions(as_of=EXTRACT_TIME))
     erasures = [partial(erase_contacts, folder, name, star[name], erased) for name in _ROW_COUNTS]
-    fact, dimension = run_together(spark, erasures)
+    with small_tasks(star["fact_orders"]):
+        fact, dimension = run_together(spark, erasures)
     figures = fact.unionByName(dimension, allowMissingColumns=True).groupBy("customer_id").agg(
         *[total(name).alias(name) for name in _ROW_COUNTS.values()],
         (total("values_at_start") - total("values_left")).alias("values_removed"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallystar.deliveries.consolidated import consolidate
 from tallystar.incremental.backfill import fact_month_backfill
+from tallystar.incremental.erasure import customer_contact_erasure
 from tallystar.incremental.live_summary import LiveSummary
 from tallystar.incremental.merge import merged_fact
 from tallystar.incremental.star import LiveStar
@@ -257,3 +258,9 @@ def test_large_deliveries_leave_small_dimensions_small(spark, shop_dir, tmp_path
         stored = consolidate(sources, landed, f"{tmp_path}/out", StarOptions())
     assert stored["fact_orders"].count() == 6012
     assert 0 < cost.shuffled_rows < SALES_COUNT / 2
+
+
+def test_an_erasure_holds_no_hot_customer_in_one_task(hot):
+    with measured(hot[0]) as cost:
+        assert values(customer_contact_erasure(*hot), F.sum("fact_rows")) == [(100_000,)]
+    assert cost.shuffled_rows and cost.task_memory < HOT_BYTES
