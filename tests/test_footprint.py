@@ -264,3 +264,10 @@ def test_an_erasure_holds_no_hot_customer_in_one_task(hot):
     with measured(hot[0]) as cost:
         assert values(customer_contact_erasure(*hot), F.sum("fact_rows")) == [(100_000,)]
     assert cost.shuffled_rows and cost.task_memory < HOT_BYTES
+
+
+def test_publishing_holds_no_hot_customer_in_one_task(hot, tmp_path):
+    with measured(hot[0]) as cost:
+        tables = exports.publish_bi_tables({"fact_orders": read_fact(*hot)}, "hot", str(tmp_path))
+    assert hot[0].table(tables["fact_orders"]).count() == 100_000
+    assert cost.shuffled_rows and cost.task_memory < HOT_BYTES
