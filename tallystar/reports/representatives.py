@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallystar.functions.columns import present
 from tallystar.functions.money import ratio, total_money
 from tallystar.operators.ordering import over_slices, rank
-from tallystar.plans.star_schema import read_fact
+from tallystar.plans.star_schema import read_product_fact
+from tallystar.sizing import small_tasks
 
 
 def rank_representatives(fact: DataFrame) -> DataFrame:
@@ -35,4 +36,6 @@ def rank_representatives(fact: DataFrame) -> DataFrame:
 
 def rep_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Representatives ranked by profit per region and quarter, with their previous rank."""
-    return rank_representatives(read_fact(spark, data_dir))
+    fact = read_product_fact(spark, data_dir)
+    with small_tasks(fact):
+        return rank_representatives(fact)

@@ -29,6 +29,7 @@ from tallystar.reports.products import (
     ramp_by_age,
     top_products_by_region,
 )
+from tallystar.reports.representatives import rank_representatives, rep_leaderboard
 from tallystar.sinks import exports, versioned
 from tallystar.sources.extracts import FEED_END, read_sources, read_table
 from tallystar.sources.schemas import SALES
@@ -271,3 +272,7 @@ def test_publishing_holds_no_hot_customer_in_one_task(hot, tmp_path):
         tables = exports.publish_bi_tables({"fact_orders": read_fact(*hot)}, "hot", str(tmp_path))
     assert hot[0].table(tables["fact_orders"]).count() == 100_000
     assert cost.shuffled_rows and cost.task_memory < HOT_BYTES
+
+
+def test_the_leaderboard_does_not_gather_sales_by_customer(crowd):
+    assert_sales_stay_in_place(crowd, rep_leaderboard, rank_representatives)
