@@ -35,6 +35,10 @@ def _unless(requirement: Column) -> Column:
     return ~F.coalesce(requirement, F.lit(False))
 
 
+def _looked_up(sales: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    return sales.join(hashed(splittable(known, key), key), key, "left")
+
+
 def validate_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every sale with ``reasons``: the rules that it breaks, or null if it is clean."""
     known_customers = customers.select("customer_id", F.lit(True).alias("_known")).distinct()
@@ -53,8 +57,8 @@ def validate_sales(sales: DataFrame, customers: DataFrame, products: DataFrame)
     )
     return (
         null_non_finite(sales)
-        .join(hashed(splittable(known_customers, "customer_id"), "customer_id"), "customer_id", "left")
-        .join(hashed(splittable(known_products, "product_id"), "product_id"), "product_id", "left")
+        .transform(_looked_up, known_customers, "customer_id")
+        .transform(_looked_up, known_products, "product_id")
         .select(*sales.columns, F.nullif(broken, F.lit("")).alias("reasons"))
     )
 
