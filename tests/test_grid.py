@@ -7,8 +7,9 @@ from tallystar.operators import grid
 from tallystar.operators.grid import Axis, Grid
 from tallystar.operators.joins import CELL
 from tallystar.operators.star import StarOptions, build_fact
-from tallystar.plans.refresh import run_scheduled_refresh
+from tallystar.plans.refresh import run_refresh, run_scheduled_refresh
 from tallystar.plans.settings import RefreshSettings
+from tallystar.sinks.exports import export_csv
 from tallystar.sources.extracts import read_sources
 from tests.comparison import assert_same_rows
 from tests.footprint import measured
@@ -77,3 +78,14 @@ def test_a_scheduled_refresh_shuffles_the_sales_once(spread_spark, shop_tables,
     counts = {row.table_name: row.row_count for row in result.audit}
     assert counts["sales"] == counts["fact_orders"] == SALES_COUNT
     assert 0 < cost.shuffled_rows < 1.5 * SALES_COUNT
+
+
+def test_a_refresh_from_csv_shuffles_the_sales_once(spread_spark, shop_dir, tmp_path):
+    for name, rows in read_sources(spread_spark, shop_dir).items():
+        export_csv(rows, f"{tmp_path}/{name}.csv")
+    settings = RefreshSettings(
+        f"{tmp_path}/out", folder=str(tmp_path), files={}, bi_database="grid_csv"
+    )
+    with measured(spread_spark) as cost:
+        assert run_refresh(spread_spark, settings).published("fact_orders").count() == SALES_COUNT
+    assert 0 < cost.shuffled_rows < 1.5 * SALES_COUNT
