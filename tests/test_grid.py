@@ -1,5 +1,6 @@
 """The fact from dimensions that are both too large to broadcast. All rows are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,3 +90,14 @@ def test_a_refresh_from_csv_shuffles_the_sales_once(spread_spark, shop_dir, tmp_
     with measured(spread_spark) as cost:
         assert run_refresh(spread_spark, settings).published("fact_orders").count() == SALES_COUNT
     assert 0 < cost.shuffled_rows < 1.5 * SALES_COUNT
+
+
+def test_a_published_fact_keeps_a_customers_sales_together(spread_spark, shop_tables, tmp_path):
+    settings = RefreshSettings(
+        str(tmp_path), "catalog", tables=shop_tables, files={}, bi_database="grid_catalog"
+    )
+    run_refresh(spread_spark, settings)
+    files = tmp_path.glob("bi/*/Fact_Orders/*.parquet")
+    buyers = [pq.read_table(file)["customer_id"].to_pylist() for file in files]
+    assert sum(map(len, buyers)) == SALES_COUNT
+    assert all(ids == sorted(ids) for ids in buyers)
