@@ -10,7 +10,8 @@ from tallystar.operators.joins import CELL
 from tallystar.operators.star import StarOptions, build_fact
 from tallystar.plans.refresh import run_refresh, run_scheduled_refresh
 from tallystar.plans.settings import RefreshSettings
-from tallystar.sinks.exports import export_csv
+from tallystar.plans.star_schema import read_whole_fact
+from tallystar.sinks.exports import export_csv, read_export
 from tallystar.sources.extracts import read_sources
 from tests.comparison import assert_same_rows
 from tests.footprint import measured
@@ -101,3 +102,12 @@ def test_a_published_fact_keeps_a_customers_sales_together(spread_spark, shop_ta
     buyers = [pq.read_table(file)["customer_id"].to_pylist() for file in files]
     assert sum(map(len, buyers)) == SALES_COUNT
     assert all(ids == sorted(ids) for ids in buyers)
+
+
+def test_an_export_shuffles_the_sales_once(spread_spark, shop_dir, tmp_path):
+    with measured(spread_spark) as cost:
+        fact = read_whole_fact(spread_spark, shop_dir)
+        export_csv(fact, f"{tmp_path}/orders.csv")
+    exported = read_export(spread_spark, f"{tmp_path}/orders.csv", fact.schema)
+    assert_same_rows(values(exported), values(build_fact(**read_sources(spread_spark, shop_dir))))
+    assert 0 < cost.shuffled_rows < 1.5 * SALES_COUNT
