@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 from tallystar.baskets.orders import Baskets
 from tallystar.operators.ordering import top_per_group
 from tallystar.sources.extracts import read_table
-from tallystar.workspace import materialize
 
 
-def closest_partners(baskets: Baskets, count: int = 5, min_orders: int = 2) -> DataFrame:
+def closest_partners(
+    baskets: Baskets, count: int = 5, min_orders: int = 2, only: DataFrame | None = None
+) -> DataFrame:
     """The ``count`` products that share most orders with each product, if at least ``min_orders``.
 
     ``confidence`` is the share of the product's orders that hold the partner, and ``lift`` how
-    many times the partner's share of all orders that is.
+    many times the partner's share of all orders that is. With ``only``, a table of product ids,
+    just those products get a list.
     """
     pairs = baskets.frequent_pairs(min_orders, best=count)
+    if only is not None:
+        pairs = pairs.join(only, "product_id", "left_semi")
     closest = top_per_group(pairs, ["product_id"], [F.desc("pair_orders"), "partner_id"], count)
-    products = materialize(baskets.products().select("product_id", "orders"))
+    products = baskets.product_orders
     confidence = F.col("pair_orders") / F.col("orders")
     return (
         closest.join(products, "product_id")

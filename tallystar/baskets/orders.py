@@ -14,7 +14,8 @@ Both kinds count in full: the threshold changes the method, never the result.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tallystar.functions.columns import present
 from tallystar.functions.measures import is_purchase
 from tallystar.operators.joins import broadcast_if_small, pair_join, splittable
 from tallystar.operators.ordering import top_per_group
+from tallystar.sinks.tables import write_table
 from tallystar.sources.schemas import LINE_KEY
 from tallystar.workspace import materialize
 
@@ -128,6 +130,7 @@ class Baskets:
 
     ordinary: DataFrame
     bulk: BulkOrders | None
+    _stored_pairs: dict[int, DataFrame] = field(default_factory=dict, init=False, compare=False)
 
     @classmethod
     def of(cls, sales: DataFrame, bulk_size: int = BULK_SIZE, min_lines: int = 1) -> Baskets:
@@ -176,21 +179,40 @@ class Baskets:
             F.sum(F.col("orders") * (F.col("size") - 1)).alias("companions"),
         )
 
+    @cached_property
+    def product_orders(self) -> DataFrame:
+        """(product_id, orders), stored on first use."""
+        return write_table(self.products().select("product_id", "orders"), None, "product_orders")
+
     def ordinary_pairs(self) -> DataFrame:
         """Products that meet in an ordinary order, in both directions, with all orders they share.
 
-        The columns are (product_id, partner_id, ordinary_orders, bulk_orders).
+        The columns are (product_id, partner_id, ordinary_orders, bulk_orders). A pair is counted
+        in one direction, and mirrored afterwards.
         """
         pairs = (
             self.ordinary.withColumn("product_id", F.explode("products"))
             .withColumn("partner_id", F.explode("products"))
-            .where(F.col("product_id") != F.col("partner_id"))
+            .where(F.col("product_id") < F.col("partner_id"))
             .groupBy(*PAIR)
             .agg(F.sum("orders").alias("ordinary_orders"))
         )
         if self.bulk:
-            return self.bulk.count_for(pairs)
-        return pairs.withColumn("bulk_orders", F.lit(0))
+            pairs = self.bulk.count_for(pairs)
+        else:
+            pairs = pairs.withColumn("bulk_orders", F.lit(0))
+        mirrored = F.struct(*[F.col(other).alias(name) for name, other in zip(PAIR, PAIR[::-1])])
+        both = F.inline(F.array(F.struct(*PAIR), mirrored))
+        return pairs.select(both, "ordinary_orders", "bulk_orders")
+
+    def _frequent_ordinary_pairs(self, min_orders: int) -> DataFrame:
+        """Stored on first use: few of all pairs are frequent, and finding them is costly."""
+        if min_orders not in self._stored_pairs:
+            shared = (F.col("ordinary_orders") + F.col("bulk_orders")).alias("pair_orders")
+            pairs = self.ordinary_pairs().select(*PAIR, shared)
+            pairs = pairs.where(F.col("pair_orders") >= min_orders)
+            self._stored_pairs[min_orders] = write_table(pairs, None, "frequent_pairs")
+        return self._stored_pairs[min_orders]
 
     def frequent_pairs(self, min_orders: int, best: int | None = None) -> DataFrame:
         """(product_id, partner_id, pair_orders), in both directions, from ``min_orders`` on.
@@ -198,9 +220,7 @@ class Baskets:
         A caller that keeps only each product's ``best`` partners (by orders, then id) says so, and
         is spared pairs from bulk orders that provably cannot be among them.
         """
-        shared = (F.col("ordinary_orders") + F.col("bulk_orders")).alias("pair_orders")
-        pairs = self.ordinary_pairs().select(*PAIR, shared)
-        pairs = pairs.where(F.col("pair_orders") >= min_orders)
+        pairs = self._frequent_ordinary_pairs(min_orders)
         if not self.bulk:
             return pairs
         partners = self.bulk.partner_profiles

@@ -3,6 +3,8 @@
 A product's score for a customer is its share of all buying, plus how often it is ordered along
 with the products that the customer already buys. Only the closest unbought partners of those
 products and the most popular unbought ones are scored, so no customer meets the whole range.
+
+A product goes by its ``standing`` in popularity, and an offered one is called a ``partner``.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.baskets.affinity import closest_partners
@@ -18,96 +20,191 @@ from tallystar.baskets.orders import Baskets
 from tallystar.functions.columns import present
 from tallystar.functions.measures import is_purchase
 from tallystar.operators.cleaning import filter_active, sales_before
-from tallystar.operators.joins import splittable
 from tallystar.operators.ordering import group_sum, over_slices, rank, top_per_group
+from tallystar.sinks.tables import write_table
+from tallystar.sizing import small_tasks
 from tallystar.sources.extracts import read_table
-from tallystar.workspace import materialize
+
+# A customer with more products than this is never gathered in one row.
+GATHERED_PRODUCTS = 1000
 
 # Each further list of partners is this many times as long as the one before.
 _DEEPENING = 16
 
+_PURCHASE = ["customer_id", "standing"]
+_OFFER = ["customer_id", "owned_count", "partner", "buyers"]
 
-def _popularity(owned: DataFrame) -> DataFrame:
-    """(product_id, standing, popularity): 1 for the product with most buyers, and its share."""
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    order = [F.desc("buyers"), "product_id"]
-    ranked = over_slices(buyers, [], order, standing=rank(), everyone=group_sum(F.col("buyers")))
-    share = (F.col("buyers") / F.col("everyone")).alias("popularity")
-    return materialize(ranked.select("product_id", "standing", share))
 
+def _popularity(bought: DataFrame) -> DataFrame:
+    """(product_id, standing, buyers), where the product with most buyers stands at 1."""
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    ranked = over_slices(buyers, [], [F.desc("buyers"), "product_id"], standing=rank())
+    numbered = ranked.select("product_id", F.col("standing").cast("int"), "buyers")
+    return write_table(numbered, None, "popularity")
 
-def _popular_standings(owned: DataFrame, customers: DataFrame, count: int) -> DataFrame:
-    """(customer_id, standing) rows that include each customer's ``count`` most popular gaps.
 
-    Those lie among the first ``count`` more than it owns, each within ``count`` places of the
-    top or of a product that it owns. That holds even for a customer who has nearly everything.
+def _score(confidence: Column, all_buyers: int) -> Column:
+    return confidence / F.col("owned_count") + F.col("buyers") / all_buyers
+
+
+def _by_standing(partners: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The rows of :func:`closest_partners` with the partner's buyers and the product's orders."""
+    orders = F.round(F.col("pair_orders") / F.col("confidence")).cast("bigint").alias("orders")
+    numbered = (
+        partners.join(candidates.toDF("partner_id", "partner", "buyers"), "partner_id")
+        .join(candidates.drop("buyers"), "product_id")
+        .select("standing", "place", "partner", "buyers", "pair_orders", orders)
+    )
+    return write_table(numbered, None, "partners")
+
+
+def _with_partner_lists(owned: DataFrame, partners: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each purchase with its ``list`` of partners, as plain arrays, which shuffle most tightly."""
+    figures = ["partner", "buyers", "pair_orders"]
+    in_order = F.sort_array(F.collect_list(F.struct("place", *figures)))
+    arrays = [in_order[name].cast("array<int>").alias(name) for name in figures]
+    lists = partners.repartition("standing").groupBy("standing", "orders").agg(*arrays)
+    lists = candidates.drop("buyers").join(lists, "standing", "left")
+    listed = owned.join(write_table(lists, None, "partner_lists"), "product_id")
+    return listed.select("customer_id", F.struct("standing", "orders", *figures).alias("list"))
+
+
+def _gathered_offers(
+    listed: DataFrame, leading_buyers: list[int], all_buyers: int, count: int
+) -> DataFrame:
+    """Each customer's offers with their summed ``confidence``, all after a single shuffle.
+
+    A full list with too few partners that the customer lacks gives no offer, but a row that names
+    its product as ``short``. Without such a row the scores are final, and only the best are kept.
     """
-    near_top = owned.join(customers, "customer_id").where(
-        F.col("standing") < F.col("owned_count") + count
+    owned, partners = F.col("owned"), F.col("list.partner")
+    reach = F.least(F.col("owned_count") + count, F.lit(len(leading_buyers)))
+    gaps = F.slice(F.array_except(F.sequence(F.lit(1), reach), owned), 1, count)
+    buyers = F.expr(f"array({', '.join(map(str, leading_buyers))})").cast("array<int>")
+    popular = F.struct(
+        F.lit(None).alias("standing"),
+        F.lit(1).alias("orders"),
+        gaps.alias("partner"),
+        F.transform(gaps, lambda gap: F.element_at(buyers, gap)).alias("buyers"),
+        F.array_repeat(F.lit(0), count).alias("pair_orders"),
     )
-    starts = near_top.select("customer_id", "standing").union(
-        customers.select("customer_id", F.lit(0))
+    falls_short = (F.array_size(partners) == 2 * count) & (F.array_size("new") < count)
+    at = F.array_position(partners, F.col("partner")) - 1
+    offers = (
+        listed.repartition("customer_id")
+        .groupBy("customer_id")
+        .agg(F.collect_list("list").alias("lists"), F.collect_list("list.standing").alias("owned"))
+        .withColumn("owned_count", F.array_size(owned))
+        .withColumn("list", F.explode(F.concat("lists", F.array(popular))))
+        .withColumn("new", F.slice(F.array_except(partners, owned), 1, count))
+        .withColumn("short", F.when(falls_short, F.col("list.standing")))
+        .withColumn("partner", F.explode_outer(F.when(~falls_short, F.col("new"))))
+        .withColumn("buyers", F.col("list.buyers")[at])
+        .groupBy(*_OFFER, "short")
+        .agg(F.sum(F.col("list.pair_orders")[at] / F.col("list.orders")).alias("confidence"))
     )
+    customer = Window.partitionBy("customer_id")
+    score = _score(F.col("confidence"), all_buyers)
+    place = F.row_number().over(customer.orderBy(score.desc(), "partner"))
+    is_kept = (place <= count) | (F.count("short").over(customer) > 0)
+    return offers.withColumn("is_kept", is_kept).where("is_kept").drop("is_kept")
+
+
+def _popular_gaps(owned: DataFrame, customers: DataFrame, count: int) -> DataFrame:
+    """Unowned partners that include each customer's ``count`` most popular ones.
+
+    Those lie among the first ``count`` more than it owns, each within ``count`` places of the
+    top or of a product that it owns. That holds even for a customer who has nearly everything.
+    """
+    near_top = owned.where(F.col("standing") < F.col("owned_count") + count)
+    starts = near_top.unionByName(customers.withColumn("standing", F.lit(0)))
     behind = F.sequence(F.col("standing") + 1, F.col("standing") + count)
-    return starts.select("customer_id", F.explode(behind).alias("standing"))
+    gaps = starts.withColumn("standing", F.explode(behind)).join(owned, _PURCHASE, "left_anti")
+    return gaps.withColumnRenamed("standing", "partner")
 
 
-def _unowned_partners(bought: DataFrame, baskets: Baskets, count: int) -> DataFrame:
-    """For each product of each customer, the ``count`` closest partners that the customer lacks.
+def _unowned_partners(
+    waiting: DataFrame,
+    owned: DataFrame,
+    partners: DataFrame,
+    baskets: Baskets,
+    candidates: DataFrame,
+    count: int,
+) -> DataFrame:
+    """For each ``waiting`` purchase, the ``count`` closest partners that the customer lacks.
 
-    A short list of partners settles most. Longer ones are read only where a customer owns so
-    much of the short one that it falls short.
+    Longer lists than ``partners`` are made only where a customer owns so much of the last one
+    that it falls short.
     """
-    owned = bought.toDF("customer_id", "partner_id").withColumn("is_owned", F.lit(True))
-    purchase, is_new = Window.partitionBy("customer_id", "product_id"), F.col("is_owned").isNull()
-    waiting, depth, found = bought, 2 * count, []
-    while not (found and waiting.isEmpty()):
+    owned = owned.select(*_PURCHASE).toDF("customer_id", "partner")
+    purchase = Window.partitionBy(*_PURCHASE).orderBy("place")
+    is_new, depth, found = F.col("is_owned").isNull(), 2 * count, []
+    while True:
+        is_last = F.col("place") == depth
         listed = (
-            waiting.join(closest_partners(baskets, depth), "product_id")
-            .join(owned, ["customer_id", "partner_id"], "left")
-            .withColumn("new_so_far", F.count_if(is_new).over(purchase.orderBy("place")))
+            waiting.join(partners, "standing")
+            .join(owned.withColumn("is_owned", F.lit(True)), owned.columns, "left")
+            .where(is_new | is_last)
+            .withColumn("new_so_far", F.count_if(is_new).over(purchase))
         )
-        listed = materialize(listed.where(F.col("new_so_far") <= count))
+        listed = write_table(listed.where(F.col("new_so_far") <= count), None, "unowned_partners")
         covered_before = depth // _DEEPENING if found else 0
         found.append(listed.where(is_new & (F.col("place") > covered_before)))
-        falls_short = (F.col("place") == depth) & (F.col("new_so_far") < count)
-        waiting, depth = listed.where(falls_short).select(*bought.columns), depth * _DEEPENING
-    return reduce(DataFrame.union, found).select("customer_id", "partner_id", "confidence")
+        waiting = listed.where(is_last & (F.col("new_so_far") < count)).select(*waiting.columns)
+        if waiting.isEmpty():
+            confidence = (F.col("pair_orders") / F.col("orders")).alias("confidence")
+            return reduce(DataFrame.union, found).select(*_OFFER, confidence)
+        depth *= _DEEPENING
+        wanted = candidates.join(waiting, "standing", "left_semi").select("product_id")
+        longer = closest_partners(baskets, depth, only=write_table(wanted, None, "wanted"))
+        partners = _by_standing(longer, candidates)
 
 
 def recommend(sales: DataFrame, products: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
-    """For each buyer before the cut-off, ``count`` active products it had not bought by then."""
-    purchases = materialize(
+    """For each buyer before the cut-off, ``count`` active products it had not bought by then.
+
+    A purchase goes to its customer as one row, with a short list of partners, and is scored there.
+    Only the largest customers, and the lists that fall short, take a row for every partner.
+    """
+    purchases = (
         sales_before(sales, cutoff)
         .where(present("customer_id") & is_purchase())
         .join(filter_active(products), "product_id", "left_semi")
         .select("order_id", "customer_id", "product_id", "quantity")
     )
-    bought = materialize(purchases.select("customer_id", "product_id").distinct())
-    candidates = _popularity(bought)
-    standings = candidates.select("product_id", "standing")
-    owned = bought.join(standings, "product_id")
-    customers = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("owned_count")))
-
-    suggested = (
-        _unowned_partners(bought, Baskets.of(purchases), count)
-        .join(standings.withColumnRenamed("product_id", "partner_id"), "partner_id")
-        .select("customer_id", "standing", "confidence")
-    )
-    popular = _popular_standings(owned, customers, count).withColumn("confidence", F.lit(0.0))
-    score = F.col("confidence") / F.col("owned_count") + F.col("popularity")
+    purchases = write_table(purchases, None, "purchases")
+    bought = write_table(purchases.select("customer_id", "product_id").distinct(), None, "bought")
+    candidates, all_buyers, baskets = _popularity(bought), bought.count(), Baskets.of(purchases)
+    partners = _by_standing(closest_partners(baskets, 2 * count), candidates)
+
+    sizes = bought.groupBy("customer_id").agg(F.count("*").alias("owned_count"))
+    is_large = F.col("owned_count") > GATHERED_PRODUCTS
+    large = write_table(sizes.where(is_large), None, "large_customers")
+    ordinary = bought.join(large, "customer_id", "left_anti")
+    leading = candidates.where(F.col("standing") <= GATHERED_PRODUCTS + count).collect()
+    leading_buyers = sorted((row.buyers for row in leading), reverse=True)
+    listed = _with_partner_lists(ordinary, partners, candidates)
+    gathered = _gathered_offers(listed, leading_buyers, all_buyers, count)
+    with small_tasks(purchases, shuffled_mb=4):
+        gathered = write_table(gathered, None, "gathered_offers")
+
+    short = gathered.where(present("short")).select("customer_id", "short", "owned_count")
+    unsettled = short.select(*large.columns).union(large).distinct()
+    owned = bought.join(write_table(unsettled, None, "unsettled"), "customer_id")
+    owned = owned.join(candidates, "product_id").select(*_PURCHASE, "owned_count")
+    owned = write_table(owned, None, "owned")
+    of_large = owned.where(is_large)
+    offered = candidates.withColumnRenamed("standing", "partner")
+    popular = _popular_gaps(of_large, large, count).join(offered, "partner")
     scored = (
-        suggested.union(popular)
-        .groupBy("customer_id", "standing")
-        .agg(F.sum("confidence").alias("confidence"))
-        .join(owned, ["customer_id", "standing"], "left_anti")
-        .join(candidates, "standing")
-        .join(customers, "customer_id")
-        .transform(splittable, "customer_id")
-        .withColumn("score", score)
+        _unowned_partners(of_large.union(short), owned, partners, baskets, candidates, count)
+        .union(popular.select(*_OFFER, F.lit(0.0)))
+        .union(gathered.where(present("partner")).select(*_OFFER, "confidence"))
+        .groupBy(*_OFFER)
+        .agg(_score(F.sum("confidence"), all_buyers).alias("score"))
     )
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "standing"], count)
-    return best.select("customer_id", "place", "product_id", "score")
+    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "partner"], count)
+    return best.join(offered, "partner").select("customer_id", "place", "product_id", "score")
 
 
 def product_recommendations(
