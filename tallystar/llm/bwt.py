@@ -1,9 +1,9 @@
 """The Burrows-Wheeler transform and common prefixes of many strings, built column by column.
 
 After Bauer, Cox and Rosone (2013), with the prefix lengths of Cox, Garofalo, Rosone and Sciortino
-(2016). A round inserts one more suffix of every string. It streams the last round's file into a
-new one, and on the way finds where the next suffixes belong, so a round holds only one chunk of
-the transform and a few numbers per string.
+(2016). A round inserts one more suffix of every string. Rewriting the transform for each would
+cost the square of the strings' length, so a pass takes several rounds. They look their places up
+in a directory of the last file, which is then streamed into a new one with all their suffixes.
 
 A cell of a file stands for one suffix, in sorted order. Its low byte is the symbol before that
 suffix; the rest is the length of the prefix shared with the suffix above, up to a cap.
@@ -23,107 +23,174 @@ from tallystar.llm.files import locate
 
 CHUNK_CELLS = 1 << 17
 
-# A sort key has a cell's symbol above its place in the chunk.
-_PLACE_BITS = 23
-_PLACE = (1 << _PLACE_BITS) - 1
-_SYMBOL_KEYS = np.arange(257, dtype=np.uint32) << _PLACE_BITS
+# The rounds of one pass; a multiple of four.
+PASS_COLUMNS = 20
+
+# A sort key has a cell's symbol above its place in the file.
+_SYMBOL_KEYS = np.arange(256, dtype=np.int64) << 40
+
+_LEVELS = 4
+_BLOCK = 1 << _LEVELS
+_LEVEL_OF = np.array([width.bit_length() - 1 for width in range(_BLOCK + 1)])
 
 
 @dataclass(frozen=True)
 class _Insertions:
-    """One round's suffixes in sorted order, and the prefixes shared with their neighbours."""
+    """One pass's suffixes in sorted order, and the prefixes shared with their neighbours."""
 
-    strings: np.ndarray
     places: np.ndarray
+    symbols: np.ndarray
     above: np.ndarray
     below: np.ndarray
 
-    def with_strings(self, count: int) -> _Insertions:
-        """Let strings join until there are ``count``. Empty suffixes sort first, by string."""
-        joining = np.arange(len(self.strings), count)
-        nothing = np.zeros_like(joining)
-        return _Insertions(
-            np.concatenate([joining, self.strings]),
-            np.concatenate([joining, self.places + len(joining)]),
-            np.concatenate([nothing, self.above]),
-            np.concatenate([nothing, self.below]),
-        )
-
 
-class _Scan:
-    """Works out the next round's insertions from the chunks of this round's file.
+def _count_smaller(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Binary searches that all take each step together, so their waits for memory overlap."""
+    found, span = np.zeros(len(wanted), np.int64), len(keys) + 1
+    while span > 1:
+        half = span // 2
+        found += (keys[half - 1 :].take(found) < wanted) * half
+        span -= half
+    return found
+
+
+class _Minima:
+    """The least value of any range: from two overlapping windows, and the blocks between them."""
+
+    def __init__(self, values: np.ndarray):
+        windows = np.empty((_LEVELS + 1, len(values)), values.dtype)
+        windows[0] = values
+        for level in range(_LEVELS):
+            row, half = windows[level], 1 << level
+            np.minimum(row[:-half], row[half:], out=windows[level + 1, :-half])
+        self._windows, self._size = windows.ravel(), len(values)
+        self._blocks = _Minima(windows[-1, ::_BLOCK]) if len(values) > 2 * _BLOCK else None
+
+    def lower(self, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Lower each of ``bounds``, in place, to the least value of its range, if that has any."""
+        filled = np.flatnonzero(starts < ends)
+        starts, ends = starts[filled], ends[filled]
+        widths = ends - starts
+        levels = _LEVEL_OF.take(widths, mode="clip")
+        rows = levels * self._size
+        least = np.minimum(self._windows[rows + starts], self._windows[rows + ends - (1 << levels)])
+        if len(long := np.flatnonzero(widths > 2 * _BLOCK)):
+            inner = (starts[long] >> _LEVELS) + 1, ends[long] >> _LEVELS
+            least[long] = self._blocks.lower(least[long], *inner)
+        bounds[filled] = np.minimum(bounds[filled], least)
+        return bounds
+
+
+class _Directory:
+    """Finds where new suffixes belong among those of a file.
 
     The suffix ``cX`` sorts where the ``c`` before ``X`` ranks among all symbols. Its neighbours
     come from the nearest ``c`` above and below, and it shares with them one symbol more than the
-    least prefix length on the way. So of earlier chunks only the last cell of each symbol
-    matters, and these are carried along with the least lengths between them.
+    least prefix length on the way. The symbols before the strings' ``longest`` suffixes start no
+    suffix of the file yet, so their keys stand for the empty suffixes instead.
     """
 
-    def __init__(self, strings: np.ndarray, cell_type: np.dtype):
-        self._strings = strings
-        self._ranks, self._above, self._below = np.zeros((3, len(strings)), np.int64)
-        self._counts = np.zeros(256, np.int64)
-        self._carried = np.empty(0, cell_type)
-        self._waiting = self._waiting_places = np.empty(0, np.int64)
-
-    def feed(self, chunk: np.ndarray, new: np.ndarray, new_places: np.ndarray) -> None:
-        """Take the next chunk, in which the insertions numbered ``new`` lie at ``new_places``."""
-        cells = np.concatenate([self._carried, chunk, chunk[:1]])
-        numbers = np.concatenate([self._waiting, new])
-        places = np.concatenate([self._waiting_places, new_places + len(self._carried)])
-        keys = (cells[:-1] & 0xFF).astype(np.uint32)
-        keys <<= _PLACE_BITS
-        keys |= np.arange(len(keys), dtype=np.uint32)
-        own_keys = keys[places]
-        keys.sort()
-        bounds, found = np.searchsorted(keys, _SYMBOL_KEYS), np.searchsorted(keys, own_keys)
-        symbols = own_keys >> _PLACE_BITS
-        earlier, is_last = found - bounds[symbols], found + 1 == bounds[symbols + 1]
-
-        def shared(upper: np.ndarray) -> np.ndarray:
-            ways = (keys[np.stack([upper, upper + 1], axis=1).ravel()] & _PLACE) + 1
-            return (np.minimum.reduceat(cells, ways)[::2] >> 8) + 1
-
-        is_new = places >= len(self._carried)
-        uncarried = np.maximum(self._counts - 1, 0)
-        self._ranks[new] = (uncarried[symbols] + earlier)[is_new]
-        self._counts = uncarried + np.diff(bounds)
-        follows = is_new & (earlier > 0)
-        self._above[numbers[follows]] = shared(found[follows] - 1)
-        self._below[numbers[~is_last]] = shared(found[~is_last])
-
-        lasts = np.sort(keys[bounds[1:][self._counts > 0] - 1] & _PLACE).astype(np.int64)
-        least = np.minimum.reduceat(cells[:-1], np.concatenate([[0], lasts[:-1] + 1]))
-        self._carried = least >> 8 << 8 | cells[lasts] & 0xFF
-        self._waiting, self._waiting_places = numbers[is_last], lasts.searchsorted(places[is_last])
-
-    def next_insertions(self, symbols: np.ndarray, cap: int) -> _Insertions:
-        smaller = len(symbols) + np.cumsum(self._counts) - self._counts
-        order = np.argsort(symbols, kind="stable")
-        return _Insertions(
-            self._strings[order],
-            (smaller[symbols] + self._ranks)[order],
-            np.minimum(self._above[order], cap),
-            np.minimum(self._below[order], cap),
-        )
+    def __init__(self, cells: np.ndarray, longest: np.ndarray, cap: int):
+        self.cap, self.shared = cap, (cells >> 8).astype(np.min_scalar_type(cap))
+        self.minima = _Minima(self.shared)
+        symbols = cells.astype(np.uint8)
+        symbols[longest] = 0
+        keys = np.argsort(symbols, kind="stable")
+        ends = symbols.searchsorted(np.arange(256, dtype=np.uint8), "right", sorter=keys)
+        for key, start, end in zip(_SYMBOL_KEYS[1:], ends, ends[1:]):
+            keys[start:end] += key
+        keys[len(longest) : ends[0]] = np.setdiff1d(keys[: ends[0]], longest, assume_unique=True)
+        keys[: len(longest)] = -1
+        self._keys = keys
+
+    def extend(
+        self, symbols: np.ndarray, gaps: np.ndarray, above: np.ndarray, below: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Put ``symbols`` before suffixes, and return their other three figures anew.
+
+        A suffix's gap is the number of smaller ones in the file. It shares ``above`` symbols with
+        the last of those, and ``below`` with the next.
+        """
+        own = _SYMBOL_KEYS.take(symbols)
+        found = _count_smaller(self._keys, own + gaps)
+        upper, lower = self._keys[found - 1] - own, self._keys.take(found, mode="clip") - own
+        has_upper, has_lower = upper >= 0, (gaps <= lower) & (lower < len(self._keys))
+        upper, lower = np.where(has_upper, upper, gaps), np.where(has_lower, lower, gaps)
+        above = self.minima.lower(np.minimum(above, self.cap - 1), upper + 1, gaps)
+        below = self.minima.lower(np.minimum(below, self.cap - 1), gaps + 1, lower + 1)
+        return found, (above + 1) * has_upper, (below + 1) * has_lower
+
+
+def _sorted_by(order: np.ndarray, digits: np.ndarray) -> np.ndarray:
+    """Sort numbers stably by the 32-bit ``digits`` that they index."""
+    keys = digits.take(order).astype(np.uint64) << 32 | np.arange(len(order), dtype=np.uint64)
+    keys.sort()
+    return order.take(keys.view(np.int64) & 0xFFFFFFFF)
+
+
+def _insert_columns(
+    stored: _Directory, text: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, tails: np.ndarray
+) -> _Insertions:
+    """Place the suffixes of the first columns of strings, of which the longest come first.
+
+    All tables have a row per column and an entry per string. ``tails`` has the places of the
+    suffixes that are a pass shorter, or else empty, and is overwritten with those of the new ones.
+    """
+    count, columns = len(firsts), np.arange(-1, 2 * PASS_COLUMNS)[:, None]
+    symbols = text.take(firsts + columns, mode="clip") * (columns < lengths)
+    letters, spans = symbols[1:], np.clip(lengths - columns[1 : PASS_COLUMNS + 1], 0, PASS_COLUMNS)
+    gaps = np.concatenate([tails, tails[:1]])
+    above, below = np.full((2, *gaps.shape), stored.cap, stored.shared.dtype)
+    above[:-1], above[-1] = 0, stored.shared[tails[0]]
+    strings = np.argsort(tails[0, lengths > PASS_COLUMNS])
+    for column in reversed(range(PASS_COLUMNS)):
+        joining = np.arange(len(strings), np.count_nonzero(spans[column]))
+        strings = np.concatenate([joining, strings])
+        strings = strings.take(np.argsort(letters[column].take(strings), kind="stable"))
+        shorter = [figures[column + 1].take(strings) for figures in (gaps, above, below)]
+        longer = stored.extend(letters[column].take(strings), *shorter)
+        gaps[column][strings], above[column][strings], below[column][strings] = longer
+
+    # Within a gap, the new symbols decide the order and the prefixes, and then the tails do.
+    order = _sorted_by(np.flatnonzero(spans), spans * count + tails)
+    digits = sum(letters[at : at - 4].astype(np.uint32) << 24 - 8 * at for at in range(4))
+    for column in reversed(range(0, PASS_COLUMNS, 4)):
+        order = _sorted_by(order, digits[column:])
+    gaps, above, below, spans = (figures.take(order) for figures in (gaps, above, below, spans))
+    pairs = np.flatnonzero(gaps[1:] == gaps[:-1])
+    upper, lower, equal = order[pairs], order[pairs + 1], np.zeros(len(pairs), np.uint8)
+    for column in range(0, PASS_COLUMNS, 4):
+        differences = digits[column:].take(upper) ^ digits[column:].take(lower)
+        leading = sum((differences < 256**at).view(np.uint8) for at in range(4))
+        equal += leading * (equal == column)
+    shared = np.minimum(equal, np.minimum(spans[pairs], spans[pairs + 1]))
+    alike = np.flatnonzero(shared == PASS_COLUMNS)
+    between = tails.take(upper[alike]) + 1, tails.take(lower[alike]) + 1
+    shared[alike] += stored.minima.lower(np.full(len(alike), stored.cap), *between)
+    above[pairs + 1] = below[pairs] = np.minimum(shared, stored.cap)
+
+    places = gaps + np.arange(len(order))
+    tails.put(order, places)
+    return _Insertions(places, symbols.take(order), above, below)
 
 
 def _merged_chunks(
-    old: BinaryIO, size: int, insertions: _Insertions, new_cells: np.ndarray, chunk_cells: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The old cells with the new ones among them: each chunk, its insertions and their places."""
-    places, below = insertions.places, (insertions.below << 8).astype(new_cells.dtype)
+    old: BinaryIO, size: int, insertions: _Insertions, cell_type: np.dtype, chunk_cells: int
+) -> Iterator[np.ndarray]:
+    """The old cells with the new ones among them, chunk by chunk."""
+    places, below = insertions.places, insertions.below.astype(cell_type) << 8
+    new_cells = insertions.above.astype(cell_type) << 8 | insertions.symbols
     for start in range(0, size, chunk_cells):
         end = min(start + chunk_cells, size)
         first_above, first, last_above, last = places.searchsorted([start - 1, start, end - 1, end])
         new_places = places[first:last] - start
-        chunk, is_old = np.empty(end - start, new_cells.dtype), np.ones(end - start, bool)
+        chunk, is_old = np.empty(end - start, cell_type), np.ones(end - start, bool)
         chunk[new_places], is_old[new_places] = new_cells[first:last], False
         old_bytes = old.read((len(chunk) - len(new_places)) * chunk.itemsize)
         chunk[is_old] = np.frombuffer(old_bytes, chunk.dtype)
         beneath = places[first_above:last_above] + 1 - start
         chunk[beneath] = chunk[beneath] & 0xFF | below[first_above:last_above]
-        yield chunk, np.arange(first, last), new_places
+        yield chunk
 
 
 @dataclass(frozen=True)
@@ -154,34 +221,36 @@ def index_suffixes(
     longest_first = np.argsort(-strings.lengths, kind="stable")
     starts, lengths = strings.offsets[longest_first], strings.lengths[longest_first]
     reaching = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0) + 1), side="right")
-    cell_type, size = np.min_scalar_type(cap << 8 | 0xFF), 0
-    insertions = _Insertions(*np.empty((4, 0), np.int64))
+    cell_type, size = np.min_scalar_type(cap << 8 | 0xFF), len(starts)
+    text, tails = np.pad(strings.values, (0, 1)), np.tile(np.arange(size), (PASS_COLUMNS, 1))
+    passes = range(0, len(reaching) - 1, PASS_COLUMNS)
 
     storage, folder = locate(f"{scratch}/{uuid.uuid4().hex}")
+
+    def read_cells(number: int) -> np.ndarray:
+        with storage.open_input_file(f"{folder}/{number}") as file:
+            return np.frombuffer(file.read(), cell_type)
+
     storage.create_dir(folder)
     try:
-        storage.open_output_stream(f"{folder}/{len(reaching)}").close()
-        for column in reversed(range(len(reaching))):
-            insertions, size = insertions.with_strings(reaching[column]), size + reaching[column]
-            symbols = strings.values[starts[insertions.strings] + column - 1] if column else 0
-            new_cells = (insertions.above << 8 | symbols).astype(cell_type)
-            scan = _Scan(insertions.strings, cell_type)
+        with storage.open_output_stream(f"{folder}/0") as empty_suffixes:
+            empty_suffixes.write(text[starts + lengths - 1].astype(cell_type))
+        for number, column in enumerate(reversed(passes)):
+            count = reaching[column + 1]
+            rest = starts[:count] + column, lengths[:count] - column, tails[:, :count]
+            insertions = _insert_columns(_Directory(read_cells(number), tails[0], cap), text, *rest)
+            size += len(insertions.places)
             with (
-                storage.open_input_stream(f"{folder}/{column + 1}") as old,
-                storage.open_output_stream(f"{folder}/{column}") as new,
+                storage.open_input_stream(f"{folder}/{number}") as old,
+                storage.open_output_stream(f"{folder}/{number + 1}") as new,
             ):
-                chunks = _merged_chunks(old, size, insertions, new_cells, chunk_cells)
-                for chunk, *inserted in chunks:
+                for chunk in _merged_chunks(old, size, insertions, cell_type, chunk_cells):
                     new.write(chunk)
-                    scan.feed(chunk, *inserted)
-            storage.delete_file(f"{folder}/{column + 1}")
-            if column:
-                insertions = scan.next_insertions(symbols, cap)
-        with storage.open_input_stream(f"{folder}/0") as final:
-            cells = np.frombuffer(final.read(), cell_type)
+            storage.delete_file(f"{folder}/{number}")
+        cells = read_cells(len(passes))
     finally:
         storage.delete_dir(folder)
-    return SuffixIndex(_suffix_ranks(cells & 0xFF, insertions.places, starts, reaching), cells >> 8)
+    return SuffixIndex(_suffix_ranks(cells & 0xFF, tails[0], starts, reaching), cells >> 8)
 
 
 def _suffix_ranks(

@@ -8,6 +8,7 @@ from os.path import commonprefix
 import pyarrow as pa
 import pytest
 
+from tallystar.llm import bwt
 from tallystar.llm.arrays import Ragged
 from tallystar.llm.bwt import index_suffixes
 from tallystar.llm.jobs import suffix_dedup
@@ -39,6 +40,29 @@ def test_the_index_equals_sorted_suffixes(tmp_path, alphabet, chunk_cells, cap):
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("alphabet", [b"\x00a", bytes(range(256))], ids=len)
+@pytest.mark.parametrize("cap", [5, 200, 255, 300])
+def test_long_strings_are_indexed_in_few_passes(tmp_path, monkeypatch, alphabet, cap):
+    draw, written, merge = random.Random(cap), [], bwt._merged_chunks
+    source = bytes(draw.choices(alphabet, k=400))
+    strings = [source[draw.randrange(80) :][: draw.randrange(321)] for _ in range(30)]
+    strings += [source[:150] + b"!" + source[151:320], source[:320], source[:320], b"a" * 300, b""]
+    suffixes = [each[start:] for each in strings for start in range(len(each))]
+    in_order = [b""] * len(strings) + sorted(suffixes)
+
+    def counted(old, size, *rest):
+        written.append(size)
+        return merge(old, size, *rest)
+
+    monkeypatch.setattr(bwt, "_merged_chunks", counted)
+    index = index_suffixes(Ragged.from_texts(pa.array(strings)), cap, str(tmp_path), 1000)
+    assert sorted(index.ranks) == list(range(len(strings), len(in_order)))
+    assert [in_order[rank] for rank in index.ranks] == suffixes
+    shared = [min(len(commonprefix(pair)), cap) for pair in pairwise(in_order)]
+    assert index.common_prefixes.tolist() == [0, *shared]
+    assert 0 < sum(written) < 12 * len(in_order)
+
+
 @pytest.mark.parametrize("collection_size", [10_000, 12], ids=["plain", "hot anchors"])
 def test_overlaps_copies_and_a_passage_in_many_contexts(spread_spark, collection_size):
     base, notice = prose(0, 40), "tous droits réservés, sans garantie"
