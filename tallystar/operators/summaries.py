@@ -7,7 +7,7 @@ lines to stored totals and subtract withdrawn ones.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,7 @@ from tallystar.functions.money import (
 from tallystar.workspace import materialize
 
 LINES = "lines"
+_SUMMARY_NO = "summary_no"
 
 
 @dataclass(frozen=True)
@@ -155,10 +156,24 @@ def build_summaries(fact: DataFrame, within: Sequence[str] = ()) -> dict[str, Da
     return {name: summary.within(within).of(fact) for name, summary in SUMMARIES.items()}
 
 
+def _shared_names(names: Sequence[str], types: Mapping[str, str], role: str) -> dict[str, str]:
+    """For each name, a column that it shares with the names of its type in other summaries."""
+    kinds = [types[name] for name in names]
+    known = sorted(set(types.values()))
+    return {
+        name: f"{role}_{known.index(kind)}_{kinds[:place].count(kind)}"
+        for place, (name, kind) in enumerate(zip(names, kinds))
+    }
+
+
 class OnePassSummaries:
     """All three summaries from a single reading of the fact.
 
     Each has its own measures, unless ``measures`` names those that all of them are to have.
+
+    A task shuffles a partial sum for each product that it meets, and the more products there are,
+    the fewer lines such a sum stands for. So it is kept narrow: it has only the keys and parts of
+    its own summary, in columns that the summaries share.
     """
 
     def __init__(self, fact: DataFrame, measures: tuple[Measure, ...] | None = None):
@@ -169,18 +184,39 @@ class OnePassSummaries:
         key_sets = [summary.keys for summary in self._summaries]
         needed = {each.name: each for summary in self._summaries for each in summary.measures}
         finest = Summary("finest", tuple(sorted(set().union(*key_sets))), tuple(needed.values()))
-        sums = [total(part).alias(part) for part in finest.part_names]
-        grouped = finest.line_parts(fact).groupingSets(key_sets, *finest.keys)
-        self._groups = materialize(grouped.agg(*sums))
+        lines = finest.line_parts(fact)
+        types = dict(lines.dtypes)
+        keys = [_shared_names(summary.keys, types, "key") for summary in self._summaries]
+        parts = [_shared_names(summary.part_names, types, "part") for summary in self._summaries]
+        self._columns = [own_keys | own_parts for own_keys, own_parts in zip(keys, parts)]
+        key_columns = sorted({shared for own in keys for shared in own.values()})
+        part_columns = sorted({shared for own in parts for shared in own.values()})
+
+        def share(number: int) -> Column:
+            own = {shared: F.col(name) for name, shared in self._columns[number].items()}
+            cells = [own.get(name, F.lit(None)).alias(name) for name in key_columns + part_columns]
+            return F.struct(F.lit(number).alias(_SUMMARY_NO), *cells).alias(f"share_{number}")
+
+        shares = lines.select(*map(share, range(len(self._summaries))))
+        self._groups = materialize(
+            shares.unpivot([], shares.columns, "label", "share")
+            .select("share.*")
+            .groupBy(_SUMMARY_NO, *key_columns)
+            .agg(*[total(part).alias(part) for part in part_columns])
+        )
+
+    def _totals(self, number: int) -> DataFrame:
+        """The groups of one summary, also those with null keys, under its own column names."""
+        named = [F.col(shared).alias(name) for name, shared in self._columns[number].items()]
+        return self._groups.where(F.col(_SUMMARY_NO) == number).select(*named)
 
     def tables(self) -> dict[str, DataFrame]:
         """The summaries by name."""
-        # No summary's keys are all among another's, so its groups are those that fill them.
         return {
-            summary.name: summary.finish(self._groups.where(present(*summary.keys)))
-            for summary in self._summaries
+            summary.name: summary.finish(self._totals(number).where(present(*summary.keys)))
+            for number, summary in enumerate(self._summaries)
         }
 
     def line_count(self) -> int:
         """The rows of the fact. With the null keys, each is in one group of every summary."""
-        return self._groups.agg(total(LINES)).first()[0] // len(self._summaries)
+        return self._totals(0).agg(total(LINES)).first()[0]

@@ -13,12 +13,13 @@ from pyspark.sql import SparkSession
 @dataclass
 class Footprint:
     shuffled_rows: int = 0
+    shuffled_bytes: int = 0
     task_memory: int = 0
 
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Footprint]:
-    """All rows shuffled and the most bytes held by one task, filled in when the block ends."""
+    """All that is shuffled and the most bytes held by one task, filled in when the block ends."""
     context, tag, footprint = spark.sparkContext, uuid.uuid4().hex, Footprint()
     context.addJobTag(tag)
     try:
@@ -32,6 +33,7 @@ def measured(spark: SparkSession) -> Iterator[Footprint]:
         if not (tracker.getStageInfo(stage) and (tasks := store.taskList(stage, 0, 1000)).size()):
             continue
         footprint.shuffled_rows += store.lastStageAttempt(stage).shuffleWriteRecords()
+        footprint.shuffled_bytes += store.lastStageAttempt(stage).shuffleWriteBytes()
         metrics = [tasks.apply(number).taskMetrics() for number in range(tasks.size())]
         peaks = [each.get().peakExecutionMemory() for each in metrics if each.isDefined()]
         footprint.task_memory = max([footprint.task_memory, *peaks])
